@@ -3,7 +3,7 @@ probability normalisation and a model-free outcome estimate."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,13 +56,20 @@ def clock_text(clock: Column) -> Column:
     )
 
 
-def normalize(w: Column, d: Column, b: Column) -> tuple[Column, Column, Column]:
-    """Clamp each to [0, 1] (null or non-finite as 0), divide by the sum;
-    all null when the sum is 0."""
-    parts = [F.when(_finite(x), F.least(F.greatest(x.cast("double"), F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
-             for x in (w, d, b)]
-    total = parts[0] + parts[1] + parts[2]
-    return tuple(F.when(total > 0, p / total) for p in parts)
+def with_normalized(df: DataFrame, cols: list[str], outs: list[str]) -> DataFrame:
+    """Clamp each column to [0, 1] (null or non-finite as 0) and divide by
+    the sum; all three null when the sum is 0. Staged columns keep the plan
+    small."""
+    clamped = {
+        f"_n{i}": F.when(_finite(F.col(c)), F.least(F.greatest(F.col(c).cast("double"), F.lit(0.0)), F.lit(1.0)))
+        .otherwise(0.0)
+        for i, c in enumerate(cols)
+    }
+    staged = df.withColumns(clamped)
+    staged = staged.withColumn("_nsum", sum(F.col(f"_n{i}") for i in range(len(cols))))
+    return staged.withColumns(
+        {o: F.when(F.col("_nsum") > 0, F.col(f"_n{i}") / F.col("_nsum")) for i, o in enumerate(outs)}
+    ).drop("_nsum", *clamped)
 
 
 def pct(x: Column) -> Column:
@@ -78,34 +85,43 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.when(ok, n / d)
 
 
-def heuristic(wc: Column, bc: Column, white_rating: Column, black_rating: Column,
-              cp: Column, mate: Column) -> tuple[Column, Column, Column]:
+def with_heuristic(df: DataFrame, wc: str, bc: str, white_rating: str, black_rating: str, cp: str, mate: str,
+                   outs: tuple[str, str, str] = ("white", "draw", "black")) -> DataFrame:
     """Model-free (white, draw, black) from clocks, ratings and evaluation,
-    before normalisation; all null when a ratio is invalid."""
-    base = _ratio(wc, bc) * _ratio(white_rating, black_rating)
-    cpd = cp.cast("double")
-    e = (
-        F.when(mate.isNotNull(), F.when(mate > 0, 3.0).otherwise(-3.0))
+    before normalisation; all null when a ratio is invalid.
+
+    Built as staged columns (base, edge, raw shares, scaled shares) so
+    each intermediate is computed once.
+    """
+    d = df.withColumn("_hx_base", _ratio(F.col(wc), F.col(bc)) * _ratio(F.col(white_rating), F.col(black_rating)))
+    base, cpd, m = F.col("_hx_base"), F.col(cp).cast("double"), F.col(mate)
+    d = d.withColumn(
+        "_hx_e",
+        F.when(m.isNotNull(), F.when(m > 0, 3.0).otherwise(-3.0))
         .when(cpd.isNotNull() & (cpd != 0),
               F.signum(cpd) * F.least(F.greatest(F.abs(cpd) / 100, F.lit(0.15)), F.lit(3.0)))
         .when(base < 0.98, -0.15)
-        .otherwise(0.15)
+        .otherwise(0.15),
     )
+    e = F.col("_hx_e")
     be = base * e
-    w = (
-        F.when((e > -1) & (e < 1), F.least(F.lit(0.8), be))
+    d = d.withColumns({
+        "_hx_w": F.when((e > -1) & (e < 1), F.least(F.lit(0.8), be))
         .when(e >= 1, F.least(F.lit(0.8), be / 3))
-        .otherwise(F.when(base == 0, 0.0).otherwise(base / (-3 * e)))
-    )
-    b = (
-        F.when((e > -1) & (e < 1), F.least(F.lit(0.8), be))
+        .otherwise(F.when(base == 0, 0.0).otherwise(base / (-3 * e))),
+        "_hx_b": F.when((e > -1) & (e < 1), F.least(F.lit(0.8), be))
         .when(e >= 1, F.when(base == 0, 0.0).otherwise(1 / (3 * be)))
-        .otherwise(F.when(base == 0, 0.8).otherwise(F.least(F.lit(0.8), -e / (3 * base))))
+        .otherwise(F.when(base == 0, 0.8).otherwise(F.least(F.lit(0.8), -e / (3 * base)))),
+    })
+    d = d.withColumns({
+        "_hx_w": F.when(_finite(F.col("_hx_w")) & (F.col("_hx_w") > 0), F.col("_hx_w")).otherwise(0.0),
+        "_hx_b": F.when(_finite(F.col("_hx_b")) & (F.col("_hx_b") > 0), F.col("_hx_b")).otherwise(0.0),
+    })
+    d = d.withColumn(
+        "_hx_scale", F.when(F.col("_hx_w") + F.col("_hx_b") > 0.95, 0.95 / (F.col("_hx_w") + F.col("_hx_b"))).otherwise(1.0)
     )
-    w = F.when(_finite(w) & (w > 0), w).otherwise(0.0)
-    b = F.when(_finite(b) & (b > 0), b).otherwise(0.0)
-    over = w + b > 0.95
-    scale = F.when(over, 0.95 / (w + b)).otherwise(1.0)
-    w2, b2 = w * scale, b * scale
     valid = base.isNotNull()
-    return (F.when(valid, w2), F.when(valid, 1 - w2 - b2), F.when(valid, b2))
+    w2, b2 = F.col("_hx_w") * F.col("_hx_scale"), F.col("_hx_b") * F.col("_hx_scale")
+    return d.withColumns({
+        outs[0]: F.when(valid, w2), outs[1]: F.when(valid, 1 - w2 - b2), outs[2]: F.when(valid, b2),
+    }).drop("_hx_base", "_hx_e", "_hx_w", "_hx_b", "_hx_scale")

@@ -98,7 +98,8 @@ def leaf_values(spark: SparkSession, model: GBTClassificationModel, path: str) -
     its tree, which is how ``leafCol`` numbers leaves."""
     model.write().overwrite().save(path)
     nodes = spark.read.parquet(f"{path}/data")
-    weights = spark.read.parquet(f"{path}/treesMetadata").select("treeID", "weights")
+    # one weight per tree: bounded by the round count, a parameter
+    weights = spark.createDataFrame(list(enumerate(model.treeWeights)), "treeID int, weights double")
     leaves = nodes.filter(F.col("nodeData.leftChild") == -1).select(
         "treeID",
         F.row_number().over(Window.partitionBy("treeID").orderBy("nodeData.id")).alias("leaf"),

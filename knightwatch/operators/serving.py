@@ -148,18 +148,18 @@ def resolve_predictions(states: DataFrame, predictions: DataFrame, evals: DataFr
     pred = predictions.select("game_id", "ply", *[F.col(c).alias(f"_m_{c}") for c in PROB_COLUMNS])
     ev = evals.select("fen", F.col("eval_cp").alias("_cp"), F.col("mate_in").alias("_mate"))
     joined = states.join(pred, ["game_id", "ply"], "left").join(ev, "fen", "left")
-    mw, md, mb = display.normalize(*[F.col(f"_m_{c}") for c in PROB_COLUMNS])
-    hw, hd, hb = display.normalize(*display.heuristic(
-        F.col("wc"), F.col("bc"), F.col("white_rating"), F.col("black_rating"), F.col("_cp"), F.col("_mate")
-    ))
-    has_model = F.col(f"_m_{PROB_COLUMNS[0]}").isNotNull() & mw.isNotNull()
-    has_heur = hw.isNotNull()
+    joined = display.with_normalized(joined, [f"_m_{c}" for c in PROB_COLUMNS], ["_mw", "_md", "_mb"])
+    joined = display.with_heuristic(joined, "wc", "bc", "white_rating", "black_rating", "_cp", "_mate",
+                                    ("_hw0", "_hd0", "_hb0"))
+    joined = display.with_normalized(joined, ["_hw0", "_hd0", "_hb0"], ["_hw", "_hd", "_hb"])
+    has_model = F.col(f"_m_{PROB_COLUMNS[0]}").isNotNull() & F.col("_mw").isNotNull()
+    has_heur = F.col("_hw").isNotNull()
     source = F.when(has_model, "model").when(has_heur, "heuristic").otherwise("none")
 
     def pick(m, h):
-        return F.when(has_model, m).when(has_heur, h)
+        return F.when(has_model, F.col(m)).when(has_heur, F.col(h))
 
     return joined.select(
         "game_id", "seq", source.alias("source"),
-        pick(mw, hw).alias("white"), pick(md, hd).alias("draw"), pick(mb, hb).alias("black"),
+        pick("_mw", "_hw").alias("white"), pick("_md", "_hd").alias("draw"), pick("_mb", "_hb").alias("black"),
     )
