@@ -19,6 +19,19 @@ from knightwatch.functions import pgn
 FILE_PREFIX = "broadcast_"
 FILE_SUFFIX = ".pgn.zst"
 
+# The default run's manifest (run date 2026-12-21, 8 months, cutoff day 20),
+# stated in DuckDB SQL over the archive table for checking the Spark job.
+ARCHIVE_MANIFEST_SQL = """
+WITH m AS (
+  SELECT CAST(k AS INTEGER) AS file_rank,
+         strftime(date_trunc('month', DATE '2026-12-21') - INTERVAL (k + 1) MONTH, '%Y-%m') AS archive_month
+  FROM range(8) t(k))
+SELECT file_rank, archive_month, 'broadcast_' || archive_month || '.pgn.zst' AS file_name,
+       count(a.record_id) > 0 AS present, count(a.record_id) AS records
+FROM m LEFT JOIN pgn_archive a ON a.archive_file = 'broadcast_' || m.archive_month || '.pgn.zst'
+GROUP BY ALL ORDER BY file_rank
+"""
+
 GAME_COLUMNS = [
     "record_id", "archive_month", "record_seq", "game_id", "site", "game_date", "white", "black",
     "white_elo", "black_elo", "result", "label", "time_control", "base_seconds", "eco", "opening",
