@@ -56,3 +56,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, folder: str) -> None:
+    """Zip this package into ``folder`` and add it to every Python worker's path.
+
+    Pandas UDFs and grouped-map functions run in Python workers that import
+    this package by name; this is the in-session form of ``--py-files``. It
+    runs once per Spark application.
+    """
+    import os
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(folder, "knightwatch"), "zip", root_dir=os.path.dirname(package),
+        base_dir=os.path.basename(package),
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

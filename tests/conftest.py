@@ -28,5 +28,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    from knightwatch.io import ship_package
+
+    ship_package(session, scratch)
     yield session
     session.stop()
