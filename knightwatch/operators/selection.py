@@ -53,7 +53,13 @@ def _kth_key(df: DataFrame, order: list[str], k: int) -> tuple | None:
 
 
 def _at_or_before(order: list[str], key: tuple) -> "F.Column":
-    return F.struct(*[F.col(c) for c in order]) <= F.struct(*[F.lit(v) for v in key])
+    """Lexicographic ``order <= key`` as scalar comparisons (typed like the
+    columns, and usable by the Parquet filter on the first column)."""
+    cond = None
+    for c, v in reversed(list(zip(order, key))):
+        col, val = F.col(c), F.lit(v)
+        cond = col <= val if cond is None else (col < val) | ((col == val) & cond)
+    return cond
 
 
 def quota_sample(

@@ -89,38 +89,58 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _native(v):
+    """Plain Python value for state and JSON: numpy scalars unwrapped, NaN to None."""
+    if v is None:
+        return None
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float) and v != v:
+        return None
+    return v
+
+
+def _opt_int(v):
+    v = _native(v)
+    return None if v is None else int(v)
+
+
 def _number_in_order(key, pdfs, state):
-    """State function: release lines in seq order and number the moves."""
+    """State function: release lines in seq order and number the moves.
+
+    A line ahead of a gap waits in the state until the gap fills. When the
+    game has been idle past the watermark delay, waiting lines are released
+    past any gap that never filled; a game idle with nothing waiting drops
+    its state.
+    """
     import json
 
     import pandas as pd
 
     (game_id,) = key
-    if state.hasTimedOut:
-        # idle game: release what is buffered, ignoring gaps that never filled
+    if state.exists:
         st = state.get
-        pending = json.loads(st[6]) if st[6] else []
         next_seq, seen, header, wr, br, plies = st[0], st[1], st[2], st[3], st[4], st[5]
-        fresh = []
-        force = True
+        pending = json.loads(st[6]) if st[6] else []
     else:
-        force = False
-        if state.exists:
-            st = state.get
-            next_seq, seen, header, wr, br, plies = st[0], st[1], st[2], st[3], st[4], st[5]
-            pending = json.loads(st[6]) if st[6] else []
-        else:
-            next_seq, seen, header, wr, br, plies, pending = 1, 0, False, None, None, 0, []
-        fresh = []
+        next_seq, seen, header, wr, br, plies, pending = 1, 0, False, None, None, 0, []
+    force = state.hasTimedOut
+    if force and not pending:
+        state.remove()
+        return
+    fresh, latest_ms = [], 0
+    if not force:
         for pdf in pdfs:
             fresh.extend(pdf.to_dict("records"))
-    known = {p["seq"] for p in pending}
+            if len(pdf):
+                latest_ms = max(latest_ms, int(pd.Timestamp(pdf["ingest_ts"].max()).timestamp() * 1000))
+    known = {int(p["seq"]) for p in pending}
     for row in fresh:
         s = int(row["seq"])
         if s < next_seq or s in known:
             continue  # already processed, or a repeated delivery
         known.add(s)
-        pending.append({k: (None if pd.isna(v) else v) for k, v in row.items() if k != "ingest_ts"})
+        pending.append({k: _native(v) for k, v in row.items() if k != "ingest_ts"})
     pending.sort(key=lambda p: p["seq"])
     out = []
     while pending and (pending[0]["seq"] == next_seq or force):
@@ -139,18 +159,21 @@ def _number_in_order(key, pdfs, state):
         if row["is_object"] and row["has_fen_lm"]:
             plies += 1
             out.append((game_id, int(row["seq"]), "move", plies, row["fen"], row["wc"], row["bc"],
-                        None if wr is None else int(wr), None if br is None else int(br), None))
+                        _opt_int(wr), _opt_int(br), None))
     out.append((game_id, None, "summary", plies, None, None, None, None, None, seen))
-    if force:
-        state.remove()
-    else:
-        state.update((next_seq, seen, header, wr, br, plies, json.dumps(pending, default=float)))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 3_600_000)
+    state.update((int(next_seq), int(seen), bool(header), _opt_int(wr), _opt_int(br), int(plies),
+                  json.dumps(pending)))
+    # times out once the watermark passes the game's newest line
+    state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame(out, columns=[f.name for f in OUT_SCHEMA.fields])
 
 
-def numbered_stream(lines: DataFrame, idle_timeout: str = "1 hour") -> DataFrame:
-    """Typed lines -> released events (moves, bad lines, per-game summaries)."""
+def numbered_stream(lines: DataFrame, idle_timeout: str = "3 hours") -> DataFrame:
+    """Typed lines -> released events (moves, bad lines, per-game summaries).
+
+    ``idle_timeout`` is the watermark delay: lines later than that behind
+    the newest arrival may no longer fill a gap.
+    """
     typed = typed_lines(lines).withWatermark("ingest_ts", idle_timeout)
     return typed.groupBy("game_id").applyInPandasWithState(
         _number_in_order, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

@@ -68,8 +68,12 @@ def test_normalize_and_heuristic(spark):
     h = display.with_heuristic(states, "wc", "bc", "wr", "br", "cp", "mate").select("white", "draw", "black").collect()
     # equal clocks and ratings: base 1, e = 0.15 -> w = b = 0.15
     assert abs(h[0].white - 0.15) < 1e-12 and abs(h[0].draw - 0.7) < 1e-12
-    # cp 400 clamps e to 3: w = min(0.8, 1) = 0.8, b = 1/9; scaled to 0.95
-    w, b = 0.8, 1 / 9
-    assert abs(h[1].white - w * 0.95 / (w + b)) < 1e-12
+    # cp 400 clamps e to 3: w = min(0.8, 1) = 0.8, b = 1/9; w + b < 0.95, so no rescaling
+    assert abs(h[1].white - 0.8) < 1e-12 and abs(h[1].black - 1 / 9) < 1e-12
     assert h[2].white is None  # black clock 0 makes the clock ratio invalid
     assert h[3].white == 0.0 and h[3].black == 0.0 and h[3].draw == 1.0  # base 0 with a White mate
+    # base 10 and e = 0.15: w = b = min(0.8, 1.5) = 0.8, and w + b > 0.95 is rescaled to 0.475 each
+    ahead = spark.createDataFrame([(1000.0, 100.0, 2000, 2000, None, None)],
+                                  "wc double, bc double, wr int, br int, cp int, mate int")
+    r = display.with_heuristic(ahead, "wc", "bc", "wr", "br", "cp", "mate").first()
+    assert abs(r.white - 0.475) < 1e-12 and abs(r.black - 0.475) < 1e-12 and abs(r.draw - 0.05) < 1e-12
