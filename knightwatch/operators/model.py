@@ -113,14 +113,15 @@ def leaf_values(spark: SparkSession, model: GBTClassificationModel, path: str) -
 
 def validation_curve(
     spark: SparkSession, models: list, val: DataFrame, work_dir: str, patience: int = 30
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, int, bool]:
     """Validation log loss after each round, and the early-stopping round.
 
     Each validation row's leaf in every tree is looked up in a broadcast
     table of leaf values (its size is bounded by rounds x leaves x 3, all
     parameters); running sums over rounds give the margins, and the joint
     probabilities give the mean log loss per round. Returns the curve up to
-    the round where fitting stops, and the best round.
+    the round where fitting stops, the best round, and whether the patience
+    rule fired within the models' rounds.
     """
     vid = val.select(F.monotonically_increasing_id().alias("_rid"), "target", "features")
     parts = []
@@ -155,23 +156,36 @@ def validation_curve(
         if rnd - best >= patience:
             break
     curve = loss.filter(F.col("round") <= last).withColumn("is_best", F.col("round") == best)
-    return curve.orderBy("round"), best or 1
+    stopped = best is not None and last - best >= patience
+    return curve.orderBy("round"), best or 1, stopped
 
 
 def train_outcome_model(
     train: DataFrame, val: DataFrame, work_dir: str, params: BoostParams | None = None
 ) -> OutcomeModel:
-    """Fit, trace the validation curve, and refit at the best round."""
+    """Fit, trace the validation curve, and refit at the best round.
+
+    Each boosting round is seeded by its index, so the first ``k`` trees of
+    a longer fit equal a ``k``-round fit. Fitting therefore starts with a
+    few multiples of the patience and doubles the round count only while
+    the stopping rule has not fired, instead of always fitting
+    ``max_rounds``; the curve and the best round are the same.
+    """
     p = params or BoostParams()
     spark = train.sparkSession
     tr = _with_targets(feature_frame(train)).select("features", "target", "_is_0", "_is_1", "_is_2").cache()
     va = feature_frame(val).select("features", "target").cache()
     try:
-        full = _fit_all(tr, p, p.max_rounds)
-        curve, best = validation_curve(spark, full, va, work_dir, p.patience)
+        rounds = min(p.max_rounds, max(2 * p.patience, 1))
+        while True:
+            full = _fit_all(tr, p, rounds)
+            curve, best, stopped = validation_curve(spark, full, va, f"{work_dir}/r{rounds}", p.patience)
+            if stopped or rounds >= p.max_rounds:
+                break
+            rounds = min(p.max_rounds, rounds * 2)
         curve = curve.cache()
         curve.count()
-        final = full if best == p.max_rounds else _fit_all(tr, p, best)
+        final = full if best == rounds else _fit_all(tr, p, best)
     finally:
         tr.unpersist()
         va.unpersist()
