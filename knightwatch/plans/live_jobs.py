@@ -157,9 +157,15 @@ def live_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-game counts kept by the streaming scorer (equal to the batch summary)."""
     return LS.read_summary(spark, live_scoring_run(spark, data_dir))
 
 
+def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and moves the streaming scorer quarantined, with a reason each."""
+    return LS.read_rejects(spark, live_scoring_run(spark, data_dir))
+
+
 def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text line per stored prediction; also written as a text sink."""
     line = F.format_string(

@@ -271,3 +271,12 @@ def read_summary(spark: SparkSession, paths: dict) -> DataFrame:
         L.turn_of(F.when(F.col("_l.processed_moves") > 0, F.col("_l.processed_moves"))).alias("latest_turn"),
         F.col("_l.lines_seen").cast("bigint").alias("lines_seen"),
     )
+
+
+def read_rejects(spark: SparkSession, paths: dict) -> DataFrame:
+    """Quarantined lines and moves of every micro-batch, with their reason."""
+    return (
+        spark.read.schema("game_id string, seq bigint, reason string, batch bigint")
+        .parquet(paths["rejects"])
+        .select("game_id", "seq", "reason")
+    )
