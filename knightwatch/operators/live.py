@@ -13,11 +13,46 @@ from pyspark.sql import functions as F
 
 from knightwatch.functions import jsonv as J
 from knightwatch.operators import scan
-from knightwatch.sources.live import name_or_text, rating_int
+from knightwatch.sources.live import LIVE_EVENTS_CTE_SQL, name_or_text, rating_int
 
 MOVE_COLUMNS = ["game_id", "seq", "ply", "turn", "fen", "lm", "white_rating", "black_rating"]
 
 
+_SQL_RATING = r"""CASE WHEN json_type(h, '$.players.{c}.rating') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract(h, '$.players.{c}.rating') AS INTEGER)
+       WHEN json_type(h, '$.players.{c}.rating') = 'DOUBLE'
+            AND CAST(json_extract(h, '$.players.{c}.rating') AS DOUBLE)
+                = floor(CAST(json_extract(h, '$.players.{c}.rating') AS DOUBLE))
+         THEN CAST(CAST(json_extract(h, '$.players.{c}.rating') AS DOUBLE) AS INTEGER)
+       WHEN json_type(h, '$.players.{c}.rating') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string(h, '$.players.{c}.rating'), '[0-9]+')
+         THEN CAST(json_extract_string(h, '$.players.{c}.rating') AS INTEGER) END"""
+
+# Move numbering stated in DuckDB SQL, for checking the Spark job: the first
+# non-blank line is the header; later objects with keys fen and lm are moves.
+LIVE_MOVES_CTE_SQL = LIVE_EVENTS_CTE_SQL + f""",
+first AS (SELECT game_id, min(seq) AS hs FROM ev WHERE raw <> '' GROUP BY game_id),
+hdr AS (SELECT ev.game_id, ev.t AS h FROM ev JOIN first f ON ev.game_id = f.game_id AND ev.seq = f.hs),
+r AS (SELECT game_id, {_SQL_RATING.format(c="white")} AS white_rating,
+             {_SQL_RATING.format(c="black")} AS black_rating FROM hdr),
+mv AS (SELECT ev.game_id, ev.seq, json_extract_string(t, '$.fen') AS fen, json_extract_string(t, '$.lm') AS lm,
+              CAST(row_number() OVER (PARTITION BY ev.game_id ORDER BY ev.seq) AS INTEGER) AS ply
+       FROM ev JOIN first f ON ev.game_id = f.game_id
+       WHERE ev.seq > f.hs AND ev.obj AND list_contains(json_keys(t), 'fen') AND list_contains(json_keys(t), 'lm'))
+"""
+
+NUMBER_LIVE_MOVES_SQL = LIVE_MOVES_CTE_SQL + """
+SELECT mv.game_id, seq, ply, CAST((ply + 1) // 2 AS INTEGER) AS turn, fen, lm, white_rating, black_rating
+FROM mv LEFT JOIN r USING (game_id)"""
+
+# Per-game summary of the feed (DuckDB SQL).
+LIVE_SESSION_SUMMARY_SQL = LIVE_MOVES_CTE_SQL + """,
+g AS (SELECT game_id, count(*) AS lines_seen FROM ev GROUP BY game_id),
+m AS (SELECT game_id, count(*) AS n, max(ply) AS mp FROM mv GROUP BY game_id)
+SELECT g.game_id, coalesce(m.n, 0) AS processed_moves, CAST((m.mp + 1) // 2 AS INTEGER) AS latest_turn, g.lines_seen
+FROM g LEFT JOIN m USING (game_id)"""
+
+
 def fen_side(fen: Column) -> Column:
     """'white' or 'black' from a FEN's second field; null otherwise."""
     field = F.try_element_at(F.split(fen, " "), F.lit(2))

@@ -32,6 +32,52 @@ FROM m LEFT JOIN pgn_archive a ON a.archive_file = 'broadcast_' || m.archive_mon
 GROUP BY ALL ORDER BY file_rank
 """
 
+# The tag rules of the game table stated in DuckDB SQL, for checking the Spark
+# job: tags are the leading `[Name "value"]` lines, a repeated tag keeps its
+# last value.
+GAME_TAGS_SQL = r"""
+WITH ln AS (
+  SELECT record_id, archive_file, record_seq, x.line, x.i
+  FROM pgn_archive, LATERAL (SELECT unnest(string_split(pgn, chr(10))) AS line,
+                                    generate_subscripts(string_split(pgn, chr(10)), 1) AS i) x),
+stop AS (SELECT record_id, min(i) FILTER (WHERE NOT starts_with(ltrim(line), '[')) AS s FROM ln GROUP BY record_id),
+tg AS (SELECT ln.record_id, ln.i,
+              regexp_extract(line, '^\s*\[([A-Za-z0-9_]+)\s+"(.*)"\s*\]\s*$', 1) AS name,
+              regexp_extract(line, '^\s*\[([A-Za-z0-9_]+)\s+"(.*)"\s*\]\s*$', 2) AS value
+       FROM ln JOIN stop USING (record_id) WHERE stop.s IS NULL OR ln.i < stop.s),
+lt AS (SELECT record_id, name, arg_max(value, i) AS value FROM tg WHERE name <> '' GROUP BY record_id, name),
+h AS (SELECT p.record_id, p.archive_file, p.record_seq,
+             max(value) FILTER (WHERE name = 'WhiteElo') AS we, max(value) FILTER (WHERE name = 'BlackElo') AS be,
+             max(value) FILTER (WHERE name = 'Date') AS dt, max(value) FILTER (WHERE name = 'TimeControl') AS tc,
+             max(value) FILTER (WHERE name = 'Site') AS site, max(value) FILTER (WHERE name = 'Result') AS res
+      FROM pgn_archive p LEFT JOIN lt USING (record_id) GROUP BY ALL)
+"""
+
+# Typed ratings, date and base time of every record (DuckDB SQL).
+GAME_HEADERS_CLEAN_SQL = GAME_TAGS_SQL + r"""
+SELECT record_id,
+  CASE WHEN regexp_full_match(we, '[0-9]+') THEN TRY_CAST(we AS INTEGER) END AS white_elo,
+  CASE WHEN regexp_full_match(be, '[0-9]+') THEN TRY_CAST(be AS INTEGER) END AS black_elo,
+  CASE WHEN regexp_full_match(dt, '[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}') THEN
+    TRY_CAST(printf('%s-%02d-%02d', split_part(dt, '.', 1), CAST(split_part(dt, '.', 2) AS INT),
+                    CAST(split_part(dt, '.', 3) AS INT)) AS DATE) END AS game_date,
+  CASE WHEN regexp_full_match(split_part(tc, '+', 1), '[0-9]+') THEN TRY_CAST(split_part(tc, '+', 1) AS INTEGER) END
+    AS base_seconds
+FROM h"""
+
+# Outcome label, site id and unique game id of every record (DuckDB SQL).
+GAME_IDENTITY_SQL = GAME_TAGS_SQL + r""",
+s AS (SELECT *, CASE res WHEN '1-0' THEN 'white_win' WHEN '0-1' THEN 'black_win' WHEN '1/2-1/2' THEN 'draw'
+                         ELSE 'unknown' END AS label,
+             CASE WHEN site IS NOT NULL AND site <> '' THEN
+               NULLIF(regexp_extract(regexp_replace(site, '/+$', ''), '([^/]*)$', 1), '') END AS site_id
+      FROM h),
+c AS (SELECT site_id, count(*) AS n FROM s WHERE site_id IS NOT NULL GROUP BY 1)
+SELECT record_id, label, site_id,
+  CASE WHEN regexp_matches(site, '^https?://') AND c.n = 1 THEN s.site_id
+       ELSE coalesce(s.site_id, 'nosite') || ':' || archive_file || ':' || CAST(record_seq AS VARCHAR) END AS game_id
+FROM s LEFT JOIN c USING (site_id)"""
+
 GAME_COLUMNS = [
     "record_id", "archive_month", "record_seq", "game_id", "site", "game_date", "white", "black",
     "white_elo", "black_elo", "result", "label", "time_control", "base_seconds", "eco", "opening",

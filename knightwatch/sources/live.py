@@ -16,6 +16,47 @@ from knightwatch.functions import jsonv as J
 EVENT_COLUMNS = ["game_id", "seq", "kind", "fen", "lm", "wc", "bc"]
 
 
+# Typed events of the live feed stated in DuckDB SQL over live_lines, for
+# checking the Spark job: one row per distinct (game_id, seq), trimmed line,
+# JSON probed only on objects.
+LIVE_EVENTS_CTE_SQL = r"""
+WITH d AS (SELECT DISTINCT game_id, seq, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS raw FROM live_lines),
+v AS (SELECT game_id, seq, raw, CASE WHEN raw <> '' AND json_valid(raw) THEN raw END AS j FROM d),
+e AS (SELECT game_id, seq, raw, coalesce(json_type(j) = 'OBJECT', false) AS obj,
+             CASE WHEN json_type(j) = 'OBJECT' THEN j END AS t FROM v),
+ev AS (SELECT *, CASE WHEN raw = '' THEN 'blank' WHEN NOT obj THEN 'bad' WHEN seq = 1 THEN 'header'
+                      WHEN list_contains(json_keys(t), 'fen') AND list_contains(json_keys(t), 'lm') THEN 'move'
+                      ELSE 'other' END AS kind
+       FROM e)
+"""
+
+_SQL_NUMBER = r"""CASE WHEN json_type(t, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(t, '$.{k}') AS DOUBLE)
+       WHEN json_type(t, '$.{k}') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(t, '$.{k}')) AS DOUBLE) END"""
+
+LIVE_EVENTS_SQL = LIVE_EVENTS_CTE_SQL + f"""
+SELECT game_id, seq, kind, json_extract_string(t, '$.fen') AS fen,
+       coalesce(json_extract_string(t, '$.lm'), json_extract_string(t, '$.lastMove')) AS lm,
+       {_SQL_NUMBER.format(k="wc")} AS wc,
+       {_SQL_NUMBER.format(k="bc")} AS bc
+FROM ev"""
+
+# The classical channel's game in each snapshot, with reasons (DuckDB SQL).
+FEATURED_GAMES_SQL = r"""
+WITH p AS (SELECT snapshot_id, snapshot_ts,
+                  CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT'
+                       THEN payload END AS j
+           FROM channel_snapshots),
+c AS (SELECT snapshot_id, snapshot_ts, j IS NOT NULL AS is_obj,
+             coalesce(json_type(j, '$.classical') = 'OBJECT', false) AS ch_obj,
+             CASE WHEN json_type(j, '$.classical') = 'OBJECT' THEN json_extract_string(j, '$.classical.gameId') END AS gid
+      FROM p)
+SELECT snapshot_id, snapshot_ts,
+       CASE WHEN is_obj AND ch_obj AND gid <> '' THEN gid END AS game_id,
+       CASE WHEN NOT is_obj THEN 'not_object' WHEN NOT ch_obj THEN 'no_channel'
+            WHEN gid IS NULL OR gid = '' THEN 'no_game_id' END AS reject_reason
+FROM c"""
+
+
 def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
