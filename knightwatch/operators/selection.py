@@ -17,6 +17,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from knightwatch import LABELS
+from knightwatch.sources.archives import ARCHIVE_MANIFEST_SQL, GAME_HEADERS_CLEAN_SQL, GAME_IDENTITY_SQL
+
+
+# The training filters and the class-capped walk stated in DuckDB SQL over
+# pgn_archive for the default run (2026-12-21), for checking the Spark jobs.
+_GAME_HEADERS_SQL = f"""
+WITH hc AS ({GAME_HEADERS_CLEAN_SQL}), gi AS ({GAME_IDENTITY_SQL}), mf AS ({ARCHIVE_MANIFEST_SQL})
+"""
+
+_ELIGIBLE_SQL = """SELECT p.record_id, p.archive_file, p.record_seq, gi.game_id, gi.label
+FROM pgn_archive p JOIN hc USING (record_id) JOIN gi USING (record_id)
+WHERE (coalesce(hc.white_elo >= 2500, false) OR coalesce(hc.black_elo >= 2500, false))
+  AND hc.game_date BETWEEN DATE '2026-12-21' - INTERVAL 730 DAY AND DATE '2026-12-21'
+  AND hc.base_seconds >= 900 AND gi.label <> 'unknown'"""
+
+ELIGIBLE_GAMES_SQL = _GAME_HEADERS_SQL + _ELIGIBLE_SQL
+
+QUOTA_SAMPLE_SQL = _GAME_HEADERS_SQL + f""",
+el AS ({_ELIGIBLE_SQL}),
+q AS (SELECT el.*, mf.file_rank FROM el JOIN mf ON el.archive_file = mf.file_name),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY file_rank, record_seq) AS cls_n FROM q),
+s AS (SELECT * FROM r WHERE NOT ((label = 'white_win' AND cls_n > 900) OR (label = 'draw' AND cls_n > 900))),
+c AS (SELECT *, row_number() OVER (ORDER BY file_rank, record_seq) AS k,
+             sum(CASE WHEN label = 'black_win' THEN 1 ELSE 0 END)
+               OVER (ORDER BY file_rank, record_seq ROWS UNBOUNDED PRECEDING) AS nb
+      FROM s),
+stop AS (SELECT min(k) AS sk FROM c WHERE k >= 2000 AND nb >= 200)
+SELECT record_id, game_id, label, CAST(k AS INTEGER) AS sample_order FROM c, stop WHERE stop.sk IS NULL OR k <= stop.sk"""
 
 
 def eligible_games(

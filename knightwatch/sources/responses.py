@@ -17,6 +17,48 @@ from knightwatch.functions import jsonv as J
 _TRUE_TEXT = ["1", "true", "yes", "ok", "success"]
 
 
+
+# The engine-answer decoding stated in DuckDB SQL over engine_responses, for
+# checking the Spark job: accepted answers only, one row per fen, the latest
+# fetched_at winning (ties to the larger response_id).
+_SQL_NUMBER = r"""CASE WHEN json_type(j, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.{k}') AS DOUBLE)
+   WHEN json_type(j, '$.{k}') = 'VARCHAR' AND lower(trim(json_extract_string(j, '$.{k}'))) NOT IN ('', 'none', 'null', 'nan')
+     THEN TRY_CAST(trim(json_extract_string(j, '$.{k}')) AS DOUBLE) END"""
+
+ENGINE_EVALS_SQL = f"""
+WITH p AS (SELECT response_id, fen, fetched_at,
+                  CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT' THEN payload END AS j
+           FROM engine_responses),
+s AS (SELECT *, CASE WHEN j IS NULL THEN NULL
+                     WHEN json_type(j, '$.success') IS NULL THEN true
+                     WHEN json_type(j, '$.success') = 'BOOLEAN' THEN CAST(json_extract(j, '$.success') AS BOOLEAN)
+                     WHEN json_type(j, '$.success') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.success') AS DOUBLE) = 1
+                     WHEN json_type(j, '$.success') = 'VARCHAR' THEN lower(trim(json_extract_string(j, '$.success'))) IN ('1', 'true', 'yes', 'ok', 'success')
+                     ELSE false END AS ok,
+             {_SQL_NUMBER.format(k='evaluation')} AS v, trunc({_SQL_NUMBER.format(k='mate')}) AS m
+      FROM p),
+a AS (SELECT response_id, fen, fetched_at,
+             CASE WHEN m IS NOT NULL AND m <> 0 THEN NULL WHEN abs(v) < 100 THEN CAST(round_even(100 * v, 0) AS INTEGER) ELSE CAST(round_even(v, 0) AS INTEGER) END AS eval_cp,
+             CASE WHEN m IS NOT NULL AND m <> 0 THEN CAST(m AS INTEGER) END AS mate_in
+      FROM s WHERE j IS NOT NULL AND ok)
+SELECT fen, w.eval_cp, w.mate_in, w.response_id FROM (
+  SELECT fen, arg_max(struct_pack(eval_cp, mate_in, response_id), (fetched_at, response_id)) AS w
+  FROM a WHERE eval_cp IS NOT NULL OR mate_in IS NOT NULL GROUP BY fen)"""
+
+# The first principal variation's score of every cloud answer (DuckDB SQL).
+CLOUD_EVALS_SQL = r"""
+WITH p AS (SELECT response_id, fen,
+                  CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT' THEN payload END AS j
+           FROM cloud_responses),
+f AS (SELECT response_id, fen,
+             CASE WHEN json_type(j, '$.pvs[0].cp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.pvs[0].cp') AS DOUBLE) END AS cp,
+             CASE WHEN json_type(j, '$.pvs[0].mate') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.pvs[0].mate') AS DOUBLE) END AS mate
+      FROM p)
+SELECT response_id, fen, CAST(cp AS INTEGER) AS score_cp, CASE WHEN cp IS NULL THEN CAST(mate AS INTEGER) END AS mate_in,
+       coalesce(cp, mate) AS live_score
+FROM f"""
+
+
 def _engine_decoded(responses: DataFrame) -> DataFrame:
     v = J.parse(F.col("payload"))
     staged = responses.select("response_id", "fen", "fetched_at", v.alias("_v"))

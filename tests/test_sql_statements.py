@@ -5,9 +5,11 @@ import os
 import pytest
 
 from knightwatch.operators.live import LIVE_SESSION_SUMMARY_SQL, NUMBER_LIVE_MOVES_SQL
+from knightwatch.operators.selection import ELIGIBLE_GAMES_SQL, QUOTA_SAMPLE_SQL
 from knightwatch.plans import archive_jobs, live_jobs
 from knightwatch.sources.archives import ARCHIVE_MANIFEST_SQL, GAME_HEADERS_CLEAN_SQL, GAME_IDENTITY_SQL
 from knightwatch.sources.live import FEATURED_GAMES_SQL, LIVE_EVENTS_SQL
+from knightwatch.sources.responses import CLOUD_EVALS_SQL, ENGINE_EVALS_SQL
 from sqlcheck import assert_same_rows
 
 CASES = [
@@ -18,6 +20,10 @@ CASES = [
     (live_jobs.number_live_moves, NUMBER_LIVE_MOVES_SQL),
     (live_jobs.live_session_summary, LIVE_SESSION_SUMMARY_SQL),
     (live_jobs.featured_games, FEATURED_GAMES_SQL),
+    (archive_jobs.eligible_games, ELIGIBLE_GAMES_SQL),
+    (archive_jobs.quota_sample, QUOTA_SAMPLE_SQL),
+    (archive_jobs.engine_evals_table, ENGINE_EVALS_SQL),
+    (archive_jobs.cloud_evals_table, CLOUD_EVALS_SQL),
 ]
 
 
