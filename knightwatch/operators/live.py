@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from knightwatch.functions import jsonv as J
 from knightwatch.operators import scan
-from knightwatch.sources.live import LIVE_EVENTS_CTE_SQL, name_or_text, rating_int
+from knightwatch.sources.live import FEATURED_GAMES_SQL, LIVE_EVENTS_CTE_SQL, name_or_text, rating_int
 
 MOVE_COLUMNS = ["game_id", "seq", "ply", "turn", "fen", "lm", "white_rating", "black_rating"]
 
@@ -53,6 +53,61 @@ SELECT g.game_id, coalesce(m.n, 0) AS processed_moves, CAST((m.mp + 1) // 2 AS I
 FROM g LEFT JOIN m USING (game_id)"""
 
 
+# Numbered moves with clocks and the latest cloud score of their position,
+# the feature rules and the reject reasons, stated in DuckDB SQL over
+# live_lines and cloud_responses for checking the Spark jobs.
+_SQL_MOVE_NUMBER = r"""CASE WHEN json_type(t, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(t, '$.{k}') AS DOUBLE)
+       WHEN json_type(t, '$.{k}') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(t, '$.{k}')) AS DOUBLE) END"""
+
+LIVE_FEATURES_CTE_SQL = LIVE_MOVES_CTE_SQL + f""",
+nm AS (SELECT mv.game_id, mv.seq, mv.ply, CAST((mv.ply + 1) // 2 AS INTEGER) AS turn, mv.fen, mv.lm, r.white_rating, r.black_rating,
+              {_SQL_MOVE_NUMBER.format(k='wc')} AS wc, {_SQL_MOVE_NUMBER.format(k='bc')} AS bc
+       FROM mv LEFT JOIN r USING (game_id) JOIN ev ON ev.game_id = mv.game_id AND ev.seq = mv.seq),
+cj AS (SELECT fen, fetched_at, response_id,
+              CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT' THEN payload END AS j
+       FROM cloud_responses),
+cs AS (SELECT fen, fetched_at, response_id,
+              coalesce(CASE WHEN json_type(j, '$.pvs[0].cp') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.pvs[0].cp') AS DOUBLE) END,
+                       CASE WHEN json_type(j, '$.pvs[0].mate') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.pvs[0].mate') AS DOUBLE) END) AS score
+       FROM cj),
+cl AS (SELECT fen, arg_max(struct_pack(score), (fetched_at, response_id)).score AS live_score FROM cs GROUP BY fen),
+en AS (SELECT nm.*, cl.live_score FROM nm LEFT JOIN cl USING (fen)),
+fx AS (SELECT *, CASE split_part(fen, ' ', 2) WHEN 'w' THEN 'white' WHEN 'b' THEN 'black' END AS side,
+              CASE WHEN fen IS NULL OR fen = '' THEN 'missing_fen'
+                   WHEN split_part(fen, ' ', 2) NOT IN ('w', 'b') THEN 'bad_side'
+                   WHEN white_rating IS NULL OR black_rating IS NULL THEN 'missing_rating' END AS reject
+       FROM en),
+"""
+
+MOVE_KEYS_SQL = LIVE_FEATURES_CTE_SQL + """z AS (SELECT 1)
+SELECT game_id, seq, turn,
+  CASE split_part(fen, ' ', 2) WHEN 'w' THEN 'white' WHEN 'b' THEN 'black' END AS fen_side,
+  CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END AS ply_side,
+  CASE WHEN game_id <> '' THEN game_id || ':' || CAST(turn AS VARCHAR) || ':' || CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END END AS key
+FROM nm"""
+ENRICH_LIVE_EVALS_SQL = LIVE_FEATURES_CTE_SQL + """z AS (SELECT 1)
+SELECT game_id, seq, live_score FROM en"""
+LIVE_FEATURES_SQL = LIVE_FEATURES_CTE_SQL + """z AS (SELECT 1)
+SELECT game_id, seq, ply, turn, side AS side_to_move,
+  greatest(coalesce(CASE WHEN side = 'white' THEN wc ELSE bc END, 0.0), 0.0) AS time_left_seconds,
+  CAST(least(greatest(coalesce(live_score, 0.0), -1000.0), 1000.0) AS DOUBLE) AS eval_cp_clipped,
+  CAST(white_rating - black_rating AS DOUBLE) AS elo_diff
+FROM fx WHERE reject IS NULL"""
+LIVE_REJECTS_SQL = LIVE_FEATURES_CTE_SQL + """hd AS (SELECT DISTINCT game_id FROM ev WHERE kind = 'header')
+SELECT game_id, seq, 'bad_json' AS reason FROM ev WHERE kind = 'bad'
+UNION ALL
+SELECT fx.game_id, fx.seq, CASE WHEN hd.game_id IS NULL THEN 'no_header' ELSE fx.reject END
+FROM fx LEFT JOIN hd USING (game_id) WHERE hd.game_id IS NULL OR fx.reject IS NOT NULL"""
+DEDUPE_PREDICTION_REQUESTS_SQL = LIVE_FEATURES_CTE_SQL + """z AS (SELECT 1)
+SELECT game_id, turn, CASE WHEN ply % 2 = 1 THEN 'w' ELSE 'b' END AS side, min(seq) AS seq
+FROM nm WHERE game_id <> '' GROUP BY ALL"""
+FEATURED_GAME_FEED_SQL = f"""
+WITH fg AS ({FEATURED_GAMES_SQL}), ss AS ({LIVE_SESSION_SUMMARY_SQL})
+SELECT fg.game_id, count(*) AS snapshots, min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen,
+       coalesce(any_value(ss.processed_moves), 0) AS processed_moves
+FROM fg LEFT JOIN ss USING (game_id) WHERE fg.game_id IS NOT NULL GROUP BY fg.game_id"""
+
+
 def fen_side(fen: Column) -> Column:
     """'white' or 'black' from a FEN's second field; null otherwise."""
     field = F.try_element_at(F.split(fen, " "), F.lit(2))

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
-from knightwatch.operators.live import LIVE_SESSION_SUMMARY_SQL, NUMBER_LIVE_MOVES_SQL
+from knightwatch.operators.live import (
+    DEDUPE_PREDICTION_REQUESTS_SQL, ENRICH_LIVE_EVALS_SQL, FEATURED_GAME_FEED_SQL, LIVE_FEATURES_SQL, LIVE_REJECTS_SQL, MOVE_KEYS_SQL,
+    LIVE_SESSION_SUMMARY_SQL, NUMBER_LIVE_MOVES_SQL,
+)
 from knightwatch.operators.selection import ELIGIBLE_GAMES_SQL, QUOTA_SAMPLE_SQL
 from knightwatch.plans import archive_jobs, live_jobs
 from knightwatch.sources.archives import ARCHIVE_MANIFEST_SQL, GAME_HEADERS_CLEAN_SQL, GAME_IDENTITY_SQL
@@ -24,6 +27,12 @@ CASES = [
     (archive_jobs.quota_sample, QUOTA_SAMPLE_SQL),
     (archive_jobs.engine_evals_table, ENGINE_EVALS_SQL),
     (archive_jobs.cloud_evals_table, CLOUD_EVALS_SQL),
+    (live_jobs.move_keys, MOVE_KEYS_SQL),
+    (live_jobs.enrich_live_evals, ENRICH_LIVE_EVALS_SQL),
+    (live_jobs.live_features, LIVE_FEATURES_SQL),
+    (live_jobs.live_rejects, LIVE_REJECTS_SQL),
+    (live_jobs.dedupe_prediction_requests, DEDUPE_PREDICTION_REQUESTS_SQL),
+    (live_jobs.featured_game_feed, FEATURED_GAME_FEED_SQL),
 ]
 
 
