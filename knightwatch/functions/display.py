@@ -6,6 +6,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knightwatch.sources.responses import ENGINE_EVALS_SQL
+
+
+# Bands, score texts and bar shares of the evaluation table (DuckDB SQL).
+CLASSIFY_EVALS_SQL = f"""
+WITH e AS ({ENGINE_EVALS_SQL})
+SELECT fen,
+  CASE WHEN mate_in IS NOT NULL THEN CASE WHEN mate_in > 0 THEN 'white mating' ELSE 'black mating' END
+       WHEN eval_cp IS NULL THEN 'unavailable'
+       WHEN abs(eval_cp) >= 250 THEN CASE WHEN eval_cp > 0 THEN 'white clearly better' ELSE 'black clearly better' END
+       WHEN abs(eval_cp) >= 80 THEN CASE WHEN eval_cp > 0 THEN 'white slightly better' ELSE 'black slightly better' END
+       ELSE 'balanced' END AS band,
+  CASE WHEN mate_in IS NOT NULL THEN 'M' || CAST(mate_in AS VARCHAR)
+       WHEN eval_cp IS NULL THEN NULL
+       ELSE CASE WHEN eval_cp > 0 THEN '+' WHEN eval_cp < 0 THEN '-' ELSE '' END || printf('%.1f', round(CAST(abs(eval_cp) AS DECIMAL(18, 2)) / 100, 1)) END AS score_text,
+  CASE WHEN mate_in IS NOT NULL THEN CASE WHEN mate_in > 0 THEN 100.0 ELSE 0.0 END
+       WHEN eval_cp IS NULL THEN 50.0
+       ELSE 50 + least(greatest(eval_cp, -800), 800) / 16.0 END AS white_share
+FROM e"""
+
 
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -25,12 +45,16 @@ def eval_band(cp: Column, mate: Column) -> Column:
 
 
 def score_text(cp: Column, mate: Column) -> Column:
-    """'M<n>' for mate, else pawns to one decimal (half away from zero),
-    with '+' for positive."""
-    pawns = F.round(cp.cast("decimal(12,0)") / 100, 1)
-    text = F.format_number(pawns, 1)
+    """'M<n>' for mate, else pawns to one decimal (half away from zero).
+
+    The sign follows the evaluation itself: '+' for positive, '-' for
+    negative, so -4 cp reads '-0.0' and 4 cp '+0.0'.
+    """
+    pawns = F.round(F.abs(cp).cast("decimal(12,0)") / 100, 1)
+    text = F.regexp_replace(F.format_number(pawns, 1), ",", "")
+    sign = F.when(cp > 0, "+").when(cp < 0, "-").otherwise("")
     return F.when(mate.isNotNull(), F.concat(F.lit("M"), mate.cast("string"))).when(
-        cp.isNotNull(), F.concat(F.when(pawns > 0, "+").otherwise(""), F.regexp_replace(text, ",", ""))
+        cp.isNotNull(), F.concat(sign, text)
     )
 
 

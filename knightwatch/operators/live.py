@@ -108,6 +108,52 @@ SELECT fg.game_id, count(*) AS snapshots, min(snapshot_ts) AS first_seen, max(sn
 FROM fg LEFT JOIN ss USING (game_id) WHERE fg.game_id IS NOT NULL GROUP BY fg.game_id"""
 
 
+# Carried-forward game state and flattened headers stated in DuckDB SQL over
+# live_lines, for checking the Spark jobs.
+_SQL_JSON_NUMBER = r"""CASE WHEN json_type({j}, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract({j}, '$.{k}') AS DOUBLE)
+       WHEN json_type({j}, '$.{k}') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string({j}, '$.{k}')) AS DOUBLE) END"""
+_SQL_JSON_RATING = r"""CASE WHEN json_type({j}, '$.players.{c}.rating') IN ('BIGINT', 'UBIGINT')
+         THEN CAST(json_extract({j}, '$.players.{c}.rating') AS INTEGER)
+       WHEN json_type({j}, '$.players.{c}.rating') = 'DOUBLE'
+            AND CAST(json_extract({j}, '$.players.{c}.rating') AS DOUBLE) = floor(CAST(json_extract({j}, '$.players.{c}.rating') AS DOUBLE))
+         THEN CAST(CAST(json_extract({j}, '$.players.{c}.rating') AS DOUBLE) AS INTEGER)
+       WHEN json_type({j}, '$.players.{c}.rating') = 'VARCHAR'
+            AND regexp_full_match(json_extract_string({j}, '$.players.{c}.rating'), '[0-9]+')
+         THEN CAST(json_extract_string({j}, '$.players.{c}.rating') AS INTEGER) END"""
+_SQL_NAME_OR_TEXT = r"""CASE WHEN json_type({j}, '$.{k}') = 'OBJECT' THEN json_extract_string({j}, '$.{k}.name')
+       ELSE json_extract_string({j}, '$.{k}') END"""
+_SQL_PLAYER_NAME = r"""coalesce(json_extract_string({j}, '$.players.{c}.user.name'), json_extract_string({j}, '$.players.{c}.name'))"""
+
+
+def _sql_carried(x, first=False):
+    f = "first_value" if first else "last_value"
+    return f"{f}({x} IGNORE NULLS) OVER (PARTITION BY game_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+
+CURRENT_GAME_STATE_SQL = LIVE_EVENTS_CTE_SQL + f""",
+st AS (SELECT game_id, seq, json_extract_string(t, '$.fen') AS fen, {_SQL_JSON_NUMBER.format(j='t', k='wc')} AS wc, {_SQL_JSON_NUMBER.format(j='t', k='bc')} AS bc,
+              {_SQL_JSON_RATING.format(j='t', c='white')} AS wr, {_SQL_JSON_RATING.format(j='t', c='black')} AS br,
+              {_SQL_PLAYER_NAME.format(j='t', c='white')} AS wn, {_SQL_PLAYER_NAME.format(j='t', c='black')} AS bn,
+              {_SQL_NAME_OR_TEXT.format(j='t', k='status')} AS status, {_SQL_NAME_OR_TEXT.format(j='t', k='variant')} AS variant,
+              coalesce(json_extract_string(t, '$.lm'), json_extract_string(t, '$.lastMove')) AS last_move
+       FROM ev WHERE obj)
+SELECT game_id, seq, {_sql_carried('fen')} AS fen, {_sql_carried('wc')} AS wc, {_sql_carried('bc')} AS bc,
+       {_sql_carried('wr')} AS white_rating, {_sql_carried('br')} AS black_rating,
+       {_sql_carried('wn', True)} AS white_name, {_sql_carried('bn', True)} AS black_name,
+       {_sql_carried('status')} AS status, {_sql_carried('variant')} AS variant, last_move
+FROM st"""
+
+GAME_METADATA_SQL = LIVE_EVENTS_CTE_SQL + f"""
+SELECT game_id,
+  coalesce({_SQL_PLAYER_NAME.format(j='t', c='white')}, 'White') AS white_name, coalesce({_SQL_PLAYER_NAME.format(j='t', c='black')}, 'Black') AS black_name,
+  {_SQL_JSON_RATING.format(j='t', c='white')} AS white_rating, {_SQL_JSON_RATING.format(j='t', c='black')} AS black_rating,
+  {_SQL_NAME_OR_TEXT.format(j='t', k='status')} AS status, {_SQL_NAME_OR_TEXT.format(j='t', k='variant')} AS variant,
+  json_extract_string(t, '$.speed') AS speed,
+  CASE WHEN json_type(t, '$.rated') = 'BOOLEAN' AND CAST(json_extract(t, '$.rated') AS BOOLEAN) THEN 'Rated' ELSE 'Casual' END AS rated_text,
+  CASE WHEN json_type(t, '$.turns') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(t, '$.turns') AS INTEGER) END AS turns
+FROM ev WHERE seq = 1 AND obj AND list_contains(json_keys(t), 'id')"""
+
+
 def fen_side(fen: Column) -> Column:
     """'white' or 'black' from a FEN's second field; null otherwise."""
     field = F.try_element_at(F.split(fen, " "), F.lit(2))

@@ -58,6 +58,31 @@ SELECT response_id, fen, CAST(cp AS INTEGER) AS score_cp, CASE WHEN cp IS NULL T
        coalesce(cp, mate) AS live_score
 FROM f"""
 
+# The dashboard's decoding of engine answers (DuckDB SQL): the data object
+# when present, finite numbers only.
+_SQL_JSON_NUMBER = r"""CASE WHEN json_type({j}, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract({j}, '$.{k}') AS DOUBLE)
+       WHEN json_type({j}, '$.{k}') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string({j}, '$.{k}')) AS DOUBLE) END"""
+
+
+def _sql_finite_number(j, k):
+    x = _SQL_JSON_NUMBER.format(j=j, k=k)
+    return f"CASE WHEN isfinite({x}) THEN {x} END"
+
+
+ENGINE_EVALS_DASHBOARD_SQL = f"""
+WITH p AS (SELECT response_id,
+                  CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT' THEN payload END AS b
+           FROM engine_responses),
+q AS (SELECT response_id, CASE WHEN json_type(b, '$.data') = 'OBJECT' THEN json_extract(b, '$.data') ELSE b END AS j FROM p),
+r AS (SELECT response_id, j, j IS NULL OR coalesce(json_type(j, '$.success') = 'BOOLEAN' AND json_extract_string(j, '$.success') = 'false', false) AS rejected FROM q)
+SELECT response_id,
+  CASE WHEN NOT rejected THEN CAST(floor(100 * coalesce({_sql_finite_number('j', 'evaluation')}, {_sql_finite_number('j', 'eval')}) + 0.5) AS INTEGER) END AS eval_cp,
+  CASE WHEN NOT rejected THEN CAST(trunc({_sql_finite_number('j', 'mate')}) AS INTEGER) END AS mate_in,
+  CASE WHEN NOT rejected THEN CAST(trunc({_sql_finite_number('j', 'depth')}) AS INTEGER) END AS depth,
+  rejected
+FROM r"""
+
+
 
 def _engine_decoded(responses: DataFrame) -> DataFrame:
     v = J.parse(F.col("payload"))

@@ -13,6 +13,10 @@ from knightwatch.plans import archive_jobs, live_jobs
 from knightwatch.sources.archives import ARCHIVE_MANIFEST_SQL, GAME_HEADERS_CLEAN_SQL, GAME_IDENTITY_SQL
 from knightwatch.sources.live import FEATURED_GAMES_SQL, LIVE_EVENTS_SQL
 from knightwatch.sources.responses import CLOUD_EVALS_SQL, ENGINE_EVALS_SQL
+from knightwatch.operators.live import CURRENT_GAME_STATE_SQL
+from knightwatch.operators.live import GAME_METADATA_SQL
+from knightwatch.functions.display import CLASSIFY_EVALS_SQL
+from knightwatch.sources.responses import ENGINE_EVALS_DASHBOARD_SQL
 from sqlcheck import assert_same_rows
 
 CASES = [
@@ -27,6 +31,10 @@ CASES = [
     (archive_jobs.quota_sample, QUOTA_SAMPLE_SQL),
     (archive_jobs.engine_evals_table, ENGINE_EVALS_SQL),
     (archive_jobs.cloud_evals_table, CLOUD_EVALS_SQL),
+    (live_jobs.current_game_state, CURRENT_GAME_STATE_SQL),
+    (live_jobs.game_metadata, GAME_METADATA_SQL),
+    (live_jobs.classify_evals, CLASSIFY_EVALS_SQL),
+    (archive_jobs.engine_evals_dashboard, ENGINE_EVALS_DASHBOARD_SQL),
     (live_jobs.move_keys, MOVE_KEYS_SQL),
     (live_jobs.enrich_live_evals, ENRICH_LIVE_EVALS_SQL),
     (live_jobs.live_features, LIVE_FEATURES_SQL),
