@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from knightwatch.functions import jsonv as J
 from knightwatch.operators import scan
@@ -164,7 +165,7 @@ def turn_of(ply: Column) -> Column:
     return F.floor((ply + 1) / 2).cast("int")
 
 
-def number_moves(events: DataFrame) -> DataFrame:
+def number_moves(events: DataFrame, run_size: int = scan.RUN_SIZE) -> DataFrame:
     """Moves of each game with ply, turn and the header's ratings.
 
     The first non-blank line of a game is its header and never a move.
@@ -172,30 +173,60 @@ def number_moves(events: DataFrame) -> DataFrame:
     move, numbered 1, 2, ... in ``seq`` order. Other lines neither count
     nor shift the numbering. Keeps ``wc``/``bc`` and ``ingest_ts`` for
     feature building.
+
+    One pass that stays balanced when a game is huge: lines are cut into
+    runs of ``run_size`` seq values; one aggregation gives each
+    (game, run) its first non-blank line (with ratings) and its count of
+    fen+lm lines; a scan over that small run table gives every run the
+    game's header and the number of moves before it; the run table joins
+    back on (game, run) and a window within each run numbers its moves.
+    The input is read twice, not once per step.
     """
-    counted = scan.running_count(events, "game_id", "seq", {"_nb": "non_blank"})
-    is_header = F.col("non_blank") & (F.col("_nb") == 1)
     v = F.col("_v")
-    staged = counted.withColumns(
-        {
-            "_header": is_header,
-            "_move": F.col("has_fen_lm") & (F.col("_nb") > 1),
-            "white_rating": F.when(is_header, rating_int(J.get(v, "$.players.white.rating"))),
-            "black_rating": F.when(is_header, rating_int(J.get(v, "$.players.black.rating"))),
-            "_hdr_seen": F.when(is_header, F.lit(True)),
-        }
-    ).filter(F.col("_header") | F.col("_move"))
-    carried = scan.carry_forward(
-        staged, "game_id", "seq", last_cols=[], first_cols=["white_rating", "black_rating"]
+    lines = events.select(
+        "game_id", "seq", "non_blank", "has_fen_lm", "fen", "wc", "bc", "ingest_ts",
+        J.text(J.get(v, "$.lm")).alias("lm"),
+        F.floor(F.col("seq") / run_size).cast("long").alias("_run"),
+    )
+    first_line = F.struct(
+        F.col("seq").alias("seq"),
+        F.col("has_fen_lm").alias("fen_lm"),
+        rating_int(J.get(v, "$.players.white.rating")).alias("white_rating"),
+        rating_int(J.get(v, "$.players.black.rating")).alias("black_rating"),
     )
-    numbered = scan.running_count(carried, "game_id", "seq", {"_ply": "_move"}).filter("_move")
-    return numbered.select(
+    runs = events.withColumn("_run", F.floor(F.col("seq") / run_size).cast("long")).groupBy("game_id", "_run").agg(
+        F.min_by(first_line, F.when(F.col("non_blank"), F.col("seq"))).alias("_first"),
+        F.count_if(F.col("has_fen_lm")).alias("_fen_lm"),
+    )
+    whole = Window.partitionBy("game_id").orderBy("_run").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    before = Window.partitionBy("game_id").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.first(F.when(F.col("_first.seq").isNotNull(), F.col("_first")), ignorenulls=True).over(whole)
+    placed = runs.select(
+        "game_id", "_run", header.alias("_h"),
+        F.coalesce(F.sum("_fen_lm").over(before), F.lit(0)).alias("_fen_lm_before"),
+    ).select(
+        "game_id", "_run",
+        F.col("_h.seq").alias("_header_seq"),
+        F.col("_h.white_rating").alias("white_rating"),
+        F.col("_h.black_rating").alias("black_rating"),
+        # the header line is not a move even when it has fen and lm
+        (F.col("_fen_lm_before") - F.when(
+            F.col("_h.fen_lm") & (F.floor(F.col("_h.seq") / run_size) < F.col("_run")), 1
+        ).otherwise(0)).alias("_offset"),
+    )
+    is_move = F.col("has_fen_lm") & (F.col("seq") > F.col("_header_seq"))
+    in_run = Window.partitionBy("game_id", "_run").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    moves = lines.filter("has_fen_lm").join(placed, ["game_id", "_run"]).filter(is_move)
+    ply = F.col("_offset") + F.count(F.lit(1)).over(in_run)
+    return moves.select(
         "game_id",
         "seq",
-        F.col("_ply").cast("int").alias("ply"),
-        turn_of(F.col("_ply")).alias("turn"),
+        ply.cast("int").alias("ply"),
+        turn_of(ply).alias("turn"),
         "fen",
-        J.text(J.get(F.col("_v"), "$.lm")).alias("lm"),
+        "lm",
         "white_rating",
         "black_rating",
         "wc",

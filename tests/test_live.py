@@ -98,3 +98,28 @@ def test_stream_equals_batch(spark, tmp_path):
     again = LS.run_live_scoring(spark, str(flat), cloud, out, None)
     assert sorted((r.game_id, r.turn, r.side_to_move, r.ply, r.is_fallback)
                   for r in LS.read_predictions(spark, again).collect()) == streamed
+
+
+def test_numbering_is_the_same_across_run_sizes(spark):
+    """Tiny runs split every game; the header may itself carry fen and lm (made-up lines)."""
+    extra = [
+        ("g3", 1, "  "),
+        ("g3", 2, json.dumps({"id": "g3", "fen": START, "lm": "x", "players": {"white": {"rating": "2600"}}})),
+        ("g3", 3, json.dumps({"fen": "a b", "lm": "e2e4"})),
+        ("g3", 4, "[1, 2]"),
+        ("g3", 5, json.dumps({"fen": "c w", "lm": "e7e5"})),
+        ("g3", 6, json.dumps({"fen": "d b", "lastMove": "g1f3"})),
+        ("g3", 7, json.dumps({"fen": "e b", "lm": None})),
+    ]
+    rows = feed_rows() + [(g, s, line, f"2026-11-02 00:00:{s:02d}") for g, s, line in extra]
+    df = spark.createDataFrame(rows, "game_id string, seq long, line string, ingest_ts string").withColumn(
+        "ingest_ts", F.col("ingest_ts").cast("timestamp"))
+    events = S.parse_events(df)
+
+    def numbered(run_size):
+        return sorted(tuple(r) for r in L.number_moves(events, run_size).select(*L.MOVE_COLUMNS).collect())
+
+    plain = numbered(1 << 20)
+    assert numbered(2) == plain and numbered(3) == plain
+    g3 = [(r[1], r[2], r[6]) for r in plain if r[0] == "g3"]
+    assert g3 == [(3, 1, 2600), (5, 2, 2600), (7, 3, 2600)]
