@@ -27,6 +27,23 @@ def archive_manifest(spark: SparkSession, data_dir: str, run_date: str = RUN_DAT
     return stages.manifest(spark, data_dir, run_date)
 
 
+def games_from_archive_files(spark: SparkSession, archive_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The game table of a run's monthly archive files read as raw PGN.
+
+    The manifest names the run's eight files (``broadcast_YYYY-MM.pgn.zst``,
+    newest first); files that exist are read and split into games, each
+    tagged with its file rank, then parsed like the archive table.
+    """
+    months = A.manifest_months(run_date)
+    names = [f"{A.FILE_PREFIX}{m}{A.FILE_SUFFIX}" for m in months]
+    ranks = spark.createDataFrame(
+        [(name, rank, m) for rank, (name, m) in enumerate(zip(names, months))],
+        "archive_file string, file_rank int, archive_month string",
+    )
+    records = A.read_archive_files(spark, archive_dir, names).join(F.broadcast(ranks), "archive_file")
+    return A.game_table(A.parse_games(records))
+
+
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game table (written partitioned by archive month)."""
     return stages.games(spark, data_dir).select(*A.GAME_COLUMNS)

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from knightwatch.functions import pgn
 
@@ -165,6 +166,62 @@ def read_archives(archives: DataFrame, manifest: DataFrame) -> DataFrame:
     return archives.join(F.broadcast(files), "archive_file")
 
 
+RECORD_SCHEMA = "record_id bigint, archive_file string, record_seq bigint, pgn string"
+GAME_SEPARATOR = "\n[Event "
+
+
+def read_archive_files(spark: SparkSession, folder: str, file_names: list[str]) -> DataFrame:
+    """Raw PGN archive files -> one record per game, in the archive table's shape.
+
+    Files are read with Spark's text source split on the line that starts a
+    game, so compressed files (by extension, through the Hadoop codecs) and
+    plain files work alike. A listed file that does not exist is skipped; a
+    file that is cut or corrupt keeps the games read before the break.
+    Invalid UTF-8 is replaced.
+
+    ``record_seq`` is the game's position in its file without a per-file
+    sort: records are numbered within each file split (a split is one
+    task's contiguous byte range), and each split's offset is the running
+    total of the records of the earlier splits of that file, taken from a
+    small per-split count table. ``record_id`` is a 64-bit hash of
+    ``(archive_file, record_seq)``.
+    """
+    from knightwatch.io import path_exists
+
+    paths = [f"{folder.rstrip('/')}/{n}" for n in file_names if path_exists(spark, f"{folder.rstrip('/')}/{n}")]
+    if not paths:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    raw = (
+        spark.read.option("lineSep", GAME_SEPARATOR)
+        .option("ignoreCorruptFiles", "true")
+        .text(paths)
+        .select(
+            F.make_valid_utf8("value").alias("_text"),
+            F.col("_metadata.file_name").alias("archive_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+        .filter(F.trim(F.col("_text")) != "")
+    )
+    in_split = Window.partitionBy("archive_file", "_split").orderBy("_pos")
+    numbered = raw.withColumn("_local", F.row_number().over(in_split))
+    earlier = Window.partitionBy("archive_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy("archive_file", "_split")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("archive_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    text = F.col("_text")
+    pgn_text = F.when(text.startswith("[Event "), text).otherwise(F.concat(F.lit("[Event "), text))
+    seq = (F.col("_offset") + F.col("_local")).cast("bigint")
+    return numbered.join(offsets, ["archive_file", "_split"]).select(
+        F.xxhash64("archive_file", seq).alias("record_id"),
+        "archive_file",
+        seq.alias("record_seq"),
+        pgn_text.alias("pgn"),
+    )
+
+
 def parse_games(records: DataFrame) -> DataFrame:
     """Archive records -> games with raw tags, cleaned values and movetext.
 
