@@ -74,7 +74,10 @@ def _classifier(p: BoostParams, rounds: int, label_col: str) -> GBTClassifier:
         subsamplingRate=1.0,
         maxBins=p.max_bins,
         seed=p.seed,
-        cacheNodeIds=True,
+        # The training set is bounded by the quota sample, so recomputing each
+        # row's node is cheaper than caching and checkpointing node ids
+        # (measured 16 s against 21-27 s for 3 x 60 rounds); the trees are the same.
+        cacheNodeIds=False,
     )
 
 
