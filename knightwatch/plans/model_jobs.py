@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from knightwatch.io import output_dir, path_exists
 from knightwatch.operators import metrics as MT
 from knightwatch.operators import model as M
+from knightwatch.operators import selection
 from knightwatch.plans import stages
 from knightwatch.plans.stages import RUN_DATE
 
@@ -102,6 +103,21 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str, run_date: str = R
 
 # -- reports and publication -------------------------------------------------------
 
+def test_games_by_outcome(run: TrainingRun) -> DataFrame:
+    """Games of the test split per outcome (one label per game), zero-filled in
+    label order, with shares."""
+    order = F.struct("file_rank", "record_seq", "ply")
+    games = run.rows.filter(F.col("split") == "test").groupBy("game_id").agg(
+        F.min_by("label", order).alias("label")
+    )
+    return selection.outcome_distribution(games)
+
+
+def test_outcome_distribution(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Games per outcome in the run's test split, with shares."""
+    return test_games_by_outcome(training_run(spark, data_dir, run_date))
+
+
 def report_tables(run: TrainingRun) -> dict[str, DataFrame]:
     """The data of the run report, each a small table tagged with run_date."""
     test = run.heldout.filter(F.col("split") == "test")
@@ -110,7 +126,7 @@ def report_tables(run: TrainingRun) -> dict[str, DataFrame]:
         "label", *[F.round(F.coalesce(c, F.lit(0.0)), 4).alias(c) for c in ("precision", "recall", "f1_score")],
         F.col("support").cast("bigint"),
     )
-    counts = test.groupBy("label").agg(F.count(F.lit(1)).alias("plies"))
+    counts = test_games_by_outcome(run)
     return {
         "metrics": metric_rows,
         "class_report": report,
@@ -218,7 +234,7 @@ def report_metrics(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE)
         t["feature_importance"].select(F.lit("feature_importance").alias("table"), F.col("feature").alias("key"),
                                        F.col("splits").cast("double").alias("value")),
         t["test_class_counts"].select(F.lit("test_class_counts").alias("table"), F.col("label").alias("key"),
-                                      F.col("plies").cast("double").alias("value")),
+                                      F.col("games").cast("double").alias("value")),
     ]
     out = parts[0]
     for p in parts[1:]:
