@@ -85,28 +85,45 @@ FROM r"""
 
 
 def _engine_decoded(responses: DataFrame) -> DataFrame:
+    """Per response: eval_cp, mate_in and a reject reason.
+
+    Fields are read in stages (JSON fields, then numbers, then the score),
+    each a column the next stage refers to, so every value is computed once
+    per row and the generated code stays small.
+    """
     v = J.parse(F.col("payload"))
     staged = responses.select("response_id", "fen", "fetched_at", v.alias("_v"))
     v = F.col("_v")
-    succ = J.get(v, "$.success")
+    fields = staged.select(
+        "response_id", "fen", "fetched_at",
+        J.is_object(v).alias("_obj"),
+        J.get(v, "$.success").alias("_succ"),
+        J.get(v, "$.mate").alias("_mate_v"),
+        J.get(v, "$.evaluation").alias("_eval_v"),
+    )
+    succ = F.col("_succ")
     success = (
         ~J.present(succ)
         | F.lower(F.trim(J.text(succ))).isin(_TRUE_TEXT)
         | F.coalesce(J.json_number(succ) == 1, F.lit(False))
     )
-    mate = J.number(J.get(v, "$.mate")).try_cast("long").try_cast("int")
-    value = J.number(J.get(v, "$.evaluation"))
-    cp = F.rint(F.when(F.abs(value) < 100, value * 100).otherwise(value))
-    cp = F.when(F.abs(cp) <= 2147483647, cp.cast("int"))
-    has_mate = F.coalesce(mate != 0, F.lit(False))
-    decoded = staged.select(
-        "response_id",
-        "fen",
-        "fetched_at",
-        J.is_object(v).alias("_obj"),
+    numbers = fields.select(
+        "response_id", "fen", "fetched_at", "_obj",
         F.coalesce(success, F.lit(False)).alias("_success"),
-        F.when(has_mate, None).otherwise(cp).alias("eval_cp"),
-        F.when(has_mate, mate).alias("mate_in"),
+        J.number(F.col("_mate_v")).try_cast("long").try_cast("int").alias("_mate"),
+        J.number(F.col("_eval_v")).alias("_value"),
+    )
+    value = F.col("_value")
+    cp = F.rint(F.when(F.abs(value) < 100, value * 100).otherwise(value))
+    scored = numbers.select(
+        "response_id", "fen", "fetched_at", "_obj", "_success",
+        F.coalesce(F.col("_mate") != 0, F.lit(False)).alias("_has_mate"), "_mate",
+        F.when(F.abs(cp) <= 2147483647, cp.cast("int")).alias("_cp"),
+    )
+    decoded = scored.select(
+        "response_id", "fen", "fetched_at", "_obj", "_success",
+        F.when(F.col("_has_mate"), None).otherwise(F.col("_cp")).alias("eval_cp"),
+        F.when(F.col("_has_mate"), F.col("_mate")).alias("mate_in"),
     )
     reason = (
         F.when(~F.col("_obj"), "not_object")
