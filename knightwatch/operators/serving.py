@@ -1,11 +1,15 @@
 """Keyed prediction table: idempotent upserts, batch lookups, fallbacks.
 
-The table is keyed by ``(game_id, turn, side_to_move)`` and stored as Parquet
-partitioned by ``bucket`` (a hash of game_id) and ``batch``. A merge rewrites
-only the buckets a batch touches, into a new ``batch=<id>`` partition;
-readers take, per bucket, the newest batch. Rewriting a batch id replaces
-its own partitions (dynamic overwrite), and a completed batch id is skipped,
-so replaying a batch after a failure changes nothing.
+The table is keyed by ``(game_id, turn, side_to_move)`` and kept as an
+append-only log of batches: a merge writes only the batch's own winning row
+per key (largest ``seq``) into ``data/batch=<id>``, then a marker under
+``_batches``. Readers resolve each key over the committed batches: values
+from the newest batch holding it, ``created_at`` from the first and
+``updated_at`` from the last. A write therefore costs the size of its batch,
+however large the table grows. ``compact`` folds the log into a snapshot
+that later reads start from. Rewriting a batch id replaces only its own
+partition, and a committed batch id is skipped, so replaying a batch after a
+failure changes nothing.
 """
 
 from __future__ import annotations
@@ -14,83 +18,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knightwatch.functions import display
-from knightwatch.io import path_exists
+from knightwatch.io import list_names, path_exists
 from knightwatch.operators.model import PROB_COLUMNS
 
 KEY = ["game_id", "turn", "side_to_move"]
-BUCKETS = 64
 
 
-def bucket_of(game_id: F.Column, buckets: int = BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(game_id), F.lit(buckets)).cast("int")
+def batch_rows(batch: DataFrame, batch_time: str) -> DataFrame:
+    """One row per key of a batch: the row with the largest ``seq``, stamped
+    with the batch time as both creation and update time."""
+    value_cols = [c for c in batch.columns if c not in KEY]
+    ts = F.lit(batch_time).cast("timestamp")
+    return (
+        batch.groupBy(*KEY)
+        .agg(F.max_by(F.struct(*value_cols), F.col("seq")).alias("_v"))
+        .select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+        .withColumns({"created_at": ts, "updated_at": ts})
+    )
 
 
-def merge_rows(current: DataFrame | None, batch: DataFrame, batch_time: str) -> DataFrame:
-    """Merge one batch into the current rows of the touched keys.
+def resolve(rows: DataFrame) -> DataFrame:
+    """Current row per key from logged rows tagged with their ``batch``.
 
-    Within the batch, the row with the largest ``seq`` wins per key. Values
-    come from the batch where it has the key; ``created_at`` keeps the first
-    time a key appeared and ``updated_at`` becomes the batch time.
+    A hash aggregate with partial aggregation on every partition, so a key
+    logged in many batches is reduced before the shuffle.
     """
-    value_cols = [c for c in batch.columns if c not in KEY]
-    latest = batch.groupBy(*KEY).agg(F.max_by(F.struct(*value_cols), F.col("seq")).alias("_v")).select(
-        *KEY, *[F.col(f"_v.{c}").alias(c) for c in value_cols]
-    )
-    ts = F.lit(batch_time).cast("timestamp")
-    if current is None:
-        return latest.withColumns({"created_at": ts, "updated_at": ts})
-    old = current.select(*KEY, *[F.col(c).alias(f"_old_{c}") for c in value_cols + ["created_at", "updated_at"]])
-    joined = old.join(latest.withColumn("_new", F.lit(True)), KEY, "full")
-    new = F.col("_new").isNotNull()
-    return joined.select(
-        *KEY,
-        *[F.when(new, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in value_cols],
-        F.coalesce(F.col("_old_created_at"), ts).alias("created_at"),
-        F.when(new, ts).otherwise(F.col("_old_updated_at")).alias("updated_at"),
-    )
+    value_cols = [c for c in rows.columns if c not in KEY + ["batch", "created_at", "updated_at"]]
+    return rows.groupBy(*KEY).agg(
+        F.max_by(F.struct(*value_cols), F.col("batch")).alias("_v"),
+        F.min("created_at").alias("created_at"),
+        F.max("updated_at").alias("updated_at"),
+    ).select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at", "updated_at")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current prediction table: per bucket, its newest complete batch."""
-    if not path_exists(spark, f"{path}/data"):
-        return None
-    data = spark.read.parquet(f"{path}/data")
-    done = spark.read.json(f"{path}/_batches").select("batch")
-    # one row per bucket: bounded by the bucket count, a parameter
-    latest = data.select("bucket", "batch").distinct().join(done, "batch").groupBy("bucket").agg(
-        F.max("batch").alias("batch")
-    )
-    return data.join(F.broadcast(latest), ["bucket", "batch"]).drop("bucket", "batch")
+def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Committed batch ids (``kind='_batches'``) or snapshot bounds (``'_snapshots'``),
+    read from the marker folder names (``id=<n>``) without a Spark job."""
+    names = list_names(spark, f"{path}/{kind}")
+    return sorted(int(n[3:]) for n in names if n.startswith("id=") and n[3:].lstrip("-").isdigit())
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, batch_id: int, batch_time: str,
-           buckets: int = BUCKETS) -> bool:
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current prediction table: the latest snapshot plus the committed
+    batches after it, resolved per key."""
+    done = _committed(spark, path, "_batches")
+    if not done:
+        return None
+    snaps = [b for b in _committed(spark, path, "_snapshots") if b in done]
+    upto = max(snaps) if snaps else -1
+    later = [b for b in done if b > upto]
+    parts = []
+    if later:
+        # partition filter: only committed batches after the snapshot are listed
+        parts.append(spark.read.parquet(f"{path}/data").filter(F.col("batch").isin(later)))
+    if upto >= 0:
+        parts.append(spark.read.parquet(f"{path}/snapshots/upto={upto}"))
+    logged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return resolve(logged)
+
+
+def upsert(spark: SparkSession, path: str, batch: DataFrame, batch_id: int, batch_time: str) -> bool:
     """Merge a batch into the table at ``path``; False if already applied."""
-    marker = f"{path}/_batches/id={batch_id}"
-    if path_exists(spark, marker):
+    if path_exists(spark, f"{path}/_batches/id={batch_id}"):
         return False
-    keyed = batch.withColumn("bucket", bucket_of(F.col("game_id"), buckets))
-    touched = keyed.select("bucket").distinct()
-    current = read_table(spark, path)
-    if current is not None:
-        current = current.withColumn("bucket", bucket_of(F.col("game_id"), buckets)).join(
-            F.broadcast(touched), "bucket", "left_semi"
-        ).drop("bucket")
-    merged = merge_rows(current, batch, batch_time)
     (
-        merged.withColumn("bucket", bucket_of(F.col("game_id"), buckets))
-        .withColumn("batch", F.lit(batch_id))
+        batch_rows(batch, batch_time)
+        .withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch")
+        .partitionBy("batch")
         .parquet(f"{path}/data")
     )
     spark.createDataFrame([(batch_id, batch_time)], "batch long, batch_time string").coalesce(1).write.mode(
         "overwrite"
-    ).json(marker)
+    ).json(f"{path}/_batches/id={batch_id}")
     return True
 
 
+def compact(spark: SparkSession, path: str) -> int | None:
+    """Write the current table as a snapshot of every committed batch; later
+    reads start from it. Returns the snapshot's last batch id. Older batch
+    partitions stay in place (retention is a storage policy)."""
+    done = _committed(spark, path, "_batches")
+    if not done:
+        return None
+    upto = max(done)
+    current = read_table(spark, path)
+    current.withColumn("batch", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
+        f"{path}/snapshots/upto={upto}"
+    )
+    spark.createDataFrame([(upto,)], "batch long").coalesce(1).write.mode("overwrite").json(
+        f"{path}/_snapshots/id={upto}"
+    )
+    return upto
+
+
 def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """Answer lookups with the service's statuses.
 

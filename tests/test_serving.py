@@ -78,3 +78,20 @@ def test_normalize_and_heuristic(spark):
                                   "wc double, bc double, wr int, br int, cp int, mate int")
     r = display.with_heuristic(ahead, "wc", "bc", "wr", "br", "cp", "mate").first()
     assert abs(r.white - 0.475) < 1e-12 and abs(r.black - 0.475) < 1e-12 and abs(r.draw - 0.05) < 1e-12
+
+
+def test_compacted_table_reads_the_same_and_keeps_merging(spark, tmp_path):
+    path = str(tmp_path / "predictions")
+    b1 = spark.createDataFrame([("g", 1, "white", 1, 2, 0.1), ("h", 1, "black", 2, 5, 0.3)], SCHEMA)
+    b2 = spark.createDataFrame([("g", 1, "white", 1, 9, 0.9)], SCHEMA)
+    b3 = spark.createDataFrame([("h", 1, "black", 2, 6, 0.6), ("k", 2, "white", 3, 4, 0.4)], SCHEMA)
+    serving.upsert(spark, path, b1, 1, "2026-11-01 00:00:00")
+    serving.upsert(spark, path, b2, 2, "2026-11-02 00:00:00")
+    before = sorted(serving.read_table(spark, path).collect())
+    assert serving.compact(spark, path) == 2
+    assert sorted(serving.read_table(spark, path).collect()) == before
+    serving.upsert(spark, path, b3, 3, "2026-11-03 00:00:00")
+    rows = {r.game_id: r for r in serving.read_table(spark, path).collect()}
+    assert rows["g"].seq == 9 and str(rows["g"].created_at) == "2026-11-01 00:00:00"
+    assert rows["h"].seq == 6 and str(rows["h"].created_at) == "2026-11-01 00:00:00"
+    assert str(rows["h"].updated_at) == "2026-11-03 00:00:00" and rows["k"].seq == 4 and len(rows) == 3
