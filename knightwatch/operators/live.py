@@ -155,6 +155,13 @@ SELECT game_id,
 FROM ev WHERE seq = 1 AND obj AND list_contains(json_keys(t), 'id')"""
 
 
+# Positions that differ from the game's previous non-empty position (DuckDB SQL).
+CHANGED_POSITIONS_SQL = LIVE_EVENTS_CTE_SQL + """,
+own AS (SELECT game_id, seq, json_extract_string(t, '$.fen') AS fen FROM ev WHERE obj),
+ne AS (SELECT *, lag(fen) OVER (PARTITION BY game_id ORDER BY seq) AS prev FROM own WHERE fen IS NOT NULL AND fen <> '')
+SELECT game_id, seq, fen FROM ne WHERE prev IS NULL OR prev <> fen"""
+
+
 def fen_side(fen: Column) -> Column:
     """'white' or 'black' from a FEN's second field; null otherwise."""
     field = F.try_element_at(F.split(fen, " "), F.lit(2))

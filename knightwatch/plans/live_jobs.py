@@ -20,6 +20,50 @@ from knightwatch.plans.model_jobs import training_run
 from knightwatch.sources import live as S
 from knightwatch.sources import responses as R
 from knightwatch.streaming import live_stream as LS
+from knightwatch.operators.live import CURRENT_GAME_STATE_SQL
+from knightwatch.sources.responses import ENGINE_EVALS_SQL
+
+
+# Clock bands and texts of every game state, and the model-free probabilities,
+# stated in DuckDB SQL over live_lines and engine_responses for checking the jobs.
+_SQL_PRESSURE = """CASE WHEN {c} IS NULL THEN NULL WHEN floor({c} + 0.5) <= 10 THEN 'flag' WHEN floor({c} + 0.5) <= 60 THEN 'low' ELSE 'normal' END"""
+_SQL_CLOCK_TEXT = """CASE WHEN {c} IS NULL THEN '--:--' ELSE
+  CAST(CAST(floor(greatest(floor({c} + 0.5), 0) / 60) AS BIGINT) AS VARCHAR) || ':' ||
+  lpad(CAST(CAST(greatest(floor({c} + 0.5), 0) % 60 AS BIGINT) AS VARCHAR), 2, '0') END"""
+CLASSIFY_TIME_PRESSURE_SQL = f"""
+WITH st AS ({CURRENT_GAME_STATE_SQL})
+SELECT game_id, seq, 'white' AS side, {_SQL_PRESSURE.format(c='wc')} AS pressure, {_SQL_CLOCK_TEXT.format(c='wc')} AS text FROM st
+UNION ALL
+SELECT game_id, seq, 'black', {_SQL_PRESSURE.format(c='bc')}, {_SQL_CLOCK_TEXT.format(c='bc')} FROM st"""
+
+_SQL_RATIO = "CASE WHEN coalesce({a}, 0) < 0 OR coalesce({b}, 0) <= 0 THEN NULL ELSE coalesce({a}, 0) / coalesce({b}, 0) END"
+HEURISTIC_PROBABILITIES_SQL = f"""
+WITH st AS ({CURRENT_GAME_STATE_SQL}), ee AS ({ENGINE_EVALS_SQL}),
+j AS (SELECT st.game_id, st.seq, {_SQL_RATIO.format(a='CAST(st.wc AS DOUBLE)', b='CAST(st.bc AS DOUBLE)')}
+             * {_SQL_RATIO.format(a='CAST(st.white_rating AS DOUBLE)', b='CAST(st.black_rating AS DOUBLE)')} AS base,
+             ee.eval_cp AS cp, ee.mate_in AS mate
+      FROM st LEFT JOIN ee USING (fen)),
+e AS (SELECT *, CASE WHEN mate IS NOT NULL THEN CASE WHEN mate > 0 THEN 3.0 ELSE -3.0 END
+                     WHEN cp IS NOT NULL AND cp <> 0 THEN sign(cp) * least(greatest(abs(cp) / 100.0, 0.15), 3.0)
+                     WHEN base < 0.98 THEN -0.15 ELSE 0.15 END AS e FROM j),
+r AS (SELECT *,
+        CASE WHEN e > -1 AND e < 1 THEN least(0.8, base * e) WHEN e >= 1 THEN least(0.8, base * e / 3)
+             ELSE CASE WHEN base = 0 THEN 0.0 ELSE base / (-3 * e) END END AS w0,
+        CASE WHEN e > -1 AND e < 1 THEN least(0.8, base * e) WHEN e >= 1 THEN CASE WHEN base = 0 THEN 0.0 ELSE 1 / (3 * base * e) END
+             ELSE CASE WHEN base = 0 THEN 0.8 ELSE least(0.8, -e / (3 * base)) END END AS b0 FROM e),
+p AS (SELECT *, CASE WHEN isfinite(w0) AND w0 > 0 THEN w0 ELSE 0.0 END AS w1, CASE WHEN isfinite(b0) AND b0 > 0 THEN b0 ELSE 0.0 END AS b1 FROM r),
+q AS (SELECT game_id, seq, base,
+             CASE WHEN w1 + b1 > 0.95 THEN w1 * 0.95 / (w1 + b1) ELSE w1 END AS w,
+             CASE WHEN w1 + b1 > 0.95 THEN b1 * 0.95 / (w1 + b1) ELSE b1 END AS b FROM p),
+raw AS (SELECT game_id, seq, CASE WHEN base IS NOT NULL THEN w END AS w, CASE WHEN base IS NOT NULL THEN 1 - w - b END AS d,
+               CASE WHEN base IS NOT NULL THEN b END AS b FROM q),
+c AS (SELECT game_id, seq,
+             CASE WHEN w IS NOT NULL AND isfinite(w) THEN least(greatest(w, 0.0), 1.0) ELSE 0.0 END AS w,
+             CASE WHEN d IS NOT NULL AND isfinite(d) THEN least(greatest(d, 0.0), 1.0) ELSE 0.0 END AS d,
+             CASE WHEN b IS NOT NULL AND isfinite(b) THEN least(greatest(b, 0.0), 1.0) ELSE 0.0 END AS b FROM raw)
+SELECT game_id, seq, CASE WHEN w + d + b > 0 THEN w / (w + d + b) END AS white,
+       CASE WHEN w + d + b > 0 THEN d / (w + d + b) END AS draw, CASE WHEN w + d + b > 0 THEN b / (w + d + b) END AS black
+FROM c"""
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from knightwatch.operators.live import CURRENT_GAME_STATE_SQL
 from knightwatch.operators.live import GAME_METADATA_SQL
 from knightwatch.functions.display import CLASSIFY_EVALS_SQL
 from knightwatch.sources.responses import ENGINE_EVALS_DASHBOARD_SQL
+from knightwatch.operators.live import CHANGED_POSITIONS_SQL
+from knightwatch.plans.live_jobs import CLASSIFY_TIME_PRESSURE_SQL, HEURISTIC_PROBABILITIES_SQL
 from sqlcheck import assert_same_rows
 
 CASES = [
@@ -31,6 +33,9 @@ CASES = [
     (archive_jobs.quota_sample, QUOTA_SAMPLE_SQL),
     (archive_jobs.engine_evals_table, ENGINE_EVALS_SQL),
     (archive_jobs.cloud_evals_table, CLOUD_EVALS_SQL),
+    (live_jobs.changed_positions, CHANGED_POSITIONS_SQL),
+    (live_jobs.classify_time_pressure, CLASSIFY_TIME_PRESSURE_SQL),
+    (live_jobs.heuristic_probabilities, HEURISTIC_PROBABILITIES_SQL),
     (live_jobs.current_game_state, CURRENT_GAME_STATE_SQL),
     (live_jobs.game_metadata, GAME_METADATA_SQL),
     (live_jobs.classify_evals, CLASSIFY_EVALS_SQL),
