@@ -36,13 +36,16 @@ def output_dir(spark: SparkSession, job: str, *key_parts: object, out_dir: str |
     """Folder for a job's outputs.
 
     With ``out_dir`` the caller decides. Otherwise the folder sits under the
-    checkpoint root and is derived from the job name and its inputs, so a
-    rerun with the same inputs replaces the earlier output.
+    checkpoint root, inside a folder of this Spark application, and is
+    derived from the job name and its inputs: within one application a
+    rerun with the same inputs replaces its own earlier output, and no
+    application ever overwrites what another one wrote.
     """
     if out_dir:
         return out_dir.rstrip("/")
     digest = hashlib.sha1("|".join(str(p) for p in key_parts).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/knightwatch/{job}/{digest}"
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/knightwatch/{app}/{job}/{digest}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

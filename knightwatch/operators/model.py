@@ -99,7 +99,7 @@ def leaf_values(spark: SparkSession, model: GBTClassificationModel, path: str) -
     """(tree, leaf, value) for a saved model: ``value`` is the tree weight
     times the leaf's prediction; ``leaf`` is the leaf's rank by node id in
     its tree, which is how ``leafCol`` numbers leaves."""
-    model.write().overwrite().save(path)
+    model.write().save(path)
     nodes = spark.read.parquet(f"{path}/data")
     # one weight per tree: bounded by the round count, a parameter
     weights = spark.createDataFrame(list(enumerate(model.treeWeights)), "treeID int, weights double")
@@ -261,13 +261,13 @@ def save_bundle(model: OutcomeModel, path: str, metadata: dict) -> None:
     """Write the class models and a one-row JSON metadata table."""
     spark = SparkSession.getActiveSession()
     for k, m in enumerate(model.models):
-        m.write().overwrite().save(f"{path}/class_{k}")
+        m.write().save(f"{path}/class_{k}")
     meta = dict(metadata)
     meta.setdefault("feature_cols", FEATURES)
     meta.setdefault("label_order", LABELS)
     meta.setdefault("label_to_id", {lab: i for i, lab in enumerate(LABELS)})
     meta["best_round"] = model.best_round
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
         f"{path}/metadata"
     )
 

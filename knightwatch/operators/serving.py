@@ -2,14 +2,14 @@
 
 The table is keyed by ``(game_id, turn, side_to_move)`` and kept as an
 append-only log of batches: a merge writes only the batch's own winning row
-per key (largest ``seq``) into ``data/batch=<id>``, then a marker under
+per key (largest ``seq``) into ``data/batch=<id>/attempt=<uuid>``, then a marker under
 ``_batches``. Readers resolve each key over the committed batches: values
 from the newest batch holding it, ``created_at`` from the first and
 ``updated_at`` from the last. A write therefore costs the size of its batch,
 however large the table grows. ``compact`` folds the log into a snapshot
-that later reads start from. Rewriting a batch id replaces only its own
-partition, and a committed batch id is skipped, so replaying a batch after a
-failure changes nothing.
+that later reads start from. A batch is written into a fresh
+attempt folder, and a committed batch id is skipped, so replaying a batch
+after a failure changes nothing and nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knightwatch.functions import display
-from knightwatch.io import list_names, path_exists
+from knightwatch.io import list_names
 from knightwatch.operators.model import PROB_COLUMNS
 
 KEY = ["game_id", "turn", "side_to_move"]
@@ -51,65 +51,88 @@ def resolve(rows: DataFrame) -> DataFrame:
     ).select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in value_cols], "created_at", "updated_at")
 
 
-def _committed(spark: SparkSession, path: str, kind: str) -> list[int]:
-    """Committed batch ids (``kind='_batches'``) or snapshot bounds (``'_snapshots'``),
-    read from the marker folder names (``id=<n>``) without a Spark job."""
-    names = list_names(spark, f"{path}/{kind}")
-    return sorted(int(n[3:]) for n in names if n.startswith("id=") and n[3:].lstrip("-").isdigit())
+def _markers(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """Committed ``{batch id: attempt}`` of ``kind`` ('_batches' or
+    '_snapshots'), read from marker folder names ``id=<n>.<attempt>``
+    without a Spark job."""
+    out = {}
+    for name in list_names(spark, f"{path}/{kind}"):
+        if name.startswith("id=") and "." in name:
+            n, attempt = name[3:].split(".", 1)
+            if n.lstrip("-").isdigit():
+                out[int(n)] = attempt
+    return out
+
+
+def committed_attempts(spark: SparkSession, path: str) -> dict[int, str]:
+    """The committed batches of the table at ``path`` and their attempts."""
+    return _markers(spark, path, "_batches")
+
+
+def _commit(spark: SparkSession, path: str, kind: str, batch_id: int, attempt: str) -> None:
+    spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").coalesce(1).write.json(
+        f"{path}/{kind}/id={batch_id}.{attempt}"
+    )
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The current prediction table: the latest snapshot plus the committed
     batches after it, resolved per key."""
-    done = _committed(spark, path, "_batches")
+    done = committed_attempts(spark, path)
     if not done:
         return None
-    snaps = [b for b in _committed(spark, path, "_snapshots") if b in done]
+    snaps = {b: a for b, a in _markers(spark, path, "_snapshots").items() if b in done}
     upto = max(snaps) if snaps else -1
-    later = [b for b in done if b > upto]
+    later = [a for b, a in done.items() if b > upto]
     parts = []
     if later:
-        # partition filter: only committed batches after the snapshot are listed
-        parts.append(spark.read.parquet(f"{path}/data").filter(F.col("batch").isin(later)))
+        # partition filter: only committed attempts of batches after the snapshot are read
+        parts.append(spark.read.parquet(f"{path}/data").filter(F.col("attempt").isin(later)).drop("attempt"))
     if upto >= 0:
-        parts.append(spark.read.parquet(f"{path}/snapshots/upto={upto}"))
+        parts.append(spark.read.parquet(f"{path}/snapshots/upto={upto}.{snaps[upto]}"))
     logged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return resolve(logged)
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, batch_id: int, batch_time: str) -> bool:
-    """Merge a batch into the table at ``path``; False if already applied."""
-    if path_exists(spark, f"{path}/_batches/id={batch_id}"):
+def upsert(spark: SparkSession, path: str, batch: DataFrame, batch_id: int, batch_time: str,
+           attempt: str | None = None) -> bool:
+    """Merge a batch into the table at ``path``; False if already applied.
+
+    The rows go to a new ``data/batch=<id>/attempt=<uuid>`` folder and only
+    the marker written last makes them visible, so a batch that failed
+    half-way and is run again leaves its partial files unread instead of
+    overwriting them. Side tables written with the same ``attempt``
+    become visible with the same marker.
+    """
+    import uuid
+
+    if batch_id in committed_attempts(spark, path):
         return False
+    attempt = attempt or uuid.uuid4().hex
     (
         batch_rows(batch, batch_time)
-        .withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .withColumns({"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+        .write.mode("append")
+        .partitionBy("batch", "attempt")
         .parquet(f"{path}/data")
     )
-    spark.createDataFrame([(batch_id, batch_time)], "batch long, batch_time string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{path}/_batches/id={batch_id}")
+    _commit(spark, path, "_batches", batch_id, attempt)
     return True
 
 
 def compact(spark: SparkSession, path: str) -> int | None:
     """Write the current table as a snapshot of every committed batch; later
     reads start from it. Returns the snapshot's last batch id. Older batch
-    partitions stay in place (retention is a storage policy)."""
-    done = _committed(spark, path, "_batches")
+    folders stay in place (retention is a storage policy)."""
+    import uuid
+
+    done = committed_attempts(spark, path)
     if not done:
         return None
-    upto = max(done)
+    upto, attempt = max(done), uuid.uuid4().hex
     current = read_table(spark, path)
-    current.withColumn("batch", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
-        f"{path}/snapshots/upto={upto}"
-    )
-    spark.createDataFrame([(upto,)], "batch long").coalesce(1).write.mode("overwrite").json(
-        f"{path}/_snapshots/id={upto}"
-    )
+    current.withColumn("batch", F.lit(upto).cast("long")).write.parquet(f"{path}/snapshots/upto={upto}.{attempt}")
+    _commit(spark, path, "_snapshots", upto, attempt)
     return upto
 
 

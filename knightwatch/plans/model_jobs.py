@@ -38,13 +38,13 @@ class TrainingRun:
         val = rows.filter(F.col("split") == "validation")
         self.model = M.train_outcome_model(train, val, f"{self.out}/work", self.params)
         curve_path = f"{self.out}/validation_curve"
-        self.model.curve.write.mode("overwrite").parquet(curve_path)
+        self.model.curve.write.parquet(curve_path)
         self.curve = spark.read.parquet(curve_path)
         held = rows.filter(F.col("split").isin("validation", "test"))
         scored_path = f"{self.out}/heldout_scores"
         M.score(self.model, held).select(
             "game_id", "ply", "split", "label", *M.PROB_COLUMNS, "predicted_label", "file_rank", "record_seq"
-        ).write.mode("overwrite").parquet(scored_path)
+        ).write.parquet(scored_path)
         self.heldout = spark.read.parquet(scored_path)
         self.metrics = MT.model_metrics(self.heldout)
         test = self.metrics.filter(F.col("split") == "test").first()
@@ -146,55 +146,85 @@ def metric_table(metrics: DataFrame) -> DataFrame:
 
 
 def write_report(run: TrainingRun, path: str) -> str:
-    """Write every report table under ``path/<table>/run_date=<date>``."""
-    for name, df in report_tables(run).items():
-        (df.withColumn("run_date", F.lit(str(run.run_date))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(f"{path}/{name}"))
-    return path
+    """Write every report table under ``path/<table>/run_date=<date>``, once
+    per session (a second call finds it written)."""
+    def write():
+        for name, df in report_tables(run).items():
+            df.withColumn("run_date", F.lit(str(run.run_date))).write.partitionBy("run_date").parquet(
+                f"{path}/{name}"
+            )
+        return path
+    return stages.memo(run.spark, "report", (path,), write)
 
 
 def publish_run(spark: SparkSession, root: str, run_date: str, model_path: str, report_path: str) -> bool:
     """Publish a run's model and report under its date and as the latest.
 
-    Refuses (returns False, and records the refusal) unless both exist. The
-    runs table is rewritten per date, so a rerun replaces that date only.
-    "Latest" is the published run with the newest publication time.
+    Refuses (returns False, and records the refusal) unless both exist.
+    Every publication is a new version: the model and report are copied to
+    ``<kind>/run_date=<date>/pub=<id>`` and ``<kind>/latest/pub=<id>``, and a
+    row is appended to the runs table. Nothing published earlier is removed;
+    readers take each date's newest row (so a rerun replaces that date) and
+    the newest published run as the latest (``latest_publication``).
     """
+    import uuid
+
     model_ok = path_exists(spark, f"{model_path}/metadata")
     report_ok = path_exists(spark, f"{report_path}/metrics")
     published = model_ok and report_ok
+    pub = uuid.uuid4().hex
     if published:
         for kind, src in (("model", model_path), ("report", report_path)):
-            copy_tree(spark, src, f"{root}/{kind}/run_date={run_date}")
+            copy_tree(spark, src, f"{root}/{kind}/run_date={run_date}/pub={pub}")
+            copy_tree(spark, src, f"{root}/{kind}/latest/pub={pub}")
     row = spark.createDataFrame(
-        [(str(run_date), model_ok, report_ok, published, dt.datetime.now(dt.timezone.utc).isoformat())],
-        "run_date string, model_present boolean, report_present boolean, published boolean, published_at string",
+        [(str(run_date), model_ok, report_ok, published, dt.datetime.now(dt.timezone.utc).isoformat(), pub)],
+        "run_date string, model_present boolean, report_present boolean, published boolean, "
+        "published_at string, pub string",
     )
-    (row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date")
-     .parquet(f"{root}/runs"))
-    if published:
-        for kind in ("model", "report"):
-            copy_tree(spark, f"{root}/{kind}/run_date={run_date}", f"{root}/{kind}/latest")
+    row.write.mode("append").partitionBy("run_date").parquet(f"{root}/runs")
     return published
 
 
-def runs_table(spark: SparkSession, root: str) -> DataFrame:
+def _current_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each run date's newest publication attempt (one row per date)."""
     runs = spark.read.parquet(f"{root}/runs")
-    latest = runs.filter("published").agg(F.max_by("run_date", "published_at").alias("_latest"))
-    return runs.join(F.broadcast(latest), how="left").select(
-        F.col("run_date").cast("string"), "model_present", "report_present", "published",
-        F.coalesce(F.col("run_date").cast("string") == F.col("_latest"), F.lit(False)).alias("is_latest"),
+    newest = F.max_by(
+        F.struct("model_present", "report_present", "published", "published_at", "pub"), "published_at"
+    )
+    return runs.groupBy(F.col("run_date").cast("string").alias("run_date")).agg(newest.alias("_r")).select(
+        "run_date", "_r.*"
+    )
+
+
+def runs_table(spark: SparkSession, root: str) -> DataFrame:
+    current = _current_runs(spark, root)
+    # one row per run date: bounded by the number of monthly runs
+    latest = current.filter("published").agg(F.max_by("run_date", "published_at").alias("_latest"))
+    return current.join(F.broadcast(latest), how="left").select(
+        "run_date", "model_present", "report_present", "published",
+        F.coalesce(F.col("run_date") == F.col("_latest"), F.lit(False)).alias("is_latest"),
     )
 
 
+def latest_publication(spark: SparkSession, root: str) -> dict | None:
+    """Folders of the latest published model and report, or None."""
+    current = _current_runs(spark, root).filter("published")
+    row = current.agg(F.max_by("pub", "published_at").alias("pub")).first()
+    if row is None or row["pub"] is None:
+        return None
+    return {kind: f"{root}/{kind}/latest/pub={row['pub']}" for kind in ("model", "report")}
+
+
 def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a folder with the Hadoop file system (works on any cluster store)."""
+    """Copy a folder to a new place with the Hadoop file system (any cluster
+    store); refuses to write over an existing folder."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
     src_fs, dst_fs = s.getFileSystem(conf), d.getFileSystem(conf)
     if dst_fs.exists(d):
-        dst_fs.delete(d, True)
+        raise FileExistsError(dst)
     jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, s, dst_fs, d, False, conf)
 
 

@@ -27,12 +27,13 @@ _MEMO: dict = {}
 def materialize(
     spark: SparkSession, job: str, key: tuple, build: Callable[[], DataFrame], partition_by: str | None = None
 ) -> DataFrame:
-    """Write ``build()`` once to the job's folder and return the written table."""
+    """Write ``build()`` once to the job's folder (a new folder of this
+    application) and return the written table."""
     memo_key = (spark.sparkContext.applicationId, job, key)
     if memo_key in _MEMO:
         return _MEMO[memo_key]
     path = output_dir(spark, job, *key)
-    writer = build().write.mode("overwrite")
+    writer = build().write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

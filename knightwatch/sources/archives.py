@@ -302,14 +302,15 @@ def game_table(games: DataFrame) -> DataFrame:
     return games.select(*GAME_COLUMNS, *extra)
 
 
-def write_games(games: DataFrame, path: str) -> None:
+def write_games(games: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the game table partitioned by archive month.
 
-    Only the months present in ``games`` are replaced (dynamic partition
-    overwrite), so rerunning a window leaves other months untouched.
+    By default a table already at ``path`` is an error; with
+    ``mode='overwrite'`` only the months present in ``games`` are replaced
+    (dynamic partitions), so rerunning a window leaves other months untouched.
     """
     (
-        games.write.mode("overwrite")
+        games.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("archive_month")
         .parquet(path)

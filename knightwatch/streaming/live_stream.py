@@ -8,7 +8,8 @@ so the numbering equals the batch numbering whatever the arrival order.
 Moves are joined to the stored cloud scores (stream-static), turned into
 features, scored (with fallback) and merged into the keyed prediction table
 by ``foreachBatch`` using the micro-batch id, which makes a replayed batch a
-no-op. Bad lines go to a rejects table; per-game counts to a summary table.
+no-op; each micro-batch writes new attempt folders that its commit marker
+makes visible, so nothing is overwritten. Bad lines go to a rejects table; per-game counts to a summary table.
 """
 
 from __future__ import annotations
@@ -230,21 +231,26 @@ def run_live_scoring(
     scores = cloud_scores.cache()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        import uuid
+
+        if batch_id in serving.committed_attempts(spark, paths["predictions"]):
+            return  # a replayed micro-batch that already committed
+        attempt = uuid.uuid4().hex
         batch = batch.cache()
         moves = batch.filter(F.col("kind") == "move")
         rows, rejects = scored_moves(moves, scores, model)
+        tag = {"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
+        bad = batch.filter(F.col("kind") == "bad").select("game_id", "seq", F.lit("bad_json").alias("reason"))
+        (bad.unionByName(rejects).withColumns(tag)
+         .write.mode("append").partitionBy("batch", "attempt").parquet(paths["rejects"]))
+        (batch.filter(F.col("kind") == "summary")
+         .select("game_id", F.col("ply").alias("processed_moves"), "lines_seen").withColumns(tag)
+         .write.mode("append").partitionBy("batch", "attempt").parquet(paths["summary"]))
+        # the prediction rows and their marker come last: the marker commits all three
         serving.upsert(
             spark, paths["predictions"], rows, batch_id,
-            spark.sql("select cast(current_timestamp() as string) t").first()["t"],
+            spark.sql("select cast(current_timestamp() as string) t").first()["t"], attempt,
         )
-        bad = batch.filter(F.col("kind") == "bad").select("game_id", "seq", F.lit("bad_json").alias("reason"))
-        (bad.unionByName(rejects).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(paths["rejects"]))
-        (batch.filter(F.col("kind") == "summary")
-         .select("game_id", F.col("ply").alias("processed_moves"), "lines_seen", F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(paths["summary"]))
         batch.unpersist()
 
     query = (
@@ -261,9 +267,16 @@ def read_predictions(spark: SparkSession, paths: dict) -> DataFrame:
     return serving.read_table(spark, paths["predictions"]).select(*PREDICTION_COLUMNS)
 
 
+def _committed_side(spark: SparkSession, paths: dict, kind: str, schema: str) -> DataFrame:
+    """Rows of a side table from committed micro-batch attempts only."""
+    attempts = list(serving.committed_attempts(spark, paths["predictions"]).values())
+    return spark.read.schema(schema).parquet(paths[kind]).filter(F.col("attempt").isin(attempts))
+
+
 def read_summary(spark: SparkSession, paths: dict) -> DataFrame:
     """Latest counts per game across micro-batches."""
-    s = spark.read.parquet(paths["summary"])
+    s = _committed_side(spark, paths, "summary",
+                        "game_id string, processed_moves int, lines_seen bigint, batch bigint, attempt string")
     last = s.groupBy("game_id").agg(F.max_by(F.struct("processed_moves", "lines_seen"), "batch").alias("_l"))
     return last.select(
         "game_id",
@@ -275,8 +288,6 @@ def read_summary(spark: SparkSession, paths: dict) -> DataFrame:
 
 def read_rejects(spark: SparkSession, paths: dict) -> DataFrame:
     """Quarantined lines and moves of every micro-batch, with their reason."""
-    return (
-        spark.read.schema("game_id string, seq bigint, reason string, batch bigint")
-        .parquet(paths["rejects"])
-        .select("game_id", "seq", "reason")
-    )
+    return _committed_side(
+        spark, paths, "rejects", "game_id string, seq bigint, reason string, batch bigint, attempt string"
+    ).select("game_id", "seq", "reason")
