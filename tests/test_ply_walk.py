@@ -99,3 +99,45 @@ def test_ply_extraction_equals_walk(spark, data_root, folder):
     assert len(got) == len(want)
     diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
     assert not diff, diff
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sample_summaries_equal_walk_over_the_quota(spark, data_root, folder):
+    """Game labels, outcome counts and the preview, from the quota statement and the walk."""
+    import duckdb
+
+    from knightwatch.operators.selection import QUOTA_SAMPLE_SQL
+    from knightwatch.sources.archives import ARCHIVE_MANIFEST_SQL
+
+    data_dir = f"{data_root}/{folder}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pgn_archive AS SELECT * FROM read_parquet('{data_dir}/pgn_archive.parquet')")
+    quota = {r[0]: (r[1], r[2]) for r in con.execute(QUOTA_SAMPLE_SQL).fetchall()}
+    ranks = {r[2]: r[0] for r in con.execute(ARCHIVE_MANIFEST_SQL).fetchall()}
+    records = {r["record_id"]: r for r in pq.read_table(f"{data_dir}/pgn_archive.parquet").to_pylist()}
+    labels, plies = {}, []
+    for rid, (gid, label) in quota.items():
+        rec = records[rid]
+        moves = walk(split_movetext(rec["pgn"]))
+        key = (ranks[rec["archive_file"]], rec["record_seq"])
+        if gid is not None and moves:
+            first_label, count, first_key = labels.get(gid, (label, 0, key))
+            labels[gid] = (label, count + len(moves), key) if key < first_key else (first_label, count + len(moves),
+                                                                                 first_key)
+        for ply, (san, comments) in enumerate(moves, start=1):
+            cp, _, clock = annotations(comments)
+            plies.append((key + (ply,), gid, ply, san, cp, clock))
+    got = sorted(tuple(r) for r in archive_jobs.game_labels(spark, data_dir).collect())
+    assert got == sorted((g, v[0], v[1]) for g, v in labels.items())
+    counts = {lab: sum(1 for v in labels.values() if v[0] == lab) for lab in ["white_win", "draw", "black_win"]}
+    total = sum(counts.values())
+    want = [(lab, n, round(n / total, 4) if total else 0.0) for lab, n in counts.items()]
+    assert [tuple(r) for r in archive_jobs.outcome_distribution(spark, data_dir).collect()] == want
+    first = sorted(p for p in plies if p[4] is not None)[:20]
+    want_preview = [(i + 1, p[1], p[2], p[3], p[4], p[5]) for i, p in enumerate(first)]
+    got_preview = [tuple(r) for r in archive_jobs.preview_rows(spark, data_dir).orderBy("position").collect()]
+    assert [g[:5] for g in got_preview] == [w[:5] for w in want_preview]
+    assert all((g[5] is None) == (w[5] is None) and (g[5] is None or abs(g[5] - w[5]) < 1e-6)
+               for g, w in zip(got_preview, want_preview))
