@@ -346,17 +346,18 @@ def enrich_evals(moves: DataFrame, cloud_scores: DataFrame) -> DataFrame:
     return moves.join(cloud_scores, "fen", "left")
 
 
-def live_features(enriched: DataFrame, convention: str = "reference") -> tuple[DataFrame, DataFrame]:
+def live_features(enriched: DataFrame, convention: str = "position") -> tuple[DataFrame, DataFrame]:
     """The model's five features per live move, and the rejected moves.
 
-    ``reference`` reads the side from the position (the side to move next)
-    and takes that side's clock; a missing clock or score is 0, and a mate
-    distance counts as a score. ``aligned`` uses the mover (odd ply White)
-    and the mover's clock instead, matching the training features.
+    ``position`` (the live scorer's rule) reads the side from the position
+    (the side to move next) and takes that side's clock; a missing clock or
+    score is 0, and a mate distance counts as a score. ``mover`` uses the
+    side that moved (odd ply White) and its clock instead, matching the
+    training features.
     Rejects: missing_fen, bad_side, missing_rating (first failing check).
     """
     side = fen_side(F.col("fen"))
-    if convention == "aligned":
+    if convention == "mover":
         side = F.when(F.col("ply") % 2 == 1, "white").otherwise("black")
     clock = F.when(side == "white", F.col("wc")).otherwise(F.col("bc"))
     reason = (

@@ -181,7 +181,7 @@ def numbered_stream(lines: DataFrame, idle_timeout: str = "3 hours") -> DataFram
     )
 
 
-def scored_moves(moves: DataFrame, cloud_scores: DataFrame, model, convention: str = "reference") -> tuple:
+def scored_moves(moves: DataFrame, cloud_scores: DataFrame, model, convention: str = "position") -> tuple:
     """Moves -> (scored prediction rows, feature rejects)."""
     enriched = L.enrich_evals(
         moves.select("game_id", "seq", "ply", L.turn_of(F.col("ply")).alias("turn"), "fen", "wc", "bc",

@@ -4,7 +4,7 @@ from knightwatch.plans import model_jobs
 
 
 def made_up_outputs(base, name, with_report=True):
-    """Stand-in model and report folders (only their marker files matter here)."""
+    """Made-up model and report folders for the test (only their marker files matter)."""
     model = base / f"{name}_model"
     (model / "metadata").mkdir(parents=True)
     (model / "metadata" / "part-0").write_text("{}")
