@@ -51,3 +51,20 @@ def test_split_matches_exact_recomputation(spark, data_root, folder):
     assert got == expected_split(games)
     leaks = [tuple(r) for r in archive_jobs.split_leakage(spark, data_dir).collect()]
     assert all(r[-1] == 0 for r in leaks)
+
+
+def test_split_tables_agree(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    rows = archive_jobs.modeling_rows(spark, data_dir)
+    assign = {r.game_id: r.split for r in archive_jobs.stratified_game_split(spark, data_dir).collect()}
+    want = sorted((r.game_id, r.ply, assign[r.game_id]) for r in rows.collect() if r.game_id in assign)
+    applied = sorted(tuple(r) for r in archive_jobs.apply_split(spark, data_dir).collect())
+    assert applied == want
+    assert sorted(tuple(r) for r in archive_jobs.recombine_splits(spark, data_dir).collect()) == want
+    sizes = {r.split: (r.rows, r.games) for r in archive_jobs.dataset_sizes(spark, data_dir).collect()}
+    for split in ("train", "validation", "test"):
+        part = [w for w in want if w[2] == split]
+        assert sizes[split] == (len(part), len({w[0] for w in part}))
+    assert sizes["all"] == (len(want), len({w[0] for w in want}))
+    pairs = [tuple(r) for r in archive_jobs.label_dictionary(spark, data_dir).orderBy("target").collect()]
+    assert set(pairs) <= {("white_win", 0), ("draw", 1), ("black_win", 2)} and pairs
