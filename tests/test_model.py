@@ -60,3 +60,17 @@ def test_scores_are_probabilities_and_bundle_round_trips(spark, data, tmp_path):
     with pytest.raises(ValueError):
         M.load_bundle(spark, str(tmp_path / "missing"))
     assert M.try_load_bundle(spark, str(tmp_path / "missing")) is None
+
+
+def test_held_out_accuracy_beats_the_majority_class(spark, data_root):
+    """Evaluations drift with the result, so the model must beat always guessing the commonest outcome."""
+    from knightwatch.plans import model_jobs
+
+    scored = model_jobs.model_training_run(spark, f"{data_root}/sf0.01")
+    test = scored.filter(F.col("split") == "test")
+    n = test.count()
+    accuracy = test.filter("label = predicted_label").count() / n
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / n
+    assert accuracy > majority + 0.1
+    total = F.col("white_win_prob") + F.col("draw_prob") + F.col("black_win_prob")
+    assert scored.filter(F.abs(total - 1) > 1e-9).count() == 0
