@@ -95,3 +95,20 @@ def test_compacted_table_reads_the_same_and_keeps_merging(spark, tmp_path):
     assert rows["g"].seq == 9 and str(rows["g"].created_at) == "2026-11-01 00:00:00"
     assert rows["h"].seq == 6 and str(rows["h"].created_at) == "2026-11-01 00:00:00"
     assert str(rows["h"].updated_at) == "2026-11-03 00:00:00" and rows["k"].seq == 4 and len(rows) == 3
+
+
+def test_a_batch_that_failed_half_way_stays_invisible_and_reruns(spark, tmp_path):
+    path = str(tmp_path / "predictions")
+    b1 = spark.createDataFrame([("g", 1, "white", 1, 2, 0.1)], SCHEMA)
+    serving.upsert(spark, path, b1, 1, "2026-11-01 00:00:00")
+    # a made-up crash: batch 2's rows landed in an attempt folder but its marker was never written
+    partial = spark.createDataFrame([("g", 1, "white", 1, 7, 0.7), ("x", 1, "black", 2, 3, 0.3)], SCHEMA)
+    (serving.batch_rows(partial, "2026-11-02 00:00:00")
+     .withColumns({"batch": F.lit(2).cast("long"), "attempt": F.lit("crashed")})
+     .write.mode("append").partitionBy("batch", "attempt").parquet(f"{path}/data"))
+    rows = {r.game_id: r for r in serving.read_table(spark, path).collect()}
+    assert set(rows) == {"g"} and rows["g"].seq == 2
+    b2 = spark.createDataFrame([("g", 1, "white", 1, 8, 0.8)], SCHEMA)
+    assert serving.upsert(spark, path, b2, 2, "2026-11-02 00:00:00")  # the rerun commits a new attempt
+    rows = {r.game_id: r for r in serving.read_table(spark, path).collect()}
+    assert set(rows) == {"g"} and rows["g"].seq == 8
