@@ -74,3 +74,19 @@ def test_held_out_accuracy_beats_the_majority_class(spark, data_root):
     assert accuracy > majority + 0.1
     total = F.col("white_win_prob") + F.col("draw_prob") + F.col("black_win_prob")
     assert scored.filter(F.abs(total - 1) > 1e-9).count() == 0
+
+
+def test_curve_from_saved_leaves_equals_mllib_probabilities(spark, data, tmp_path):
+    """The curve reads leaf values from the saved model files; its last round must equal
+    the log loss of MLlib's own probabilities (guards against a changed file layout)."""
+    import math
+
+    train, val = data
+    p = M.BoostParams(max_rounds=5, patience=10, max_depth=3, min_rows_per_leaf=5, step_size=0.3)
+    models = M._fit_all(M._with_targets(M.feature_frame(train)), p, p.max_rounds)
+    curve, _, stopped = M.validation_curve(spark, models, M.feature_frame(val), str(tmp_path / "w"), p.patience)
+    assert not stopped
+    last = curve.filter(F.col("round") == p.max_rounds).first()["val_log_loss"]
+    scored = M.score(models, val).select("target", *M.PROB_COLUMNS).collect()
+    losses = [-math.log(max(r[M.PROB_COLUMNS[r["target"]]], 1e-15)) for r in scored]
+    assert abs(last - sum(losses) / len(losses)) < 1e-9
