@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knightwatch.operators.joins import lookup_join
+
 
 def _missing() -> F.Column:
     return F.col("eval_cp").isNull() & F.col("mate_in").isNull() & F.col("fen_after").isNotNull()
@@ -32,15 +34,16 @@ def positions_to_evaluate(plies: DataFrame, evals: DataFrame) -> DataFrame:
 def fill_missing_evals(plies: DataFrame, evals: DataFrame) -> DataFrame:
     """Plies with missing evaluations filled; the row count is unchanged.
 
-    Only the missing rows are shuffled into the join; annotated rows pass
-    straight through and are unioned back. Both values come from one shared
+    Only the missing rows go into the join, and positions shared by many of
+    them (openings) are joined by broadcast (``lookup_join``); annotated rows
+    pass straight through and are unioned back. Both values come from one shared
     test, not a per-column coalesce, so a filled row never mixes sources.
     ``plies`` is read twice, so pass a materialised table.
     """
     lookup = evals.select(
         F.col("fen").alias("fen_after"), F.col("eval_cp").alias("_cp"), F.col("mate_in").alias("_mate")
     )
-    missing = plies.filter(_missing()).join(lookup, "fen_after", "left")
+    missing = lookup_join(plies.filter(_missing()), lookup, "fen_after", "left")
     hit = F.col("_cp").isNotNull() | F.col("_mate").isNotNull()
     filled = (
         missing.withColumn("filled", F.coalesce(hit, F.lit(False)))

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from knightwatch.functions import jsonv as J
 from knightwatch.operators import scan
+from knightwatch.operators.joins import lookup_join
 from knightwatch.sources.live import FEATURED_GAMES_SQL, LIVE_EVENTS_CTE_SQL, name_or_text, rating_int
 
 MOVE_COLUMNS = ["game_id", "seq", "ply", "turn", "fen", "lm", "white_rating", "black_rating"]
@@ -340,10 +341,10 @@ def enrich_evals(moves: DataFrame, cloud_scores: DataFrame) -> DataFrame:
     """Each move with the stored cloud score of its position (null on a miss).
 
     ``cloud_scores`` has one row per fen. A position shared by many games
-    (the opening moves) is a skewed join key; adaptive execution splits such
-    partitions at run time.
+    (the opening moves) is a skewed join key, so hot positions are joined by
+    a bounded broadcast (``lookup_join``).
     """
-    return moves.join(cloud_scores, "fen", "left")
+    return lookup_join(moves, cloud_scores, "fen", "left")
 
 
 def live_features(enriched: DataFrame, convention: str = "position") -> tuple[DataFrame, DataFrame]:
