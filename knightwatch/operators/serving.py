@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from knightwatch.functions import display
 from knightwatch.io import list_names
+from knightwatch.operators.joins import lookup_join
 from knightwatch.operators.model import PROB_COLUMNS
 
 KEY = ["game_id", "turn", "side_to_move"]
@@ -169,7 +170,13 @@ def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame
         F.col("game_id").alias("_g"), F.col("turn").alias("_t"), F.col("side_to_move").alias("_s"),
         "predicted_label", *PROB_COLUMNS,
     )
-    found = valid.join(stored, ["_g", "_t", "_s"], "left").select(
+    # one text key per request; a key asked very often (a polled live game) is
+    # joined by bounded broadcast instead of landing in one shuffle task
+    key = F.to_json(F.struct("_g", "_t", "_s"))
+    found = lookup_join(
+        valid.withColumn("_k", key).drop("_g", "_t", "_s"), stored.withColumn("_k", key).drop("_g", "_t", "_s"),
+        "_k", "left",
+    ).select(
         "request_id",
         F.when(F.col("predicted_label").isNotNull() | F.col(PROB_COLUMNS[0]).isNotNull(), 200)
         .otherwise(404).alias("status"),
