@@ -393,7 +393,9 @@ def live_rejects(events: DataFrame, moves: DataFrame, feature_rejects: DataFrame
     check's reason.
     """
     headers = events.filter((F.col("seq") == 1) & F.col("is_object")).select("game_id").distinct()
-    no_header = moves.join(headers, "game_id", "left_anti").select(
+    # the featured game holds many moves: join its key by bounded broadcast
+    flagged = lookup_join(moves.select("game_id", "seq"), headers.withColumn("_hdr", F.lit(True)), "game_id", "left")
+    no_header = flagged.filter(F.col("_hdr").isNull()).select(
         "game_id", "seq", F.lit("no_header").alias("reason")
     )
     feature_only = feature_rejects.join(no_header.select("game_id", "seq"), ["game_id", "seq"], "left_anti")

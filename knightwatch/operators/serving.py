@@ -199,7 +199,7 @@ def resolve_predictions(states: DataFrame, predictions: DataFrame, evals: DataFr
     """
     pred = predictions.select("game_id", "ply", *[F.col(c).alias(f"_m_{c}") for c in PROB_COLUMNS])
     ev = evals.select("fen", F.col("eval_cp").alias("_cp"), F.col("mate_in").alias("_mate"))
-    joined = states.join(pred, ["game_id", "ply"], "left").join(ev, "fen", "left")
+    joined = lookup_join(states.join(pred, ["game_id", "ply"], "left"), ev, "fen", "left")
     joined = display.with_normalized(joined, [f"_m_{c}" for c in PROB_COLUMNS], ["_mw", "_md", "_mb"])
     joined = display.with_heuristic(joined, "wc", "bc", "white_rating", "black_rating", "_cp", "_mate",
                                     ("_hw0", "_hd0", "_hb0"))

@@ -15,6 +15,7 @@ from knightwatch.functions import display
 from knightwatch.io import output_dir, read_table
 from knightwatch.operators import live as L
 from knightwatch.operators import serving
+from knightwatch.operators.joins import lookup_join
 from knightwatch.plans import stages
 from knightwatch.plans.model_jobs import training_run
 from knightwatch.sources import live as S
@@ -168,8 +169,9 @@ def classify_evals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heuristic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     evals, _ = stages.engine_evals(spark, data_dir)
-    state = _state(spark, data_dir).join(
-        evals.select("fen", F.col("eval_cp").alias("_cp"), F.col("mate_in").alias("_mate")), "fen", "left"
+    state = lookup_join(
+        _state(spark, data_dir),
+        evals.select("fen", F.col("eval_cp").alias("_cp"), F.col("mate_in").alias("_mate")), "fen", "left",
     )
     raw = display.with_heuristic(state, "wc", "bc", "white_rating", "black_rating", "_cp", "_mate",
                                  ("_w", "_d", "_b"))
