@@ -211,11 +211,15 @@ def run_live_scoring(
     model_path: str | None = None,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int = 100,
 ) -> dict:
     """Run the live query over everything available, then stop.
 
     Uses the ``availableNow`` trigger and a checkpoint under ``out_dir``; a
-    later call resumes where the last one stopped. Returns the output paths.
+    later call resumes where the last one stopped. Every ``compact_every``
+    micro-batches the prediction table is compacted into a snapshot, so
+    reads never resolve more than that many logged batches. Bound the size
+    of a micro-batch with ``max_files_per_trigger``. Returns the output paths.
     """
     model = M.try_load_bundle(spark, model_path)
     reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", pattern)
@@ -252,6 +256,8 @@ def run_live_scoring(
             spark.sql("select cast(current_timestamp() as string) t").first()["t"], attempt,
         )
         batch.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            serving.compact(spark, paths["predictions"])
 
     query = (
         events.writeStream.foreachBatch(write_batch)

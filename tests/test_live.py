@@ -94,6 +94,11 @@ def test_stream_equals_batch(spark, tmp_path):
     assert streamed == batch
     summary = {r.game_id: (r.processed_moves, r.lines_seen) for r in LS.read_summary(spark, paths).collect()}
     assert summary == {"g1": (3, 8), "g2": (1, 3)}
+    # compacting after every micro-batch gives the same table
+    compacted = LS.run_live_scoring(spark, str(flat), cloud, str(tmp_path / "out_compacted"), None,
+                                    max_files_per_trigger=1, compact_every=1)
+    assert sorted((r.game_id, r.turn, r.side_to_move, r.ply, r.is_fallback)
+                  for r in LS.read_predictions(spark, compacted).collect()) == streamed
     # a second run resumes from the checkpoint and changes nothing
     again = LS.run_live_scoring(spark, str(flat), cloud, out, None)
     assert sorted((r.game_id, r.turn, r.side_to_move, r.ply, r.is_fallback)
