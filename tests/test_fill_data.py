@@ -3,7 +3,6 @@ over the replayed positions."""
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
