@@ -2,7 +2,7 @@
 
 Both models are bigram models over one vocabulary of hashed words, with the
 uniform distribution mixed in. The background is all documents, the target the
-documents of a given id table. Tokens are shuffled once, by their context word,
+documents that meet a given condition. Tokens are shuffled once, by their context word,
 to where the counts are; what returns is two sums per document. Context words
 frequent enough to weigh down one bucket are counted beforehand, and their
 tokens are spread by the whole bigram.
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knightwatch.llm.text import blocks, mix, words
@@ -141,22 +141,21 @@ def _scores(table: pa.Table) -> pa.Table:
                      "background_loss": far / some})
 
 
-def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, mass: float = 50.0, id_col: str = "doc_id",
+def cross_entropy_difference(docs: DataFrame, target: Column, mass: float = 50.0, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """Score documents by how much better a target model predicts them than the whole corpus does.
 
-    ``target_ids`` has the ids of the target documents in column ``id_col``
-    (repeats count once). Returns one row per document: doc_id, n_tokens,
-    target_loss and background_loss (nats per word), score (target minus
-    background: the lower, the closer to the target). Null, empty and blank
-    texts have no words and null losses. Rows with a null id are left out.
+    ``target`` is a condition on ``docs`` that names the target documents (null:
+    none of them). It is evaluated where the text is read, so texts are never
+    shuffled. Returns one row per document: doc_id, n_tokens, target_loss and
+    background_loss (nats per word), score (target minus background: the lower,
+    the closer to the target). Null, empty and blank texts have no words and
+    null losses. Rows with a null id are left out.
     Without target documents the target model is uniform. ``mass`` is the
     weight of the uniform distribution in counts.
     """
-    ids = target_ids.select(F.col(id_col).cast("long").alias("doc_id")).distinct().withColumn("hit", F.lit(True))
-    docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .filter("doc_id is not null").join(ids, "doc_id", "left")
-            .select("doc_id", "text", F.coalesce("hit", F.lit(False)).alias("target")))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.coalesce(target, F.lit(False)).alias("target")).filter("doc_id is not null")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def counts(known: np.ndarray | None) -> DataFrame:
