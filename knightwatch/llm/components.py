@@ -8,6 +8,7 @@ constant factor a round, whatever the shape of the graph.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ def saved(frame: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``n - 1`` of one task, the smallest node reachable by the links (i, j)."""
+    label = np.arange(n)
+    while True:
+        before = label.copy()
+        low = np.minimum(label[i], label[j])
+        np.minimum.at(label, i, low)
+        np.minimum.at(label, j, low)
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """One row per node of ``links`` (a, b): node, component_id (smallest node reachable).
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knightwatch.llm.components import connected_components, saved
+from knightwatch.llm.components import connected_components, saved, spread_labels
 
 BLOCK_ROWS = 1024
 
@@ -67,14 +67,7 @@ def _pairs(threshold: float):
         i, j = i[new], j[new]
         found = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         # Each linked vector names one partner, so that labels spread without listing every pair.
-        label = np.arange(len(ids))
-        while True:
-            before = label.copy()
-            np.minimum.at(label, i, label[j])
-            np.minimum.at(label, j, label[i])
-            label = label[label]
-            if (label == before).all():
-                break
+        label = spread_labels(len(ids), i, j)
         has = np.flatnonzero(found > 0)
         return pa.table({"first_id": ids[has], "found": found[has].astype(np.int64), "other": ids[label[has]]})
 

@@ -5,13 +5,15 @@
    documents that pass; this drops most of a corpus without losing a link.
 2. The rest is joined by prefix: with shingles in one global order, two sets
    that link share one of the first ``n - ceil(t * n) + 1`` shingles of each.
-   Documents are first compared with the smallest document of a few of their
-   keys, which joins large families of near copies at once; then all remaining
-   pairs between different groups are compared.
-3. Candidates of one document are stored in a prefix tree of ordered
-   shingles. The tree is walked once: sets with a common beginning share its
+   Every key has a pivot, its most typical document; documents are compared
+   with the pivots of their first keys, which joins families of near copies at
+   once. The candidates of one pivot are stored in a prefix tree of ordered
+   shingles that is walked once: sets with a common beginning share its
    overlap, and a subtree whose remaining length cannot reach the required
    overlap is cut.
+3. Documents that share a prefix key also share its pivot. So all remaining
+   pairs lie within the groups of one pivot; where such a group holds more than
+   one family, its overlaps are counted in square blocks of bounded size.
 
 Equal sets are one class throughout, so copies never meet each other.
 """
@@ -26,11 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knightwatch.llm.components import connected_components, saved
+from knightwatch.llm.components import connected_components, saved, spread_labels
 from knightwatch.llm.text import blocks, shingle_sets
 
 KEYS_PER_BUCKET = 1_500_000
 GRAMS_PER_GROUP = 1_000_000
+GRAMS_PER_BLOCK = 3_000_000
+FILTER_BITS = 1 << 26
+TILE_ROWS, TILE_COLUMNS = 256, 4096
 
 
 def _key_rows(width: int, buckets: int):
@@ -106,9 +111,13 @@ def _profiles(table: pa.Table) -> pa.Table:
                      "odd": docs["odd"], "shared": counts[docs["owner"]]})
 
 
-def _ordered_sets(width: int):
+def _ordered_sets(width: int, wanted: np.ndarray):
+    """The sets of all documents whose bit is set in ``wanted``."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bit = np.asarray(batch.column(2))
+            batch = batch.filter(pa.array((wanted[bit >> 6] >> (bit & 63)) & 1 == 1))
             for first, last in blocks(batch.column(1)):
                 sets = shingle_sets(batch.column(1).slice(first, last - first), width)
                 lengths = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
@@ -118,6 +127,15 @@ def _ordered_sets(width: int):
     return run
 
 
+def _bitmap(bits: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with all values of column ``bit`` set."""
+    words = bits.groupBy(F.expr("bit div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    out[np.asarray(words["word"])] = np.asarray(words["mask"])
+    return out
+
+
 def tree_links(probe: np.ndarray, sets: list[np.ndarray], share: int) -> list[int]:
     """Which of ``sets`` have a Jaccard index with ``probe`` of at least ``share`` percent.
 
@@ -188,20 +206,106 @@ def _links(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
             .groupBy("part").applyInArrow(_check_pairs(share), "a long, b long"))
 
 
-def _pivot_pairs(early: DataFrame, family: DataFrame, turn: int) -> DataFrame:
-    """Each document with one document that shares early keys and is of another family.
+def _pivots(keys: DataFrame) -> DataFrame:
+    """Each gram that several families hold, with its pivot.
 
-    A key's pivot is in the first turn the document with the largest share of
-    shingles found elsewhere (an original rather than an edited copy), and
-    then one chosen by hash, another one each turn.
+    The pivot is the document with the largest share of shingles found
+    elsewhere: an original rather than one of its edited copies.
     """
-    keys = early.join(family, "doc_id")
-    rank = F.struct(F.lit(0) if turn else -F.col("common"), F.xxhash64("doc_id", F.lit(turn)), "doc_id")
-    pivots = keys.groupBy("gram").agg(
-        F.min_by(F.struct("doc_id", "family"), rank).alias("pivot"))
-    return (keys.join(pivots, "gram").filter("family <> pivot.family")
-            .groupBy(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("hits"))
-            .groupBy("b").agg(F.max_by("a", F.struct("hits", "a")).alias("a")))
+    rank = F.struct(-F.col("common"), F.xxhash64("doc_id"), "doc_id")
+    return (keys.groupBy("gram").agg(F.min_by("doc_id", rank).alias("pivot"), F.min("family").alias("low"),
+                                     F.max("family").alias("high")).filter("low < high").select("gram", "pivot"))
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left has in common with each one on the right."""
+    sides = [np.concatenate(side) for side in (left, right)]
+    both = np.intersect1d(np.unique(sides[0]), np.unique(sides[1]), assume_unique=True)
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    owners = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right)]
+    if not len(both):
+        return common
+    places = []
+    for values, owner in zip(sides, owners, strict=True):
+        at = np.minimum(np.searchsorted(both, values), len(both) - 1)
+        held = both[at] == values
+        places.append((owner[held], at[held]))
+    for first in range(0, len(both), TILE_COLUMNS):
+        held = []
+        for side, (owner, at) in zip((left, right), places, strict=True):
+            grid = np.zeros((len(side), TILE_COLUMNS), dtype=np.float32)
+            inside = (at >= first) & (at < first + TILE_COLUMNS)
+            grid[owner[inside], at[inside] - first] = 1
+            held.append(grid)
+        common += held[0] @ held[1].T
+    return common
+
+
+def overlap_links(sets: list[np.ndarray], bound: np.ndarray, family: np.ndarray, left: np.ndarray, right: np.ndarray,
+                  share: int) -> tuple[np.ndarray, np.ndarray]:
+    """All linked pairs of different families between the sets numbered ``left`` and ``right``.
+
+    ``bound`` is the most values a set can have in common with any other. Sets
+    are taken in order of size and compared tile by tile; tiles and sets
+    without a pair that could link are passed over.
+    """
+    n = np.array([len(s) for s in sets])
+    left, right = (side[np.lexsort((bound[side], n[side]))] for side in (left, right))
+    found_i, found_j = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for a in range(0, len(left), TILE_ROWS):
+        i = left[a : a + TILE_ROWS]
+        for b in range(0, len(right), TILE_ROWS):
+            j = right[b : b + TILE_ROWS]
+            total = share * (n[i][:, None] + n[j])
+            may = ((100 + share) * np.minimum(bound[i][:, None], bound[j]) >= total) & (family[i][:, None] != family[j])
+            rows, columns = np.flatnonzero(may.any(axis=1)), np.flatnonzero(may.any(axis=0))
+            if not len(rows):
+                continue
+            common = common_counts([sets[k] for k in i[rows]], [sets[k] for k in j[columns]])
+            x, y = np.nonzero(((100 + share) * common >= total[np.ix_(rows, columns)]) & may[np.ix_(rows, columns)])
+            found_i.append(i[rows[x]])
+            found_j.append(j[columns[y]])
+    return np.concatenate(found_i), np.concatenate(found_j)
+
+
+def _check_blocks(share: int):
+    """Links within square blocks of pivot groups, thinned to as many as connect the same documents."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        pivot, low, high, chunk, ids, bound, family = (
+            np.asarray(table[c]) for c in ("pivot", "low", "high", "chunk", "doc_id", "shared", "family"))
+        grams = table["grams"].combine_chunks()
+        order = np.lexsort((high, low, pivot))
+        cut = np.flatnonzero((np.diff(pivot[order]) != 0) | (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)) + 1
+        a, b = [], []
+        for rows in np.split(order, cut):
+            sets = [np.asarray(grams[i].values) for i in rows.tolist()]
+            left, right = (np.flatnonzero(chunk[rows] == side[rows[0]]) for side in (low, high))
+            if len(rows) < 2 or not len(left) or not len(right):
+                continue
+            i, j = overlap_links(sets, bound[rows], family[rows], left, right, share)
+            label = spread_labels(len(rows), i, j)
+            moved = np.flatnonzero(label != np.arange(len(rows)))
+            a.append(ids[rows[label[moved]]])
+            b.append(ids[rows[moved]])
+        none = [np.zeros(0, dtype=np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    return run
+
+
+def _links_within_groups(members: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """Links among all documents of each pivot's group (pivot, doc_id, n, shared, family)."""
+    sizes = members.groupBy("pivot").agg(F.sum("n").alias("grams"))
+    total = members.agg(F.sum("n")).first()[0] or 0
+    chunks = (1 + F.expr(f"grams div {GRAMS_PER_BLOCK}")).cast("int")
+    placed = (members.join(sizes.select("pivot", chunks.alias("chunks")), "pivot")
+              .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+              .select("pivot", "doc_id", "shared", "family", "chunk", F.least("chunk", "with").alias("low"), F.greatest("chunk", "with").alias("high")))
+    part = F.pmod(F.xxhash64("pivot", "low", "high"), F.lit(1 + total // GRAMS_PER_GROUP)).alias("part")
+    return placed.join(sets, "doc_id").select("*", part).groupBy("part").applyInArrow(_check_blocks(share), "a long, b long")
 
 
 def _merged(family: DataFrame, links: DataFrame) -> DataFrame:
@@ -218,15 +322,15 @@ def _merged(family: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                      share: int = 75, first_keys: int = 4, turns: int = 2) -> DataFrame:
+                      share: int = 75, first_keys: int = 4) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard index of at least ``share`` percent.
 
     Returns one row per document: doc_id, n_shingles, component_id (the
     smallest id reachable by links, itself included). Null, empty and blank
     texts have no shingles and link with nothing. Rows with a null id are left
     out; ids must be distinct. Other columns of ``docs`` are ignored.
-    ``first_keys`` and ``turns`` only set how families of near copies are
-    joined early; they do not change the result.
+    ``first_keys`` only sets how families of near copies are joined early; it
+    does not change the result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter(
         "doc_id is not null")
@@ -239,31 +343,26 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "shingles")
     classes = saved(profile.groupBy("n", "total", "odd").agg(
         F.min("doc_id").alias("first_id"), F.max("shared").alias("shared")), "shingles")
-    alive = classes.filter(f"n > 0 and 100 * shared >= {share} * n").select(F.col("first_id").alias("doc_id"), "shared")
-    sets = saved(docs.join(alive, "doc_id", "left_semi").mapInArrow(
-        _ordered_sets(width), "doc_id long, grams array<long>"), "shingles")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
+    alive = classes.filter(f"n > 0 and 100 * shared >= {share} * n").select(
+        F.col("first_id").alias("doc_id"), "n", F.least("shared", "n").alias("shared"), (F.col("shared") / F.col("n")).alias("common"))
+    # The filter is of fixed size, so it may let more documents through; those have no links.
+    sets = saved(docs.select("doc_id", "text", bit).mapInArrow(
+        _ordered_sets(width, _bitmap(alive.select(bit))), "doc_id long, grams array<long>"), "shingles")
+
+    early = sets.select("doc_id", F.explode(F.slice("grams", 1, first_keys)).alias("gram")).join(alive, "doc_id")
+    early = early.withColumn("family", F.col("doc_id"))
+    pairs = (early.join(_pivots(early), "gram").filter("doc_id <> pivot")
+             .groupBy(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("hits"))
+             .groupBy("b").agg(F.max_by("a", F.struct("hits", "a")).alias("a")))
+    links = saved(_links(saved(pairs, "shingles"), sets, share), "shingles")
+    family = saved(_merged(alive.select("doc_id", F.col("doc_id").alias("family")), links), "shingles")
 
     n = F.size("grams")
     prefix = F.slice("grams", 1, n - F.ceil(n * share / 100).cast("int") + 1)
-    early = sets.join(alive, "doc_id").select("doc_id", (F.col("shared") / F.size("grams")).alias("common"), F.explode(F.slice("grams", 1, first_keys)).alias("gram"))
-    family = sets.select("doc_id", F.col("doc_id").alias("family"))
-    links = None
-    for turn in range(turns):
-        pairs = saved(_pivot_pairs(early, family, turn), "shingles")
-        found = saved(_links(pairs, sets, share), "shingles")
-        links = found if links is None else links.unionByName(found)
-        family = saved(_merged(family, found), "shingles")
-
-    keys = saved(
-        sets.join(family, "doc_id").join(alive, "doc_id").select("doc_id", n.alias("n"), "shared", "family", F.explode(prefix).alias("gram")),
-        "shingles")
-    mixed = keys.groupBy("gram").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low < high")
-    keys = keys.join(mixed.select("gram"), "gram")
-    right = keys.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "shared", "family")))
-    pairs = (keys.join(right, "gram")
-             .filter(f"family < family_b and {100 + share} * least(shared, shared_b, n, n_b) >= {share} * (n + n_b)")
-             .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    links = links.unionByName(_links(saved(pairs, "shingles"), sets, share))
+    keys = saved(sets.select("doc_id", F.explode(prefix).alias("gram")).join(alive.join(family, "doc_id"), "doc_id"), "shingles")
+    members = saved(keys.join(_pivots(keys), "gram").select("pivot", "doc_id", "n", "shared", "family").distinct(), "shingles")
+    links = links.unionByName(_links_within_groups(members, sets, share))
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     member = classes.join(groups, "first_id", "left").select(
         "n", "total", "odd", F.coalesce("component_id", "first_id").alias("component_id"))
