@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A tag block is the run of "[Name "value"]" lines at the top of a record;
 # the movetext is whatever follows it.
 _SPLIT_RE = r'(?s)^((?:[ \t]*\[[^\n]*\][ \t]*(?:\r?\n|$))*)(.*)$'
-_TAG_RE = r'\[([A-Za-z0-9_]+)\s+"((?:[^"\\]|\\.)*)"\s*\]'
+_TAG_RE = r'(?m)^[ \t]*\[([A-Za-z0-9_]+)[ \t]+"(.*)"[ \t]*\][ \t]*\r?$'
 
 
 def tag_block(pgn: Column) -> Column:
@@ -20,7 +20,8 @@ def tag_block(pgn: Column) -> Column:
 
 
 def movetext(pgn: Column) -> Column:
-    return F.trim(F.regexp_extract(pgn, _SPLIT_RE, 2))
+    """Everything after the tag block, without white space at either end."""
+    return F.regexp_replace(F.regexp_extract(pgn, _SPLIT_RE, 2), r"^\s+|\s+\z", "")
 
 
 def tag_entries(block: Column) -> Column:
@@ -31,12 +32,9 @@ def tag_entries(block: Column) -> Column:
 
 
 def tag(entries: Column, name: str) -> Column:
-    """Value of a tag, the last occurrence winning; null if absent.
-
-    Escaped quotes and backslashes in the value are unescaped.
-    """
+    """Raw value of a tag, the last occurrence winning; null if absent."""
     last = F.try_element_at(F.filter(entries, lambda e: e["k"] == F.lit(name)), F.lit(-1))
-    return F.regexp_replace(last["v"], r"\\(.)", "$1")
+    return last["v"]
 
 
 def digits_int(value: Column) -> Column:

@@ -80,17 +80,3 @@ def explode_plies(games: DataFrame, keep: list[str] | None = None) -> DataFrame:
         ann.mate_in(cmt).alias("mate_in"),
         ann.clock_seconds(cmt).alias("clock_seconds"),
     )
-
-
-def write_plies(plies: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the ply table partitioned by archive month.
-
-    By default a table already at ``path`` is an error; ``mode='overwrite'``
-    replaces only the months present in ``plies`` (dynamic partitions).
-    """
-    (
-        plies.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("archive_month")
-        .parquet(path)
-    )

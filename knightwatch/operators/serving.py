@@ -163,7 +163,7 @@ def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame
     valid = staged.filter(~F.col("_bad") & (F.col("_turn") == F.floor("_turn"))).select(
         "request_id",
         F.col("game_id").alias("_g"),
-        F.col("_turn").cast("int").alias("_t"),
+        F.col("_turn").try_cast("int").alias("_t"),  # null, and so not found, beyond the stored range
         F.when(side == "w", "white").otherwise("black").alias("_s"),
     )
     stored = predictions.select(

@@ -8,6 +8,7 @@ members are chosen by a seeded hash order that any SQL engine can repeat.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,9 @@ def _quotas(counts: dict[str, int], total_take: int) -> dict[str, int]:
     n = sum(counts.values())
     if n == 0 or total_take == 0:
         return {lab: 0 for lab in counts}
-    exact = {lab: total_take * c / n for lab, c in counts.items()}
-    base = {lab: math.floor(q) for lab, q in exact.items()}
+    base = {lab: total_take * c // n for lab, c in counts.items()}
     left = total_take - sum(base.values())
-    order = sorted(counts, key=lambda lab: (-(exact[lab] - base[lab]), LABELS.index(lab)))
+    order = sorted(counts, key=lambda lab: (-(total_take * counts[lab] % n), LABELS.index(lab)))
     for lab in order[:left]:
         base[lab] += 1
     return base
@@ -35,8 +35,9 @@ def _quotas(counts: dict[str, int], total_take: int) -> dict[str, int]:
 def split_sizes(counts: dict[str, int], test: float = 0.15, val: float = 0.15) -> dict[str, tuple[int, int]]:
     """(test, validation) game counts per label."""
     n = sum(counts.values())
-    test_n = math.ceil(test * n - 1e-9)
-    val_n = math.ceil(val / (1 - test) * (n - test_n) - 1e-9)
+    test_share, val_share = Fraction(str(test)), Fraction(str(val))
+    test_n = math.ceil(test_share * n)
+    val_n = math.ceil(val_share / (1 - test_share) * (n - test_n))
     tq = _quotas(counts, test_n)
     vq = _quotas(counts, val_n)
     return {lab: (tq[lab], vq[lab]) for lab in counts}
@@ -107,5 +108,5 @@ def dataset_sizes(rows: DataFrame) -> DataFrame:
 
 
 def recombine_splits(train: DataFrame, validation: DataFrame, test: DataFrame) -> DataFrame:
-    """Union-all of the three split tables (no row lost or doubled)."""
-    return train.unionByName(validation).unionByName(test)
+    """Union-all of the three split tables (no row lost or doubled), in source order."""
+    return train.unionByName(validation).unionByName(test).orderBy("file_rank", "record_seq", "ply")

@@ -67,10 +67,13 @@ def quota_sample(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -
 
 
 def ply_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per main-line move of every game (native expressions only)."""
-    g = stages.games(spark, data_dir)
-    keep = ["record_id", "game_id", "label", "white_elo", "black_elo"]
-    return P.explode_plies(g.select(*keep, "movetext"), keep).select(*P.PLY_COLUMNS)
+    """One row per main-line move of every game, read back from the ply table that it writes by month."""
+    def build():
+        keep = ["record_id", "archive_month", "game_id", "label", "white_elo", "black_elo"]
+        games = stages.games(spark, data_dir).select(*keep, "movetext")
+        return P.explode_plies(games, keep).select(*P.PLY_COLUMNS, "archive_month")
+    return stages.materialize(
+        spark, "extracted_plies", (data_dir,), build, partition_by="archive_month").select(*P.PLY_COLUMNS)
 
 
 def _quota_plies(spark: SparkSession, data_dir: str, run_date: str) -> DataFrame:
@@ -176,6 +179,7 @@ def split_leakage(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE)
 
 
 def recombine_splits(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    rows = stages.training_set(spark, data_dir, run_date).select("game_id", "ply", "split")
+    rows = stages.training_set(spark, data_dir, run_date).select(
+        "game_id", "ply", "split", "file_rank", "record_seq")
     parts = [rows.filter(F.col("split") == s) for s in splits.SPLITS]
-    return splits.recombine_splits(*parts)
+    return splits.recombine_splits(*parts).select("game_id", "ply", "split")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from knightwatch.functions import display
 from knightwatch.io import output_dir, read_table
 from knightwatch.operators import live as L
+from knightwatch.operators import model as M
 from knightwatch.operators import serving
 from knightwatch.operators.joins import lookup_join
 from knightwatch.plans import stages
@@ -130,6 +131,13 @@ def live_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir)[0]
 
 
+def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live feature row with the trained model's probabilities, or the fixed fallback ones."""
+    model = M.try_load_bundle(spark, training_run(spark, data_dir).bundle_path)
+    return M.score_with_fallback(model, live_features(spark, data_dir)).select(
+        "game_id", "seq", "white_win_prob", "draw_prob", "black_win_prob", "predicted_label", "is_fallback")
+
+
 def live_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = events(spark, data_dir)
     return L.live_rejects(ev, moves(spark, data_dir), _features(spark, data_dir)[1])

@@ -269,13 +269,14 @@ def parse_games(records: DataFrame) -> DataFrame:
 def with_game_id(games: DataFrame) -> DataFrame:
     """Add ``game_id`` (see ``parse_games``).
 
-    Only URL sites need a uniqueness count. Non-URL rows get a join key that
-    is unique per record and can never match, so a venue held by a large share
-    of games spreads over all partitions instead of landing in one.
+    A site id is unique if one record of all has it, whether its site is a URL
+    or not; only URL sites can then use it. Non-URL rows get a join key that is
+    unique per record and can never match, so a venue held by a large share of
+    games spreads over all partitions instead of landing in one.
     """
     url_key = F.when(pgn.is_url(F.col("site")), F.col("site_id"))
     unique_sites = (
-        games.select(url_key.alias("_k"))
+        games.select(F.col("site_id").alias("_k"))
         .filter(F.col("_k").isNotNull())
         .groupBy("_k")
         .agg(F.count(F.lit(1)).alias("_n"))
