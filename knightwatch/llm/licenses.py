@@ -63,29 +63,29 @@ def _scan(templates: dict[str, str], idf: dict[str, float], threshold: float):
             grid[i, at[word]] += 1
     grid *= weight
     grid /= np.maximum(np.sqrt((grid * grid).sum(axis=1, keepdims=True)), 1e-12)
-    rare = {w for w in words if idf[w] >= np.median(weight)}
     unseen = float(weight.max()) if len(weight) else 0.0
 
     def best(text: str) -> tuple[str | None, float]:
         name, score = None, 0.0
-        lines = text.splitlines()
+        lines = [_terms(line) for line in text.splitlines()]
         for i, line in enumerate(lines):
-            if rare.isdisjoint(_terms(line)):
+            if not any(word in at for word in line):
                 continue
-            for run in (line, " ".join(lines[i : i + 3])):
-                counts = Counter(_terms(run))
+            for terms in (line, [word for part in lines[i : i + 3] for word in part]):
+                counts = Counter(terms)
+                inside = sum((n * idf[word]) ** 2 for word, n in counts.items() if word in at)
+                every = inside + sum((n * unseen) ** 2 for word, n in counts.items() if word not in at)
+                if inside < threshold * threshold * every:
+                    continue  # no template can be near enough
                 vector = np.zeros(len(words))
-                other = 0.0
                 for word, n in counts.items():
                     if word in at:
-                        vector[at[word]] = n * weight[at[word]]
-                    else:
-                        other += (n * unseen) ** 2
-                likeness = grid @ vector / max(np.sqrt(vector @ vector + other), 1e-12)
+                        vector[at[word]] = n * idf[word]
+                likeness = grid @ vector / np.sqrt(every)
                 k = int(likeness.argmax())
                 if likeness[k] > score:
                     name, score = names[k], float(likeness[k])
-        return (name, score) if score >= threshold else (None, score)
+        return (name, score) if score >= threshold else (None, 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,8 +100,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, thr
     """The licence of every file: its own notice, or that of the nearest directory above with a licence file.
 
     ``files`` has path (parts separated by /) and text. Returns one row per
-    file: path, license (null: none found), likeness (highest cosine with a
-    template, of the file's own text), license_dir (the directory it comes
+    file: path, license (null: none found), likeness (cosine of its own notice
+    with that template, 0 without one), license_dir (the directory it comes
     from; null for an own notice). Of several licence files in a directory the
     one most like a template counts, ties by name. Null texts have no notice;
     rows with a null path are left out; paths must be distinct.
