@@ -298,12 +298,15 @@ def load_bundle(spark: SparkSession, path: str) -> OutcomeModel:
 
 
 def try_load_bundle(spark: SparkSession, path: str | None) -> OutcomeModel | None:
-    """The bundle, or None if it is missing or incomplete (fallback scoring)."""
+    """The bundle, or None if it is missing or incomplete (fallback scoring).
+
+    Any other failure, such as unreachable storage, is raised.
+    """
     if not path:
         return None
     try:
         return load_bundle(spark, path)
-    except (ValueError, Exception):
+    except ValueError:
         return None
 
 

@@ -189,21 +189,23 @@ def heuristic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the streaming scorer ----------------------------------------------------------
 
-def live_scoring_run(spark: SparkSession, data_dir: str, model_path: str | None = "train") -> dict:
+def live_scoring_run(spark: SparkSession, data_dir: str, model_path: str | None = "train",
+                     out_dir: str | None = None) -> dict:
     """Run (or resume) the checkpointed live query for a data folder.
 
     ``model_path='train'`` uses the bundle of the folder's training run;
-    ``None`` scores everything with the fallback.
+    ``None`` scores everything with the fallback. Name a lasting ``out_dir``
+    to resume in a later application; by default the outputs belong to this one.
     """
     def run():
         path = model_path
         if path == "train":
             path = training_run(spark, data_dir).bundle_path
-        out = output_dir(spark, "live_scoring", data_dir, path)
+        out = output_dir(spark, "live_scoring", data_dir, path, out_dir=out_dir)
         return LS.run_live_scoring(
             spark, data_dir, cloud_scores(spark, data_dir), out, path, pattern="live_lines.parquet"
         )
-    return stages.memo(spark, "live_scoring", (data_dir, model_path), run)
+    return run() if out_dir else stages.memo(spark, "live_scoring", (data_dir, model_path), run)
 
 
 def live_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +228,7 @@ def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "turn=%d side=%s white=%.6f draw=%.6f black=%.6f",
         F.col("turn"), F.col("side_to_move"), F.col("white_win_prob"), F.col("draw_prob"), F.col("black_win_prob"),
     )
-    with_seq = serving.read_table(spark, live_scoring_run(spark, data_dir)["predictions"])
+    with_seq = LS.stored_predictions(spark, live_scoring_run(spark, data_dir))
     out = with_seq.select("game_id", "seq", line.alias("line"))
     path = output_dir(spark, "prediction_log", data_dir)
     out.select("line").write.mode("overwrite").text(path)

@@ -1,206 +1,58 @@
 """Live scoring as one checkpointed Structured Streaming query.
 
-Feed lines arrive in any order and some twice. Lines are parsed with native
-expressions, then ``applyInPandasWithState`` keeps, per game, the next
-expected ``seq``, the header's ratings, the move count and a buffer of lines
-that arrived ahead of a gap. Lines are released strictly in ``seq`` order,
-so the numbering equals the batch numbering whatever the arrival order.
-Moves are joined to the stored cloud scores (stream-static), turned into
-features, scored (with fallback) and merged into the keyed prediction table
-by ``foreachBatch`` using the micro-batch id, which makes a replayed batch a
-no-op; each micro-batch writes new attempt folders that its commit marker
-makes visible, so nothing is overwritten. Bad lines go to a rejects table; per-game counts to a summary table.
+A micro-batch appends its feed lines to a line table, then numbers and scores
+the games that it touched again, from all of their lines so far, with the same
+operators as the batch jobs. So a line may arrive late, twice or after any
+pause: the result always equals the batch result over the lines received, and
+a new application that is given the same output folder goes on from there.
+
+Every table keeps, per game, only what the newest micro-batch with a line of
+that game wrote: a late line that shifts the numbering also retires the keys
+that no longer exist. One marker per micro-batch commits its predictions,
+rejects and summary together; a replayed micro-batch writes a new attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from knightwatch.functions import jsonv as J
 from knightwatch.operators import live as L
 from knightwatch.operators import model as M
 from knightwatch.operators import serving
-from knightwatch.sources.live import rating_int, strip_ws
-
-LINE_SCHEMA = T.StructType([
-    T.StructField("game_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("ingest_ts", T.TimestampType()),
-])
-
-_TYPED = T.StructType([
-    T.StructField("game_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ingest_ts", T.TimestampType()),
-    T.StructField("non_blank", T.BooleanType()),
-    T.StructField("is_object", T.BooleanType()),
-    T.StructField("has_fen_lm", T.BooleanType()),
-    T.StructField("fen", T.StringType()),
-    T.StructField("wc", T.DoubleType()),
-    T.StructField("bc", T.DoubleType()),
-    T.StructField("white_rating", T.IntegerType()),
-    T.StructField("black_rating", T.IntegerType()),
-])
-
-OUT_SCHEMA = T.StructType([
-    T.StructField("game_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),  # move, bad or summary
-    T.StructField("ply", T.IntegerType()),
-    T.StructField("fen", T.StringType()),
-    T.StructField("wc", T.DoubleType()),
-    T.StructField("bc", T.DoubleType()),
-    T.StructField("white_rating", T.IntegerType()),
-    T.StructField("black_rating", T.IntegerType()),
-    T.StructField("lines_seen", T.LongType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("next_seq", T.LongType()),
-    T.StructField("lines_seen", T.LongType()),
-    T.StructField("header_seen", T.BooleanType()),
-    T.StructField("white_rating", T.IntegerType()),
-    T.StructField("black_rating", T.IntegerType()),
-    T.StructField("plies", T.IntegerType()),
-    T.StructField("pending", T.StringType()),  # JSON list of buffered typed lines
-])
-
-
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Native per-line parsing (works on streams and tables alike)."""
-    text = strip_ws(F.col("line"))
-    staged = lines.select("game_id", "seq", "ingest_ts", text.alias("_text"), J.parse(text).alias("_v"))
-    v = F.col("_v")
-    obj = J.is_object(v)
-    return staged.select(
-        "game_id", "seq", "ingest_ts",
-        (F.col("_text") != "").alias("non_blank"),
-        obj.alias("is_object"),
-        F.coalesce(obj & J.present(J.get(v, "$.fen")) & J.present(J.get(v, "$.lm")), F.lit(False))
-        .alias("has_fen_lm"),
-        F.when(obj, J.text(J.get(v, "$.fen"))).alias("fen"),
-        F.when(obj, J.number(J.get(v, "$.wc"))).alias("wc"),
-        F.when(obj, J.number(J.get(v, "$.bc"))).alias("bc"),
-        rating_int(J.get(v, "$.players.white.rating")).alias("white_rating"),
-        rating_int(J.get(v, "$.players.black.rating")).alias("black_rating"),
-    )
-
-
-def _native(v):
-    """Plain Python value for state and JSON: numpy scalars unwrapped, NaN to None."""
-    if v is None:
-        return None
-    if hasattr(v, "item"):
-        v = v.item()
-    if isinstance(v, float) and v != v:
-        return None
-    return v
+from knightwatch.sources.live import parse_events
 
+LINE_SCHEMA = "game_id string, seq long, line string, ingest_ts timestamp"
+BUCKETS = 32
 
-def _opt_int(v):
-    v = _native(v)
-    return None if v is None else int(v)
+PREDICTION_COLUMNS = [
+    "game_id", "turn", "side_to_move", "ply", "eval_cp_clipped", "elo_diff", "time_left_seconds",
+    "predicted_label", "white_win_prob", "draw_prob", "black_win_prob", "is_fallback",
+]
 
 
-def _number_in_order(key, pdfs, state):
-    """State function: release lines in seq order and number the moves.
+def store_lines(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append a micro-batch to the line table, which is partitioned by a hash of the game.
 
-    A line ahead of a gap waits in the state until the gap fills. When the
-    game has been idle past the watermark delay, waiting lines are released
-    past any gap that never filled; a game idle with nothing waiting drops
-    its state.
+    A replayed micro-batch appends its lines again; readers count each
+    (game_id, seq) once.
     """
-    import json
-
-    import pandas as pd
-
-    (game_id,) = key
-    if state.exists:
-        st = state.get
-        next_seq, seen, header, wr, br, plies = st[0], st[1], st[2], st[3], st[4], st[5]
-        pending = json.loads(st[6]) if st[6] else []
-    else:
-        next_seq, seen, header, wr, br, plies, pending = 1, 0, False, None, None, 0, []
-    force = state.hasTimedOut
-    if force and not pending:
-        state.remove()
-        return
-    fresh, latest_ms = [], 0
-    if not force:
-        for pdf in pdfs:
-            fresh.extend(pdf.to_dict("records"))
-            if len(pdf):
-                latest_ms = max(latest_ms, int(pd.Timestamp(pdf["ingest_ts"].max()).timestamp() * 1000))
-    known = {int(p["seq"]) for p in pending}
-    for row in fresh:
-        s = int(row["seq"])
-        if s < next_seq or s in known:
-            continue  # already processed, or a repeated delivery
-        known.add(s)
-        pending.append({k: _native(v) for k, v in row.items() if k != "ingest_ts"})
-    pending.sort(key=lambda p: p["seq"])
-    out = []
-    while pending and (pending[0]["seq"] == next_seq or force):
-        row = pending.pop(0)
-        next_seq = int(row["seq"]) + 1
-        seen += 1
-        if not row["non_blank"]:
-            continue
-        if not row["is_object"]:
-            out.append((game_id, int(row["seq"]), "bad", None, None, None, None, None, None, None))
-        if not header:
-            header = True
-            wr = row["white_rating"] if row["is_object"] else None
-            br = row["black_rating"] if row["is_object"] else None
-            continue
-        if row["is_object"] and row["has_fen_lm"]:
-            plies += 1
-            out.append((game_id, int(row["seq"]), "move", plies, row["fen"], row["wc"], row["bc"],
-                        _opt_int(wr), _opt_int(br), None))
-    out.append((game_id, None, "summary", plies, None, None, None, None, None, seen))
-    state.update((int(next_seq), int(seen), bool(header), _opt_int(wr), _opt_int(br), int(plies),
-                  json.dumps(pending)))
-    # times out once the watermark passes the game's newest line
-    state.setTimeoutTimestamp(max(latest_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=[f.name for f in OUT_SCHEMA.fields])
-
-
-def numbered_stream(lines: DataFrame, idle_timeout: str = "3 hours") -> DataFrame:
-    """Typed lines -> released events (moves, bad lines, per-game summaries).
-
-    ``idle_timeout`` is the watermark delay: lines later than that behind
-    the newest arrival may no longer fill a gap.
-    """
-    typed = typed_lines(lines).withWatermark("ingest_ts", idle_timeout)
-    return typed.groupBy("game_id").applyInPandasWithState(
-        _number_in_order, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def scored_moves(moves: DataFrame, cloud_scores: DataFrame, model, convention: str = "position") -> tuple:
-    """Moves -> (scored prediction rows, feature rejects)."""
-    enriched = L.enrich_evals(
-        moves.select("game_id", "seq", "ply", L.turn_of(F.col("ply")).alias("turn"), "fen", "wc", "bc",
-                     "white_rating", "black_rating"),
-        cloud_scores,
-    )
-    features, rejects = L.live_features(enriched, convention)
-    scored = M.score_with_fallback(model, features)
-    rows = scored.select(
-        "game_id", "turn", "side_to_move", "ply", "seq", "eval_cp_clipped", "elo_diff", "time_left_seconds",
-        "predicted_label", *M.PROB_COLUMNS, "is_fallback",
-    )
-    return rows, rejects
+    bucket = F.pmod(F.xxhash64("game_id"), F.lit(BUCKETS)).cast("int")
+    (batch.select("game_id", "seq", "line", "ingest_ts", F.lit(batch_id).cast("long").alias("batch"),
+                  bucket.alias("bucket"))
+     .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path))
 
 
-PREDICTION_COLUMNS = [
-    "game_id", "turn", "side_to_move", "ply", "eval_cp_clipped", "elo_diff", "time_left_seconds",
-    "predicted_label", "white_win_prob", "draw_prob", "black_win_prob", "is_fallback",
-]
+def touched_lines(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """All stored lines of the games that have a line in the micro-batch."""
+    lines = spark.read.schema(f"{LINE_SCHEMA}, batch long, bucket int").parquet(path)
+    fresh = lines.filter(F.col("batch") == batch_id)
+    buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]  # at most BUCKETS
+    games = fresh.select(F.col("game_id").alias("_touched")).distinct()
+    return lines.filter(F.col("bucket").isin(buckets)).join(
+        games, F.col("game_id").eqNullSafe(F.col("_touched")), "left_semi").drop("batch", "bucket")
 
 
 def run_live_scoring(
@@ -216,84 +68,92 @@ def run_live_scoring(
     """Run the live query over everything available, then stop.
 
     Uses the ``availableNow`` trigger and a checkpoint under ``out_dir``; a
-    later call resumes where the last one stopped. Every ``compact_every``
-    micro-batches the prediction table is compacted into a snapshot, so
-    reads never resolve more than that many logged batches. Bound the size
-    of a micro-batch with ``max_files_per_trigger``. Returns the output paths.
+    later call with the same folder, also from another application, resumes
+    where the last one stopped. Every ``compact_every`` micro-batches the
+    prediction table is compacted into a snapshot, so reads never resolve
+    more than that many logged batches. Bound the size of a micro-batch with
+    ``max_files_per_trigger``. Returns the output paths.
     """
     model = M.try_load_bundle(spark, model_path)
     reader = spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = numbered_stream(reader.parquet(feed_dir))
-    paths = {
-        "predictions": f"{out_dir}/predictions",
-        "rejects": f"{out_dir}/rejects",
-        "summary": f"{out_dir}/summary",
-        "checkpoint": f"{out_dir}/checkpoint",
-    }
+    paths = {name: f"{out_dir}/{name}" for name in ("lines", "predictions", "rejects", "summary", "checkpoint")}
     scores = cloud_scores.cache()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        import uuid
-
         if batch_id in serving.committed_attempts(spark, paths["predictions"]):
             return  # a replayed micro-batch that already committed
         attempt = uuid.uuid4().hex
-        batch = batch.cache()
-        moves = batch.filter(F.col("kind") == "move")
-        rows, rejects = scored_moves(moves, scores, model)
-        tag = {"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)}
-        bad = batch.filter(F.col("kind") == "bad").select("game_id", "seq", F.lit("bad_json").alias("reason"))
-        (bad.unionByName(rejects).withColumns(tag)
-         .write.mode("append").partitionBy("batch", "attempt").parquet(paths["rejects"]))
-        (batch.filter(F.col("kind") == "summary")
-         .select("game_id", F.col("ply").alias("processed_moves"), "lines_seen").withColumns(tag)
-         .write.mode("append").partitionBy("batch", "attempt").parquet(paths["summary"]))
+        store_lines(batch, batch_id, paths["lines"])
+        events = parse_events(touched_lines(spark, paths["lines"], batch_id))
+        moves = L.number_moves(events).cache()
+        features, feature_rejects = L.live_features(L.enrich_evals(moves, scores))
+        for name, rows in (("rejects", L.live_rejects(events, moves, feature_rejects)),
+                           ("summary", L.session_summary(events, moves))):
+            (rows.withColumns({"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(attempt)})
+             .write.mode("append").partitionBy("batch", "attempt").parquet(paths[name]))
+        scored = M.score_with_fallback(model, features).select(
+            "seq", *PREDICTION_COLUMNS, F.lit(batch_id).cast("long").alias("scored_in"))
         # the prediction rows and their marker come last: the marker commits all three
         serving.upsert(
-            spark, paths["predictions"], rows, batch_id,
+            spark, paths["predictions"], scored, batch_id,
             spark.sql("select cast(current_timestamp() as string) t").first()["t"], attempt,
         )
-        batch.unpersist()
+        moves.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             serving.compact(spark, paths["predictions"])
 
     query = (
-        events.writeStream.foreachBatch(write_batch)
+        reader.parquet(feed_dir).writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", paths["checkpoint"])
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    scores.unpersist()
     return paths
 
 
-def read_predictions(spark: SparkSession, paths: dict) -> DataFrame:
-    return serving.read_table(spark, paths["predictions"]).select(*PREDICTION_COLUMNS)
-
-
 def _committed_side(spark: SparkSession, paths: dict, kind: str, schema: str) -> DataFrame:
     """Rows of a side table from committed micro-batch attempts only."""
     attempts = list(serving.committed_attempts(spark, paths["predictions"]).values())
-    return spark.read.schema(schema).parquet(paths[kind]).filter(F.col("attempt").isin(attempts))
+    return spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(paths[kind]).filter(
+        F.col("attempt").isin(attempts))
+
+
+def _latest_summary(spark: SparkSession, paths: dict) -> DataFrame:
+    """Each game's newest counts and the micro-batch that wrote them."""
+    counts = ["processed_moves", "latest_turn", "lines_seen"]
+    rows = _committed_side(spark, paths, "summary",
+                           "game_id string, processed_moves bigint, latest_turn int, lines_seen bigint")
+    return rows.groupBy("game_id").agg(F.max_by(F.struct(*counts), "batch").alias("_l"), F.max("batch").alias("batch")).select(
+        "game_id", *[F.col(f"_l.{c}").alias(c) for c in counts], "batch")
+
+
+def _current(spark: SparkSession, paths: dict, rows: DataFrame, batch_col: str) -> DataFrame:
+    """The rows that their game's newest micro-batch wrote."""
+    latest = _latest_summary(spark, paths).select(F.col("game_id").alias("_game"), F.col("batch").alias("_newest"))
+    same = F.col("game_id").eqNullSafe(F.col("_game")) & (F.col(batch_col) == F.col("_newest"))
+    return rows.join(latest, same, "left_semi")
+
+
+def stored_predictions(spark: SparkSession, paths: dict) -> DataFrame:
+    """The current prediction rows with ``seq`` and their creation and update times."""
+    return _current(spark, paths, serving.read_table(spark, paths["predictions"]), "scored_in").drop("scored_in")
+
+
+def read_predictions(spark: SparkSession, paths: dict) -> DataFrame:
+    """One current prediction per (game_id, turn, side_to_move)."""
+    return stored_predictions(spark, paths).select(*PREDICTION_COLUMNS)
 
 
 def read_summary(spark: SparkSession, paths: dict) -> DataFrame:
-    """Latest counts per game across micro-batches."""
-    s = _committed_side(spark, paths, "summary",
-                        "game_id string, processed_moves int, lines_seen bigint, batch bigint, attempt string")
-    last = s.groupBy("game_id").agg(F.max_by(F.struct("processed_moves", "lines_seen"), "batch").alias("_l"))
-    return last.select(
-        "game_id",
-        F.col("_l.processed_moves").cast("bigint").alias("processed_moves"),
-        L.turn_of(F.when(F.col("_l.processed_moves") > 0, F.col("_l.processed_moves"))).alias("latest_turn"),
-        F.col("_l.lines_seen").cast("bigint").alias("lines_seen"),
-    )
+    """Moves processed, latest turn and distinct lines seen per game."""
+    return _latest_summary(spark, paths).drop("batch")
 
 
 def read_rejects(spark: SparkSession, paths: dict) -> DataFrame:
-    """Quarantined lines and moves of every micro-batch, with their reason."""
-    return _committed_side(
-        spark, paths, "rejects", "game_id string, seq bigint, reason string, batch bigint, attempt string"
-    ).select("game_id", "seq", "reason")
+    """Quarantined lines and moves with one reason each."""
+    rows = _committed_side(spark, paths, "rejects", "game_id string, seq bigint, reason string")
+    return _current(spark, paths, rows, "batch").select("game_id", "seq", "reason")

@@ -105,6 +105,47 @@ def test_stream_equals_batch(spark, tmp_path):
                   for r in LS.read_predictions(spark, again).collect()) == streamed
 
 
+def test_stream_keeps_everything_after_pauses_gaps_late_lines_and_restarts(spark, tmp_path):
+    """Made-up lines of one game, delivered in four runs that each resume from the stored state."""
+    header = json.dumps({"id": "p", "players": {"white": {"rating": 2500}, "black": {"rating": 2400}}})
+
+    def move(side):
+        return json.dumps({"fen": f"f {side} - - 0 1", "lm": "e2e4", "wc": 10, "bc": 20})
+
+    runs = [
+        [("p", 1, header, "00:00:00"), ("p", 2, move("b"), "00:00:10"), ("p", 4, move("b"), "00:00:30")],  # 3 is missing
+        [("p", 6, move("x"), "08:00:00"), ("p", 7, '{"cut', "08:00:05"), ("q", 2, move("b"), "08:00:06")],  # a long pause
+        [("p", 3, move("w"), "09:00:00"), ("p", 2, move("b"), "09:00:01")],  # late, and a repeat
+        [("q", 1, header, "23:00:00")],
+    ]
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    cloud = spark.createDataFrame([], "fen string, live_score double")
+    keys = []
+    for i in range(len(runs)):
+        lines = [spark.createDataFrame(part, "game_id string, seq long, line string, at string").select(
+            "game_id", "seq", "line", F.to_timestamp(F.concat(F.lit("2026-11-01 "), "at")).alias("ingest_ts"))
+            for part in runs[: i + 1]]
+        lines[-1].coalesce(1).write.mode("append").parquet(feed_dir)
+        paths = LS.run_live_scoring(spark, feed_dir, cloud, out)
+        so_far = lines[0]
+        for part in lines[1:]:
+            so_far = so_far.unionByName(part)
+        events = S.parse_events(so_far)
+        moves = L.number_moves(events)
+        _, bad = L.live_features(L.enrich_evals(moves, cloud))
+
+        def rows(df):
+            return sorted(tuple(r) for r in df.collect())
+
+        assert rows(LS.read_summary(spark, paths)) == rows(L.session_summary(events, moves))
+        assert rows(LS.read_rejects(spark, paths)) == rows(L.live_rejects(events, moves, bad))
+        keys.append(rows(LS.read_predictions(spark, paths).select("game_id", "turn", "side_to_move", "ply")))
+    assert keys[0] == keys[1] == [("p", 1, "black", 2)]
+    # the late line makes the second black move ply 3, so it gets a key of its own
+    assert keys[2] == [("p", 1, "black", 1), ("p", 1, "white", 2), ("p", 2, "black", 3)]
+    assert keys[3] == [*keys[2], ("q", 1, "black", 1)]
+
+
 def test_numbering_is_the_same_across_run_sizes(spark):
     """Tiny runs split every game; the header may itself carry fen and lm (made-up lines)."""
     extra = [
