@@ -68,11 +68,17 @@ def vote_patterns(texts: pa.Array, codes: np.ndarray, at: np.ndarray) -> np.ndar
     return pattern
 
 
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last in blocks(batch.column(0)):
-            texts = batch.column(0).slice(first, last - first)
-            yield pa.record_batch([texts, pa.array(vote_patterns(texts, *code_points(texts)))], ["text", "pattern"])
+def _votes(name: str):
+    """The votes on the texts in the first column, beside the last column, which is called ``name``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in blocks(batch.column(0)):
+                part = batch.slice(first, last - first)
+                pattern = pa.array(vote_patterns(part.column(0), *code_points(part.column(0))))
+                yield pa.record_batch([part.column(part.num_columns - 1), pattern], [name, "pattern"])
+
+    return run
 
 
 def posterior(patterns: dict[int, int], steps: int = 200) -> dict[int, float]:
@@ -106,9 +112,11 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     dropped by that label. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    voted = docs.select("text").filter("text is not null").mapInArrow(_votes, "text string, pattern long")
+    present = docs.select("text").filter("text is not null")
+    # Only a hash of each text comes back from the vote.
+    voted = present.select("text", F.xxhash64("text").alias("hash")).mapInArrow(_votes("hash"), "hash long, pattern long")
     rows = voted.groupBy("pattern").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("hash").alias("texts")).collect()
     counts = {r["pattern"]: r["n"] for r in rows}
     chance = posterior(counts) if counts else {}
     label = {p: GOOD if c >= 0.5 else BAD for p, c in chance.items() if p and not SURE < c < 1 - SURE}
@@ -117,9 +125,12 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     model = None
     if all(sizes.values()):
         named = F.create_map(*(F.lit(v) for pair in label.items() for v in pair))
-        share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, per_label / n)))
+        shares = {k: per_label / n for k, n in sizes.items()}
+        share = F.create_map(*(F.lit(v) for pair in shares.items() for v in pair))
         draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        sample = voted.withColumn("label", named[F.col("pattern")]).filter(draw < share[F.col("label")]).dropDuplicates(["text"])
+        # Texts that neither label's share would draw need no vote here.
+        drawn = present.filter(draw < max(shares.values())).mapInArrow(_votes("text"), "text string, pattern long")
+        sample = drawn.withColumn("label", named[F.col("pattern")]).filter(draw < share[F.col("label")]).dropDuplicates(["text"])
         idf = document_frequencies(docs.filter("text is not null"), None)
         model = train(sample_features(sample, None), idf)
     only = 0.0 if sizes[BAD] and not sizes[GOOD] else 1.0
