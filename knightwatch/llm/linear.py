@@ -75,12 +75,16 @@ def document_frequencies(docs: DataFrame, fold: Callable[[], np.ndarray] | None)
     """Inverse document frequencies of all bins over every row of ``docs`` (text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BINS, dtype=np.int64)
+        total, held = np.zeros(BINS, dtype=np.int64), np.zeros(BINS, dtype=bool)
         for batch in batches:
             for first, last in blocks(batch.column(0)):
                 codes, at = code_points(batch.column(0).slice(first, last - first))
-                for present, _ in document_ngrams(fold()[codes] if fold else codes, at):
-                    total[present] += 1
+                orders = list(ngram_bins(fold()[codes] if fold else codes))
+                for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                    held[:] = False
+                    for bins, whole in orders:
+                        held[bins[a:b][whole[a:b]]] = True
+                    total += held
         some = np.flatnonzero(total)
         yield pa.record_batch([pa.array(some, pa.int64()), pa.array(total[some])], ["bin", "n"])
 
@@ -123,8 +127,9 @@ class LinearModel:
             start = np.searchsorted(where, at)
             some = np.flatnonzero(np.diff(start))
             if len(some):
+                found = bins[where]
                 for k in range(len(self.labels)):
-                    sums[some, k] += np.add.reduceat(self.weights[k][bins[where]], start[some], dtype=np.float64)
+                    sums[some, k] += np.add.reduceat(self.weights[k][found], start[some], dtype=np.float64)
                 n += np.diff(start)
         return softmax(sums / np.maximum(n, 1)[:, None])
 

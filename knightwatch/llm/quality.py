@@ -54,7 +54,7 @@ def vote_patterns(texts: pa.Array, codes: np.ndarray, at: np.ndarray) -> np.ndar
     letter, sign, gap = kind == LETTER, kind == SIGN, kind >= SPACE
 
     def count(mark: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate(([0], np.cumsum(mark)))[at]).astype(float)
+        return np.diff(np.searchsorted(np.flatnonzero(mark), at)).astype(float)
 
     n, letters = np.maximum(np.diff(at) - 1, 1), count(letter)
     shares = {"signs": count(sign) / n, "repeated_signs": count(sign & (np.roll(codes, 1) == codes)) / n,

@@ -21,9 +21,12 @@ _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (the splitmix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
