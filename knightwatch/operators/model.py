@@ -1,11 +1,11 @@
 """Three-class boosted-tree outcome model on Spark MLlib.
 
-MLlib's gradient-boosted trees are binary, so the model is one
-``GBTClassifier`` per outcome (one-vs-rest) fitted concurrently; the three
-positive-class probabilities are divided by their sum. Early stopping is
-joint: the validation log loss after every round is computed from the
-trees' leaf values, the best round is the first minimum before 30 rounds
-pass without improvement, and the final model is refitted at that round.
+MLlib boosts trees for two classes only, and gives the first tree full weight.
+So the boosting is written here on its regression trees: margins start at the
+log of the class shares; each round fits one tree per outcome to the softmax
+residuals (weighted, so that a leaf holds a Newton step), and every tree counts
+by the learning rate. Fitting stops when the validation log loss has not
+improved for ``patience`` rounds; the trees up to the best round are kept.
 
 A bundle is a directory with one MLlib model per class and a one-row JSON
 metadata table; loading refuses a bundle without its models, feature list
@@ -15,13 +15,14 @@ or label order.
 from __future__ import annotations
 
 import json
+import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -46,7 +47,8 @@ class BoostParams:
 
 @dataclass
 class OutcomeModel:
-    models: list  # one GBTClassificationModel per label, in label order
+    models: list[GBTRegressionModel]  # one per label, in label order
+    base: list[float]  # each label's margin before the first tree
     best_round: int
     curve: DataFrame | None = None
     metadata: dict = field(default_factory=dict)
@@ -62,162 +64,87 @@ def feature_frame(df: DataFrame) -> DataFrame:
     return assembler.transform(staged).drop("_side_code", *[f"_f_{c}" for c in cols])
 
 
-def _classifier(p: BoostParams, rounds: int, label_col: str) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol=label_col,
-        maxIter=rounds,
-        stepSize=p.step_size,
-        maxDepth=p.max_depth,
-        minInstancesPerNode=p.min_rows_per_leaf,
-        featureSubsetStrategy=str(p.feature_fraction),
-        subsamplingRate=1.0,
-        maxBins=p.max_bins,
-        seed=p.seed,
-        # The training set is bounded by the quota sample, so recomputing each
-        # row's node is cheaper than caching and checkpointing node ids
-        # (measured 16 s against 21-27 s for 3 x 60 rounds); the trees are the same.
-        cacheNodeIds=False,
-    )
-
-
-def _fit_all(train: DataFrame, p: BoostParams, rounds: int) -> list[GBTClassificationModel]:
-    """Fit the three one-vs-rest models concurrently (Spark runs the jobs
-    of the three threads side by side)."""
-    def fit(k: int) -> GBTClassificationModel:
-        return _classifier(p, rounds, f"_is_{k}").fit(train)
-
-    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
-        return list(pool.map(fit, range(len(LABELS))))
-
+def _boosted(spark: SparkSession, trees: list[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """One model from ``trees``, each with the same weight."""
+    gateway = spark.sparkContext._gateway
+    regression = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        members[i], weights[i] = tree._java_obj, weight
+    return GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{uuid.uuid4().hex[:12]}", members, weights))
 
-def _with_targets(df: DataFrame) -> DataFrame:
-    return df.select("*", *[(F.col("target") == k).cast("double").alias(f"_is_{k}") for k in range(len(LABELS))])
 
+def _shares(margins: list[Column]) -> list[Column]:
+    """Class probabilities from margins (softmax)."""
+    top = F.greatest(*margins)
+    grown = [F.exp(m - top) for m in margins]
+    return [g / sum(grown[1:], grown[0]) for g in grown]
 
-def leaf_values(spark: SparkSession, model: GBTClassificationModel, path: str) -> DataFrame:
-    """(tree, leaf, value) for a saved model: ``value`` is the tree weight
-    times the leaf's prediction; ``leaf`` is the leaf's rank by node id in
-    its tree, which is how ``leafCol`` numbers leaves."""
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data")
-    # one weight per tree: bounded by the round count, a parameter
-    weights = spark.createDataFrame(list(enumerate(model.treeWeights)), "treeID int, weights double")
-    leaves = nodes.filter(F.col("nodeData.leftChild") == -1).select(
-        "treeID",
-        F.row_number().over(Window.partitionBy("treeID").orderBy("nodeData.id")).alias("leaf"),
-        F.col("nodeData.prediction").alias("prediction"),
-    )
-    return leaves.join(weights, "treeID").select(
-        F.col("treeID").alias("tree"), (F.col("leaf") - 1).alias("leaf"),
-        (F.col("weights") * F.col("prediction")).alias("value"),
-    )
 
+def train_outcome_model(train: DataFrame, val: DataFrame, params: BoostParams | None = None) -> OutcomeModel:
+    """Boost until the validation log loss stops improving; keep the trees up to the best round.
 
-def validation_curve(
-    spark: SparkSession, models: list, val: DataFrame, work_dir: str, patience: int = 30
-) -> tuple[DataFrame, int, bool]:
-    """Validation log loss after each round, and the early-stopping round.
-
-    Each validation row's leaf in every tree is looked up in a broadcast
-    table of leaf values (its size is bounded by rounds x leaves x 3, all
-    parameters); running sums over rounds give the margins, and the joint
-    probabilities give the mean log loss per round. Returns the curve up to
-    the round where fitting stops, the best round, and whether the patience
-    rule fired within the models' rounds.
-    """
-    vid = val.select(F.monotonically_increasing_id().alias("_rid"), "target", "features")
-    parts = []
-    for k, m in enumerate(models):
-        leaves = leaf_values(spark, m, f"{work_dir}/curve_model_{k}")
-        scored = m.copy().setLeafCol("_leaves").transform(vid).select(
-            "_rid", "target", F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf")
-        )
-        parts.append(
-            scored.withColumn("leaf", F.col("leaf").cast("int"))
-            .join(F.broadcast(leaves), ["tree", "leaf"])
-            .select("_rid", "target", "tree", F.lit(k).alias("k"), "value")
-        )
-    allv = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    running = Window.partitionBy("_rid", "k").orderBy("tree").rowsBetween(Window.unboundedPreceding, 0)
-    probs = allv.withColumn("_p", 1 / (1 + F.exp(-2 * F.sum("value").over(running))))
-    per_round = probs.groupBy("_rid", "target", "tree").agg(
-        F.sum("_p").alias("_s"), F.sum(F.when(F.col("k") == F.col("target"), F.col("_p"))).alias("_pt")
-    )
-    loss = per_round.select(
-        (F.col("tree") + 1).cast("int").alias("round"),
-        (-F.log(F.greatest(F.col("_pt") / F.col("_s"), F.lit(1e-15)))).alias("_l"),
-    ).groupBy("round").agg(F.avg("_l").alias("val_log_loss"))
-    # the curve has one row per round (at most max_rounds), so it is read
-    # back to apply the sequential stopping rule
-    points = sorted((r["round"], r["val_log_loss"]) for r in loss.collect())
-    best, best_loss, last = None, None, 0
-    for rnd, value in points:
-        last = rnd
-        if best_loss is None or value < best_loss:
-            best, best_loss = rnd, value
-        if rnd - best >= patience:
-            break
-    curve = loss.filter(F.col("round") <= last).withColumn("is_best", F.col("round") == best)
-    stopped = best is not None and last - best >= patience
-    return curve.orderBy("round"), best or 1, stopped
-
-
-def train_outcome_model(
-    train: DataFrame, val: DataFrame, work_dir: str, params: BoostParams | None = None
-) -> OutcomeModel:
-    """Fit, trace the validation curve, and refit at the best round.
-
-    Each boosting round is seeded by its index, so the first ``k`` trees of
-    a longer fit equal a ``k``-round fit. Fitting therefore starts with a
-    few multiples of the patience and doubles the round count only while
-    the stopping rule has not fired, instead of always fitting
-    ``max_rounds``; the curve and the best round are the same.
+    ``curve`` has one row per fitted round (round, val_log_loss, is_best).
+    Without validation rows ``patience`` rounds are fitted and kept. Margins are
+    checkpointed every round, so neither plans nor recovery grow with the rounds.
     """
     p = params or BoostParams()
     spark = train.sparkSession
-    tr = _with_targets(feature_frame(train)).select("features", "target", "_is_0", "_is_1", "_is_2").cache()
-    va = feature_frame(val).select("features", "target").cache()
-    try:
-        rounds = min(p.max_rounds, max(2 * p.patience, 1))
-        while True:
-            full = _fit_all(tr, p, rounds)
-            curve, best, stopped = validation_curve(spark, full, va, f"{work_dir}/r{rounds}", p.patience)
-            if stopped or rounds >= p.max_rounds:
-                break
-            rounds = min(p.max_rounds, rounds * 2)
-        curve = curve.cache()
-        curve.count()
-        final = full if best == rounds else _fit_all(tr, p, best)
-    finally:
-        tr.unpersist()
-        va.unpersist()
-    return OutcomeModel(final, best, curve)
-
-
-def score(model: OutcomeModel | list, df: DataFrame) -> DataFrame:
+    classes = range(len(LABELS))
+    names = [f"m{k}" for k in classes]
+    counts = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
+    base = [math.log(max(counts.get(k, 0), 1) / max(sum(counts.values()), 1)) for k in classes]
+    rows = feature_frame(train).select("features", "target", F.lit(True).alias("fit")).unionByName(
+        feature_frame(val).select("features", "target", F.lit(False).alias("fit")))
+    state = rows.select("*", *[F.lit(b).alias(m) for b, m in zip(base, names)]).checkpoint()
+    shares = _shares([F.col(m) for m in names])
+    surprise = -F.log(F.greatest(F.element_at(F.array(*shares), F.col("target") + 1), F.lit(1e-15)))
+
+    def fit(k: int, seed: int) -> DecisionTreeRegressionModel:
+        slope = F.greatest(shares[k] * (1 - shares[k]), F.lit(1e-6))
+        step = ((F.col("target") == k).cast("double") - shares[k]) / slope
+        forest = RandomForestRegressor(
+            numTrees=1, bootstrap=False, featureSubsetStrategy=str(p.feature_fraction), maxDepth=p.max_depth,
+            minInstancesPerNode=p.min_rows_per_leaf, maxBins=p.max_bins, seed=seed, labelCol="step", weightCol="slope")
+        return forest.fit(state.filter("fit").select("features", step.alias("step"), slope.alias("slope"))).trees[0]
+
+    trees: list[list[DecisionTreeRegressionModel]] = []
+    losses: list[float] = []
+    best = 0
+    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+        while len(trees) < p.max_rounds and len(trees) - best < p.patience:
+            seed = p.seed + len(trees) * len(LABELS)
+            trees.append(list(pool.map(fit, classes, [seed + k for k in classes])))
+            for k, tree in enumerate(trees[-1]):
+                state = tree.setPredictionCol("more").transform(state).withColumn(
+                    names[k], F.col(names[k]) + p.step_size * F.col("more")).drop("more")
+            state = state.checkpoint()
+            loss = state.filter("not fit").agg(F.avg(surprise)).first()[0]
+            if loss is not None:
+                losses.append(loss)
+                best = losses.index(min(losses)) + 1
+    best = best or len(trees)
+    curve = spark.createDataFrame([(i, x, i == best) for i, x in enumerate(losses, 1)],
+                                  "round int, val_log_loss double, is_best boolean")
+    return OutcomeModel([_boosted(spark, [t[k] for t in trees[:best]], p.step_size) for k in classes], base, best, curve)
+
+
+def score(model: OutcomeModel, df: DataFrame) -> DataFrame:
     """Three probabilities in label order and the most likely label.
 
-    Probabilities are the one-vs-rest positives divided by their sum, so
-    they are in [0, 1] and sum to 1; ties go to the earlier label.
+    Probabilities are in [0, 1] and sum to 1; ties go to the earlier label.
     """
-    models = model.models if isinstance(model, OutcomeModel) else model
     out = feature_frame(df)
-    raw = []
-    for k, m in enumerate(models):
-        col = f"_p{k}"
-        out = m.copy().setProbabilityCol(f"_prob{k}").setRawPredictionCol(f"_raw{k}").setPredictionCol(
-            f"_pred{k}"
-        ).transform(out)
-        out = out.withColumn(col, vector_to_array(f"_prob{k}")[1]).drop(f"_prob{k}", f"_raw{k}", f"_pred{k}")
-        raw.append(F.col(col))
-    total = raw[0] + raw[1] + raw[2]
-    out = out.select("*", *[(r / total).alias(name) for r, name in zip(raw, PROB_COLUMNS)])
+    for k, m in enumerate(model.models):
+        out = m.copy().setPredictionCol(f"_m{k}").transform(out)
+    shares = _shares([F.col(f"_m{k}") + b for k, b in enumerate(model.base)])
+    out = out.select("*", *[s.alias(name) for s, name in zip(shares, PROB_COLUMNS)])
     probs = F.array(*[F.col(c) for c in PROB_COLUMNS])
     labels = F.array(*[F.lit(x) for x in LABELS])
     best = F.array_position(probs, F.array_max(probs))
     return out.withColumn("predicted_label", F.element_at(labels, best.cast("int"))).drop(
-        "features", "_p0", "_p1", "_p2"
+        "features", *[f"_m{k}" for k in range(len(LABELS))]
     )
 
 
@@ -266,7 +193,7 @@ def save_bundle(model: OutcomeModel, path: str, metadata: dict) -> None:
     meta.setdefault("feature_cols", FEATURES)
     meta.setdefault("label_order", LABELS)
     meta.setdefault("label_to_id", {lab: i for i, lab in enumerate(LABELS)})
-    meta["best_round"] = model.best_round
+    meta["best_round"], meta["base_margins"] = model.best_round, model.base
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
         f"{path}/metadata"
     )
@@ -274,7 +201,8 @@ def save_bundle(model: OutcomeModel, path: str, metadata: dict) -> None:
 
 META_SCHEMA = (
     "feature_cols array<string>, label_order array<string>, label_to_id map<string,int>, run_date string, "
-    "source_files array<string>, metrics map<string,double>, best_round int"
+    "source_files array<string>, metrics map<string,double>, best_round int, "
+    "base_margins array<double>"
 )
 
 
@@ -287,14 +215,14 @@ def load_bundle(spark: SparkSession, path: str) -> OutcomeModel:
     if not path_exists(spark, f"{path}/metadata"):
         raise ValueError(f"bundle at {path} has no metadata")
     meta = bundle_metadata(spark, path).first()
-    if meta is None or not meta["feature_cols"] or not meta["label_order"]:
-        raise ValueError(f"bundle at {path} lacks feature_cols or label_order")
+    if meta is None or not meta["feature_cols"] or not meta["label_order"] or not meta["base_margins"]:
+        raise ValueError(f"bundle at {path} lacks feature_cols, label_order or base_margins")
     models = []
     for k in range(len(meta["label_order"])):
         if not path_exists(spark, f"{path}/class_{k}"):
             raise ValueError(f"bundle at {path} lacks the model for class {k}")
-        models.append(GBTClassificationModel.load(f"{path}/class_{k}"))
-    return OutcomeModel(models, meta["best_round"] or 0, None, meta.asDict())
+        models.append(GBTRegressionModel.load(f"{path}/class_{k}"))
+    return OutcomeModel(models, meta["base_margins"], meta["best_round"] or 0, None, meta.asDict())
 
 
 def try_load_bundle(spark: SparkSession, path: str | None) -> OutcomeModel | None:

@@ -36,7 +36,7 @@ class TrainingRun:
         self.rows = rows
         train = rows.filter(F.col("split") == "train")
         val = rows.filter(F.col("split") == "validation")
-        self.model = M.train_outcome_model(train, val, f"{self.out}/work", self.params)
+        self.model = M.train_outcome_model(train, val, self.params)
         curve_path = f"{self.out}/validation_curve"
         self.model.curve.write.parquet(curve_path)
         self.curve = spark.read.parquet(curve_path)

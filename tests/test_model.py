@@ -1,5 +1,6 @@
-"""Outcome model: chunked early stopping equals one long fit; bundles round-trip."""
+"""Outcome model: learning rate, early stopping, losses below the class shares; bundles round-trip."""
 
+import math
 import random
 
 import pytest
@@ -32,24 +33,43 @@ def data(spark):
     return train, val
 
 
-def test_chunked_fit_matches_one_long_fit(spark, data, tmp_path):
+def log_loss(scored):
+    """Mean log loss of scored rows, from their targets and probabilities."""
+    rows = scored.select("target", *M.PROB_COLUMNS).collect()
+    return sum(-math.log(max(r[M.PROB_COLUMNS[r["target"]]], 1e-15)) for r in rows) / len(rows)
+
+
+def class_share_loss(train, rows):
+    """Log loss of always answering the class shares of the training rows."""
+    counts = {r["target"]: r["count"] for r in train.groupBy("target").count().collect()}
+    found = {r["target"]: r["count"] for r in rows.groupBy("target").count().collect()}
+    n = sum(found.values())
+    return sum(-c * math.log(counts[t] / sum(counts.values())) for t, c in found.items()) / n
+
+
+def test_every_tree_counts_by_the_learning_rate(data):
     train, val = data
-    p = M.BoostParams(max_rounds=24, patience=3, max_depth=3, min_rows_per_leaf=5, step_size=0.3)
-    model = M.train_outcome_model(train, val, str(tmp_path / "chunked"), p)
-    long_fit = M._fit_all(M._with_targets(M.feature_frame(train)), p, p.max_rounds)
-    curve, best, _ = M.validation_curve(spark, long_fit, M.feature_frame(val), str(tmp_path / "long"), p.patience)
-    assert model.best_round == best
-    got = [(r["round"], r["val_log_loss"]) for r in model.curve.orderBy("round").collect()]
-    want = [(r["round"], r["val_log_loss"]) for r in curve.orderBy("round").collect()]
-    assert [g[0] for g in got] == [w[0] for w in want]
-    assert all(abs(g[1] - w[1]) < 1e-9 for g, w in zip(got, want))
-    assert len(model.models[0].trees) == best
+    model = M.train_outcome_model(train, val, M.BoostParams(max_rounds=8, patience=8, max_depth=3, min_rows_per_leaf=5))
+    assert model.best_round > 1
+    for m in model.models:
+        assert m.treeWeights == [0.05] * model.best_round
+    assert log_loss(M.score(model, val)) < class_share_loss(train, val)
+
+
+def test_stops_after_the_patience_and_keeps_the_best_round(data):
+    train, val = data
+    p = M.BoostParams(max_rounds=40, patience=3, max_depth=3, min_rows_per_leaf=5, step_size=0.5)
+    model = M.train_outcome_model(train, val, p)
+    losses = [r["val_log_loss"] for r in model.curve.orderBy("round").collect()]
+    assert losses.index(min(losses)) + 1 == model.best_round == len(losses) - 3
+    assert [r["round"] for r in model.curve.filter("is_best").collect()] == [model.best_round]
+    assert abs(log_loss(M.score(model, val)) - min(losses)) < 1e-9
 
 
 def test_scores_are_probabilities_and_bundle_round_trips(spark, data, tmp_path):
     train, val = data
     p = M.BoostParams(max_rounds=6, patience=2, max_depth=3, min_rows_per_leaf=5)
-    model = M.train_outcome_model(train, val, str(tmp_path / "w"), p)
+    model = M.train_outcome_model(train, val, p)
     scored = M.score(model, val)
     total = F.col("white_win_prob") + F.col("draw_prob") + F.col("black_win_prob")
     assert scored.filter(F.abs(total - 1) > 1e-9).count() == 0
@@ -76,17 +96,10 @@ def test_held_out_accuracy_beats_the_majority_class(spark, data_root):
     assert scored.filter(F.abs(total - 1) > 1e-9).count() == 0
 
 
-def test_curve_from_saved_leaves_equals_mllib_probabilities(spark, data, tmp_path):
-    """The curve reads leaf values from the saved model files; its last round must equal
-    the log loss of MLlib's own probabilities (guards against a changed file layout)."""
-    import math
+def test_losses_are_below_the_class_shares(spark, data_root):
+    from knightwatch.plans import model_jobs
 
-    train, val = data
-    p = M.BoostParams(max_rounds=5, patience=10, max_depth=3, min_rows_per_leaf=5, step_size=0.3)
-    models = M._fit_all(M._with_targets(M.feature_frame(train)), p, p.max_rounds)
-    curve, _, stopped = M.validation_curve(spark, models, M.feature_frame(val), str(tmp_path / "w"), p.patience)
-    assert not stopped
-    last = curve.filter(F.col("round") == p.max_rounds).first()["val_log_loss"]
-    scored = M.score(models, val).select("target", *M.PROB_COLUMNS).collect()
-    losses = [-math.log(max(r[M.PROB_COLUMNS[r["target"]]], 1e-15)) for r in scored]
-    assert abs(last - sum(losses) / len(losses)) < 1e-9
+    run = model_jobs.training_run(spark, f"{data_root}/sf0.01")
+    train, test = (run.rows.filter(F.col("split") == part) for part in ("train", "test"))
+    for rows in (train, test):
+        assert log_loss(M.score(run.model, rows)) < class_share_loss(train, rows)
