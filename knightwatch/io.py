@@ -53,6 +53,20 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/knightwatch/scratch/{job}-{uuid.uuid4().hex}"
 
 
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes when the tables in ``data_dir`` do: each one's bytes, files and time of last change."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return "none"
+    found = []
+    for status in fs.listStatus(folder):
+        held = fs.getContentSummary(status.getPath())
+        found.append((status.getPath().getName(), held.getLength(), held.getFileCount(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if the path exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm

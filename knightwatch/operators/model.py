@@ -30,6 +30,7 @@ from knightwatch import FEATURES, LABELS
 from knightwatch.io import path_exists
 
 PROB_COLUMNS = ["white_win_prob", "draw_prob", "black_win_prob"]
+ROWS_PER_TASK = 20_000
 FALLBACK = {"white_win_prob": 0.17, "draw_prob": 0.70, "black_win_prob": 0.13, "predicted_label": "draw"}
 
 
@@ -97,7 +98,9 @@ def train_outcome_model(train: DataFrame, val: DataFrame, params: BoostParams |
     base = [math.log(max(counts.get(k, 0), 1) / max(sum(counts.values()), 1)) for k in classes]
     rows = feature_frame(train).select("features", "target", F.lit(True).alias("fit")).unionByName(
         feature_frame(val).select("features", "target", F.lit(False).alias("fit")))
-    state = rows.select("*", *[F.lit(b).alias(m) for b, m in zip(base, names)]).checkpoint()
+    # Every round runs many short jobs, so tasks should be few; each still holds a bounded number of rows.
+    state = rows.repartition(1 + sum(counts.values()) // ROWS_PER_TASK).select(
+        "*", *[F.lit(b).alias(m) for b, m in zip(base, names)]).checkpoint()
     shares = _shares([F.col(m) for m in names])
     surprise = -F.log(F.greatest(F.element_at(F.array(*shares), F.col("target") + 1), F.lit(1e-15)))
 

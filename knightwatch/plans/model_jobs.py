@@ -9,11 +9,13 @@ bundle scores the same. Reports and publication read the saved outputs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knightwatch.io import output_dir, path_exists
+from knightwatch.io import checkpoint_root, input_version, output_dir, path_exists
 from knightwatch.operators import metrics as MT
 from knightwatch.operators import model as M
 from knightwatch.operators import selection
@@ -30,7 +32,7 @@ class TrainingRun:
                  out: str | None = None):
         self.spark, self.data_dir, self.run_date = spark, data_dir, run_date
         self.params = params or M.BoostParams()
-        self.out = out or output_dir(spark, "training_run", data_dir, run_date, vars(self.params))
+        self.out = out or f"{output_dir(spark, 'training_run', data_dir, run_date)}/{uuid.uuid4().hex}"
         self.bundle_path = f"{self.out}/model"
         rows = stages.training_set(spark, data_dir, run_date)
         self.rows = rows
@@ -59,7 +61,9 @@ class TrainingRun:
 
 
 def training_run(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> TrainingRun:
-    return stages.memo(spark, "training_run", (data_dir, run_date), lambda: TrainingRun(spark, data_dir, run_date))
+    """The session's training run for a date; a new one if the input tables have changed since."""
+    key = (data_dir, run_date, input_version(spark, data_dir))
+    return stages.memo(spark, "training_run", key, lambda: TrainingRun(spark, data_dir, run_date))
 
 
 def train_outcome_model(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -228,16 +232,22 @@ def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
     jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, s, dst_fs, d, False, conf)
 
 
+def publication_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the runs over a data folder are published; the same for every application."""
+    return f"{checkpoint_root(spark)}/knightwatch/published/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
+
+
 def monthly_retrain(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
                     publish_root: str | None = None) -> DataFrame:
     """Archives -> trained model, held-out metrics, report, publication.
 
     Returns one row per (split, metric). A rerun of the same date replaces
-    that date's outputs and leaves other dates alone.
+    that date's outputs and leaves other dates alone. Without
+    ``publish_root`` runs are published where later applications find them.
     """
     run = training_run(spark, data_dir, run_date)
     report_path = write_report(run, f"{run.out}/report")
-    root = publish_root or output_dir(spark, "published", data_dir)
+    root = publish_root or publication_root(spark, data_dir)
     if not publish_run(spark, root, run_date, run.bundle_path, report_path):
         raise RuntimeError(f"run {run_date} not published: model or report missing")
     return metric_table(run.metrics)
@@ -276,7 +286,7 @@ def publish_runs(spark: SparkSession, data_dir: str, run_dates: tuple[str, ...]
                  missing_report_for: tuple[str, ...] = ()) -> DataFrame:
     """Publish each run date in order (optionally withholding a report to
     show the refusal) and return the runs table."""
-    root = output_dir(spark, "published_runs", data_dir, run_dates, missing_report_for)
+    root = f"{output_dir(spark, 'published_runs', data_dir, run_dates, missing_report_for)}/{uuid.uuid4().hex}"
     for rd in run_dates:
         run = training_run(spark, data_dir, rd)
         report = f"{run.out}/report"

@@ -3,17 +3,18 @@
 Each stage is built once per (data folder, parameters) and written as a
 Parquet table under the job's output folder; later stages read the written
 table, which cuts lineage and lets several reports share one ingest. Within
-one session the written tables are reused.
+one session the written tables are reused until the input tables change.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knightwatch.io import output_dir, read_table
+from knightwatch.io import input_version, output_dir, read_table
 from knightwatch.operators import evals as E
 from knightwatch.operators import features as FT
 from knightwatch.operators import positions, selection, splits
@@ -27,12 +28,16 @@ _MEMO: dict = {}
 def materialize(
     spark: SparkSession, job: str, key: tuple, build: Callable[[], DataFrame], partition_by: str | None = None
 ) -> DataFrame:
-    """Write ``build()`` once to the job's folder (a new folder of this
-    application) and return the written table."""
-    memo_key = (spark.sparkContext.applicationId, job, key)
+    """Write ``build()`` to a new folder and return the written table.
+
+    ``key`` begins with the data folder. The table is built again when that
+    folder's tables have changed; a write that failed leaves nothing in the way
+    of the next one.
+    """
+    memo_key = (spark.sparkContext.applicationId, job, key, input_version(spark, key[0]))
     if memo_key in _MEMO:
         return _MEMO[memo_key]
-    path = output_dir(spark, job, *key)
+    path = f"{output_dir(spark, job, *key)}/{uuid.uuid4().hex}"
     writer = build().write
     if partition_by:
         writer = writer.partitionBy(partition_by)
