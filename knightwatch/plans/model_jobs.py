@@ -233,8 +233,13 @@ def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def publication_root(spark: SparkSession, data_dir: str) -> str:
-    """Where the runs over a data folder are published; the same for every application."""
-    return f"{checkpoint_root(spark)}/knightwatch/published/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
+    """Where the runs over a data folder are published.
+
+    It is the same for every application that sets ``spark.checkpoint.dir``:
+    Spark's own checkpoint folder lies below that one and is new each time.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/knightwatch/published/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}"
 
 
 def monthly_retrain(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE,
