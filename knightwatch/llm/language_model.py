@@ -18,11 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knightwatch.llm.components import saved
 from knightwatch.llm.text import blocks, mix, words
 
 VOCABULARY_BITS = 24
 TOKENS_PER_BUCKET = 1_500_000
 FREQUENT_SHARE = 1 / 2048
+BITMAP_WORDS = 1 << 19
 _TYPE = ("bucket long, block long, doc_id array<long>, n array<long>, low array<int>, high array<short>, "
          "doc array<int>, run array<int>, target array<boolean>, near array<double>, far array<double>")
 _ARROW = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())),
@@ -141,13 +143,31 @@ def _scores(table: pa.Table) -> pa.Table:
                      "background_loss": far / some})
 
 
+def mark_documents(docs: DataFrame, ids: DataFrame, name: str = "target") -> DataFrame:
+    """``docs`` with a column ``name``: whether the document's id is in ``ids``. Both tables have doc_id.
+
+    Only texts whose id may be listed are shuffled. A bitmap of hashed ids, of
+    the same size for any number of them, passes over the rest; an exact join
+    then decides. Repeated and null ids in ``ids`` change nothing.
+    """
+    code = F.xxhash64(F.col("doc_id").cast("long"))
+    word, bit = F.pmod(code, F.lit(BITMAP_WORDS)), F.pmod(F.shiftrightunsigned(code, 32), F.lit(64)).cast("int")
+    ids = ids.select(F.col("doc_id").cast("long").alias("listed")).filter("listed is not null").distinct()
+    bitmap = (ids.select(F.col("listed").alias("doc_id")).select(word.alias("word"), bit.alias("bit"))
+              .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    looked_up = docs.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    maybe = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    hits = looked_up.filter(maybe).select(docs.columns).join(ids, F.col("doc_id").cast("long") == F.col("listed"), "left")
+    hits = saved(hits.select(*docs.columns, F.col("listed").isNotNull().alias(name)), "marked")
+    return looked_up.filter(~maybe).select(*docs.columns, F.lit(False).alias(name)).unionByName(hits)
+
+
 def cross_entropy_difference(docs: DataFrame, target: Column, mass: float = 50.0, id_col: str = "doc_id",
                              text_col: str = "text") -> DataFrame:
     """Score documents by how much better a target model predicts them than the whole corpus does.
 
     ``target`` is a condition on ``docs`` that names the target documents (null:
-    none of them). It is evaluated where the text is read, so texts are never
-    shuffled. Returns one row per document: doc_id, n_tokens, target_loss and
+    none of them); ``mark_documents`` makes one from a table of ids. Returns one row per document: doc_id, n_tokens, target_loss and
     background_loss (nats per word), score (target minus background: the lower,
     the closer to the target). Null, empty and blank texts have no words and
     null losses. Rows with a null id are left out.

@@ -3,15 +3,18 @@
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from knightwatch.llm import language_model
 from knightwatch.llm.bpe import PATTERN, read_ranks, tokenize
 from knightwatch.llm.embeddings import near_vectors
 from knightwatch.llm.fingerprints import neighbour_fingerprints, within_radius
+from knightwatch.llm.jobs import language_model_scores
 from knightwatch.llm.language_id import fit_languages, identify_languages
 from knightwatch.llm.language_model import cross_entropy_difference
 from knightwatch.llm.licenses import scan_licenses
@@ -151,6 +154,26 @@ def test_target_like_texts_score_lower(spark):
     assert got[60] is None
 
 
+def test_target_is_what_the_labels_call_good_and_not_toxic(spark):
+    # Made-up texts and labels; all texts are free of markup.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, " ".join(random.Random(i).choices(prose(i % 3, 30), k=80))) for i in range(90)]
+    labels = [(i, int(i % 3 != 1), int(i % 3 == 2)) for i in range(60)] * 2 + [(None, 1, 0)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    got = {r["doc_id"]: r["score"] for r in language_model_scores(spark, folder).collect()}
+    assert len(got) == 90
+    assert max(got[i] for i in range(60, 90, 3)) < min(got[i] for i in range(60, 90) if i % 3)
+
+
+def test_marked_documents_are_exactly_the_listed_ones(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BITMAP_WORDS", 2)  # most ids share a bit with a listed one
+    docs = spark.range(-500, 500).selectExpr("nullif(id, 7) as doc_id", "'x' as text")
+    got = language_model.mark_documents(docs, docs.filter("doc_id % 9 = 0")).collect()
+    assert len(got) == 1000
+    assert all(r["target"] == (r["doc_id"] is not None and r["doc_id"] % 9 == 0) for r in got)
+
+
 def test_files_inherit_the_nearest_licence(spark):
     # Made-up source tree.
     files = [("LICENSE", "Released under the MIT License."), ("a/x.c", "int x;"), ("b/COPYING", "Licensed under CC BY-NC 4.0."),
