@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from knightwatch.llm import language_model
 from knightwatch.llm.bpe import PATTERN, read_ranks, tokenize
 from knightwatch.llm.embeddings import near_vectors
-from knightwatch.llm.fingerprints import neighbour_fingerprints, within_radius
-from knightwatch.llm.jobs import language_model_scores
+from knightwatch.llm.fingerprints import NEAR_COPY_BITS, neighbour_fingerprints, within_radius
+from knightwatch.llm.jobs import document_fingerprints, language_model_scores
 from knightwatch.llm.language_id import fit_languages, identify_languages
 from knightwatch.llm.language_model import cross_entropy_difference
 from knightwatch.llm.licenses import scan_licenses
@@ -117,6 +117,25 @@ def test_edited_text_and_radius_search(docs):
     assert near == {got[d]["fingerprint"]: sum(bin(code[d] ^ c).count("1") <= 6 for c in code.values()) for d in range(5)}
 
 
+def test_edited_copies_are_found_by_their_ids(spark):
+    # Made-up texts: 40 originals, each with copies in which more and more words are replaced, and one exact copy.
+    rows = []
+    for k in range(40):
+        base = prose(k, 400)
+        for n in (0, 0, 4, 8, 11):
+            at = set(random.Random(k * 100 + n).sample(range(400), n))
+            rows.append((len(rows), " ".join(f"new{i}" if i in at else w for i, w in enumerate(base))))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    got = {r["doc_id"]: r for r in document_fingerprints(spark, folder).collect()}
+    assert all(got[d]["near_ids"] == [d + i for i in range(1, 5)] and got[d]["n_near"] == 5 for d in range(0, 200, 50))
+    prints = spark.createDataFrame([(d, r["fingerprint"]) for d, r in got.items()], "doc_id long, fingerprint string")
+    near = {r["fingerprint"]: set(r["near_ids"]) for r in within_radius(prints, prints, NEAR_COPY_BITS).collect()}
+    code = {d: int(r["fingerprint"], 16) for d, r in got.items()}
+    pairs = [(i, j) for i in code for j in code if i != j and (code[i] ^ code[j]).bit_count() <= NEAR_COPY_BITS]
+    assert sum(j in near[got[i]["fingerprint"]] for i, j in pairs) >= 0.9 * len(pairs) > 600
+
+
 def test_vectors_link_as_by_brute_force(spark):
     draw = np.random.default_rng(2)
     base = draw.standard_normal((30, 16))
