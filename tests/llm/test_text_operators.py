@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tempfile
+import textwrap
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from knightwatch.llm.fingerprints import NEAR_COPY_BITS, neighbour_fingerprints,
 from knightwatch.llm.jobs import document_fingerprints, language_model_scores
 from knightwatch.llm.language_id import fit_languages, identify_languages
 from knightwatch.llm.language_model import cross_entropy_difference
-from knightwatch.llm.licenses import scan_licenses
+from knightwatch.llm.licenses import TEMPLATES, scan_licenses
 from knightwatch.llm.ngram_join import similarity_groups, tree_links
 from knightwatch.llm.packing import pack
 from knightwatch.llm.quality import score_quality
@@ -201,6 +202,29 @@ def test_files_inherit_the_nearest_licence(spark):
     assert got == {"LICENSE": "MIT", "a/x.c": "MIT", "b/COPYING": "CC-BY-NC-4.0", "b/c/y.c": "CC-BY-NC-4.0", "b/c/z.c": "Apache-2.0"}
 
 
+def test_headers_texts_and_notices_inside_lines_are_found(spark):
+    # Made-up files around standard licence wording.
+    header = """# Copyright 2020 Some Body
+    # This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version 3 of the License, or
+    # (at your option) any later version.
+    #
+    # This program is distributed in the hope that it will be useful,
+    # but WITHOUT ANY WARRANTY; without even the implied warranty of
+    # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    # GNU General Public License for more details.
+    import os"""
+    full = lambda name: "Copyright (c) 2020, Some Body\n" + textwrap.fill(TEMPLATES[name][-1], 70) + "\n" + " ".join(prose(1, 50))
+    wanted = {
+        "GPL-3.0": header, "GPL-2.0": header.replace("version 3", "version 2"), "MIT": full("MIT"), "ISC": full("ISC"),
+        "BSD-2-Clause": full("BSD-2-Clause"), "BSD-3-Clause": full("BSD-3-Clause"),
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007",
+        "Apache-2.0": " ".join([*prose(2, 30), "Licensed under the Apache License, Version 2.0.", *prose(3, 30)]), None: " ".join(prose(4, 90))}
+    files = spark.createDataFrame([(f"{k}/x", v) for k, v in wanted.items()], "path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {f"{k}/x": k for k in wanted}
+
+
 @pytest.mark.parametrize("operator", [
     similarity_groups, neighbour_fingerprints, shard, score_quality, lambda d: pack(d, RANKS), lambda d: tokenize(d, RANKS),
     lambda d: cross_entropy_difference(d, F.lit(True)), lambda d: identify_languages(d, fit_languages(d))])
