@@ -34,19 +34,27 @@ _LETTER_KEY = _CLASS_KEY[np.arange(256) % CLASSES]
 KEY_STEPS = [int(x) for x in [*_CLASS_KEY, *(a - b for a, b in combinations(_CLASS_KEY, 2))]]
 
 
+def lowered(word: str) -> str:
+    """The word with A-Z as a-z, and no other letter changed."""
+    return word.lower() if word.isascii() else word.translate(_LOWER)
+
+
 def _count_words(least_letters: int):
     runs = re.compile(f"[A-Za-zÀ-ÿ]{{{least_letters},}}")
 
+    def table(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": list(map(lowered, counts)), "n": list(counts.values())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                counts.update(runs.findall((text or "").translate(_LOWER)))
+                counts.update(runs.findall(text or ""))
                 if len(counts) > COUNTED_TOGETHER:
-                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+                    yield table(counts)
                     counts.clear()
         if counts:
-            yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+            yield table(counts)
 
     return run
 
