@@ -20,7 +20,7 @@ SELECT fen,
        ELSE 'balanced' END AS band,
   CASE WHEN mate_in IS NOT NULL THEN 'M' || CAST(mate_in AS VARCHAR)
        WHEN eval_cp IS NULL THEN NULL
-       ELSE CASE WHEN eval_cp > 0 THEN '+' WHEN eval_cp < 0 THEN '-' ELSE '' END || printf('%.1f', round(CAST(abs(eval_cp) AS DECIMAL(18, 2)) / 100, 1)) END AS score_text,
+       ELSE CASE WHEN eval_cp < 0 THEN '-' ELSE '' END || printf('%.1f', round(CAST(abs(eval_cp) AS DECIMAL(18, 2)) / 100, 1)) END AS score_text,
   CASE WHEN mate_in IS NOT NULL THEN CASE WHEN mate_in > 0 THEN 100.0 ELSE 0.0 END
        WHEN eval_cp IS NULL THEN 50.0
        ELSE 50 + least(greatest(eval_cp, -800), 800) / 16.0 END AS white_share
@@ -47,12 +47,12 @@ def eval_band(cp: Column, mate: Column) -> Column:
 def score_text(cp: Column, mate: Column) -> Column:
     """'M<n>' for mate, else pawns to one decimal (half away from zero).
 
-    The sign follows the evaluation itself: '+' for positive, '-' for
-    negative, so -4 cp reads '-0.0' and 4 cp '+0.0'.
+    The sign follows the evaluation itself, and only a minus is written: -4 cp
+    reads '-0.0' and 4 cp '0.0'.
     """
     pawns = F.round(F.abs(cp).cast("decimal(12,0)") / 100, 1)
     text = F.regexp_replace(F.format_number(pawns, 1), ",", "")
-    sign = F.when(cp > 0, "+").when(cp < 0, "-").otherwise("")
+    sign = F.when(cp < 0, "-").otherwise("")
     return F.when(mate.isNotNull(), F.concat(F.lit("M"), mate.cast("string"))).when(
         cp.isNotNull(), F.concat(sign, text)
     )

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A tag block is the run of "[Name "value"]" lines at the top of a record;
-# the movetext is whatever follows it.
-_SPLIT_RE = r'(?s)^((?:[ \t]*\[[^\n]*\][ \t]*(?:\r?\n|$))*)(.*)$'
+# A tag block is the run of "[Name "value"]" lines at the top of a record, after any
+# white space and byte order mark; the movetext is whatever follows it.
+_SPLIT_RE = r'(?s)^[\s\uFEFF]*((?:[ \t]*\[[^\n]*\][ \t]*(?:\r?\n|$))*)(.*)$'
 _TAG_RE = r'(?m)^[ \t]*\[([A-Za-z0-9_]+)[ \t]+"(.*)"[ \t]*\][ \t]*\r?$'
 
 

@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 
 from knightwatch.functions import annotations as ann
 
-_TOKEN_RE = r"(\{[^}]*\}?|\(|\)|[^\s(){}]+)"
+_TOKEN_RE = r"(\{[^}]*\}?|;[^\n]*|\(|\)|[^\s(){};]+)"
 
-# A main-line token is a move unless it is a move number, a result, a NAG or
-# a bare suffix. Move-number prefixes ("12." or "12...") are removed first.
-_STRIPPED = "regexp_replace(t, '^[0-9]+[.]+', '')"
+# A main-line token is a move if something is left of it without its move
+# number ("12.", "12..." or dots alone) and its marks ("!?" and "$7"), other than
+# a result or a number. A semicolon starts a remark that ends with its line.
+_SAN = "regexp_replace(t, '^[0-9]*[.]+|([!?]+|[$][0-9]+)+$', '')"
 _IS_MOVE = (
-    f"({_STRIPPED} <> '' AND {_STRIPPED} NOT IN ('1-0', '0-1', '1/2-1/2', '*') "
-    f"AND NOT {_STRIPPED} RLIKE '^([$][0-9]+|[!?]+|[0-9]+)$')"
+    f"({_SAN} NOT IN ('', '1-0', '0-1', '1/2-1/2', '*') AND left(t, 1) <> ';' AND NOT {_SAN} RLIKE '^[0-9]+$')"
 )
-_SAN = f"regexp_replace({_STRIPPED}, '[!?]+$', '')"
 _BODY = "trim(regexp_replace(t, '^[{]|[}]$', ''))"
 _LAST = "acc.m[size(acc.m) - 1]"
 

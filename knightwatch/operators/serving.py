@@ -147,7 +147,7 @@ def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame
     answered directly.
     """
     gid, turn, side = F.col("game_id"), F.col("turn"), F.col("side_to_move")
-    turn_text = F.trim(turn)
+    turn_text = F.regexp_replace(turn, r"^[\s\u00A0\uFEFF]+|[\s\u00A0\uFEFF]+\z", "")
     turn_num = F.when(turn_text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"),
                       turn_text.try_cast("double"))
     bad = (

@@ -39,8 +39,8 @@ GROUP BY ALL ORDER BY file_rank
 GAME_TAGS_SQL = r"""
 WITH ln AS (
   SELECT record_id, archive_file, record_seq, x.line, x.i
-  FROM pgn_archive, LATERAL (SELECT unnest(string_split(pgn, chr(10))) AS line,
-                                    generate_subscripts(string_split(pgn, chr(10)), 1) AS i) x),
+  FROM (SELECT *, string_split(ltrim(pgn, ' ' || chr(9) || chr(10) || chr(13) || chr(65279)), chr(10)) AS all_lines FROM pgn_archive) a,
+       LATERAL (SELECT unnest(all_lines) AS line, generate_subscripts(all_lines, 1) AS i) x),
 stop AS (SELECT record_id, min(i) FILTER (WHERE NOT starts_with(ltrim(line), '[')) AS s FROM ln GROUP BY record_id),
 tg AS (SELECT ln.record_id, ln.i,
               regexp_extract(line, '^\s*\[([A-Za-z0-9_]+)\s+"(.*)"\s*\]\s*$', 1) AS name,

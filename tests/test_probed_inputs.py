@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from knightwatch.functions.chess_rules import replay
+from knightwatch.operators.plies import explode_plies
 from knightwatch.operators.model import FALLBACK, score_with_fallback
 from knightwatch.operators.serving import lookup_predictions
 from knightwatch.operators.splits import recombine_splits, split_sizes
@@ -26,6 +27,18 @@ def test_tag_values_are_raw(spark):
     assert (got[0]["white"], got[0]["black"]) == ('O\\"Neil \\\\ "x" y', "B")
 
 
+@pytest.mark.parametrize("before", ["\n", "\ufeff", " \r\n\ufeff\n"])
+def test_tags_may_follow_blank_lines_or_a_byte_order_mark(spark, before):
+    got = games(spark, before + '[White "A"]\n[Result "1-0"]\n\n1. e4 1-0')[0]
+    assert (got["white"], got["label"], got["movetext"]) == ("A", "white_win", "1. e4 1-0")
+
+
+def test_move_numbers_marks_and_remarks_are_not_moves(spark):
+    text = "1. e4$1 {x} 1. ... e5!?$14 ; Nf6 was possible\n2.Nf3 $2 ... 2... Nc6?! $7$8 3 . Bb5 .. 1-0"
+    rows = explode_plies(spark.createDataFrame([(1, text)], "record_id long, movetext string")).orderBy("ply").collect()
+    assert [r["san"] for r in rows] == ["e4", "e5", "Nf3", "Nc6", "Bb5"]
+
+
 def test_site_id_shared_with_a_plain_site_is_not_unique(spark):
     got = games(spark, '[Site "https://x.org/abc"]\n\n*', '[Site "abc"]\n\n*', '[Site "https://x.org/own"]\n\n*')
     assert [got[i]["game_id"] for i in range(3)] == [
@@ -60,6 +73,14 @@ def test_turns_beyond_the_stored_range_are_not_found(spark, turn):
     assert {r["request_id"]: r["status"] for r in lookup_predictions(asked, stored).collect()} == {1: 404, 2: 200}
 
 
+@pytest.mark.parametrize("turn", ["\t1", "1\n", "\u00a0 1.0\r\n"])
+def test_turns_may_have_any_white_space_around(spark, turn):
+    asked = spark.createDataFrame([(1, "g", turn, "w")], "request_id long, game_id string, turn string, side_to_move string")
+    stored = spark.createDataFrame([("g", 1, "white", "draw", 0.2, 0.5, 0.3)], "game_id string, turn int, side_to_move string, "
+                                   "predicted_label string, white_win_prob double, draw_prob double, black_win_prob double")
+    assert lookup_predictions(asked, stored).first()["status"] == 200
+
+
 def test_without_a_model_every_row_gets_the_fallback(spark):
     got = score_with_fallback(None, spark.createDataFrame([("g", 1)], "game_id string, seq long")).collect()
     assert len(got) == 1 and got[0]["is_fallback"]

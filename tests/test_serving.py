@@ -48,10 +48,10 @@ def test_display_helpers(spark):
                     display.score_text(F.col("cp"), F.col("mate")).alias("text"),
                     display.white_share(F.col("cp"), F.col("mate")).alias("share")).collect()
     assert [tuple(r) for r in out] == [
-        ("balanced", "+0.2", 50 + 15 / 16), ("black clearly better", "-8.0", 0.0), ("black mating", "M0", 0.0),
-        ("unavailable", None, 50.0), ("white clearly better", "+3.0", 50 + 300 / 16),
+        ("balanced", "0.2", 50 + 15 / 16), ("black clearly better", "-8.0", 0.0), ("black mating", "M0", 0.0),
+        ("unavailable", None, 50.0), ("white clearly better", "3.0", 50 + 300 / 16),
         ("black slightly better", "-0.9", 50 - 90 / 16), ("balanced", "-0.0", 50 - 4 / 16),
-        ("balanced", "+0.0", 50 + 4 / 16), ("balanced", "0.0", 50.0), ("balanced", "-0.1", 50 - 5 / 16)]
+        ("balanced", "0.0", 50 + 4 / 16), ("balanced", "0.0", 50.0), ("balanced", "-0.1", 50 - 5 / 16)]
     clocks = spark.createDataFrame([(5400.0,), (10.4,), (60.5,), (None,), (-3.0,)], "c double")
     got = clocks.select(display.clock_pressure(F.col("c")), display.clock_text(F.col("c"))).collect()
     assert [tuple(r) for r in got] == [("normal", "90:00"), ("flag", "0:10"), ("normal", "1:01"),
