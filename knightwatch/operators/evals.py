@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knightwatch.operators.joins import lookup_join
+from knightwatch.operators.ordering import number_rows
 
 
 def _missing() -> F.Column:
@@ -31,6 +32,23 @@ def positions_to_evaluate(plies: DataFrame, evals: DataFrame) -> DataFrame:
     return missing.join(evals.select("fen"), "fen", "left_anti")
 
 
+def evaluation_requests(plies: DataFrame, evals: DataFrame, per_run: int = 100, depth: int = 12) -> DataFrame:
+    """Every position still to evaluate once, in the order and the batches to ask for.
+
+    Positions are ordered by the first ply that needs them: newest month first,
+    then source order. ``run`` 1 is the batch to send now; ``left_over`` counts
+    the positions in later runs.
+    """
+    year, month = F.split("archive_month", "-")[0].cast("int"), F.split("archive_month", "-")[1].cast("int")
+    first = F.min(F.struct((-(year * 12 + month)).alias("month"), "record_seq", "record_id", "ply"))
+    asked = plies.filter(_missing()).groupBy(F.col("fen_after").alias("fen")).agg(first.alias("first")).join(
+        evals.select("fen"), "fen", "left_anti")
+    run = F.floor((F.col("position") - 1) / per_run).cast("long") + 1
+    return number_rows(asked, ["first.month", "first.record_seq", "first.record_id", "first.ply"]).select(
+        "fen", F.col("position").cast("long").alias("request_order"), run.alias("run"),
+        F.greatest(F.col("total") - run * per_run, F.lit(0)).cast("long").alias("left_over"), F.lit(depth).alias("depth"))
+
+
 def fill_missing_evals(plies: DataFrame, evals: DataFrame) -> DataFrame:
     """Plies with missing evaluations filled; the row count is unchanged.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from knightwatch import LABELS
 from knightwatch.functions import annotations as ann
 from knightwatch.operators.plies import main_line
 
@@ -65,6 +66,21 @@ def _replay_batches(passthrough: list[str]):
     return run
 
 
+def position_outcomes(plies: DataFrame) -> DataFrame:
+    """How the games that reached each position ended.
+
+    A position is what decides the moves from it: pieces, side to move, castling
+    and en passant rights. A game counts once for each, however often it
+    returns there; games of unknown outcome don't count. Each game's repeats are
+    removed first, so the opening positions, which all games share, reach the
+    final count as sums.
+    """
+    reached = plies.filter(F.col("fen_after").isNotNull() & F.col("label").isin(LABELS)).select(
+        F.substring_index("fen_after", " ", 4).alias("position"), "record_id", "label").dropDuplicates(["position", "record_id"])
+    ends = [F.count_if(F.col("label") == label).alias(name) for label, name in zip(LABELS, ("white_wins", "draws", "black_wins"))]
+    return reached.groupBy("position").agg(F.count(F.lit(1)).alias("games"), *ends)
+
+
 def position_table(games: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Plies with SAN, UCI, positions before and after, and annotations.
 

@@ -14,7 +14,7 @@ after a failure changes nothing and nothing is ever overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knightwatch.functions import display
@@ -137,14 +137,11 @@ def compact(spark: SparkSession, path: str) -> int | None:
     return upto
 
 
-def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Answer lookups with the service's statuses.
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """Requests with ``_bad`` (the service refuses them) and ``_turn`` (the turn as a number).
 
-    400 for a missing or empty key part, a turn that is not a finite number,
-    or a side other than 'w'/'b' (checked in that order); 404 for a
-    non-integer turn or no stored row; else 200 with label and probabilities.
-    Only valid requests are shuffled into the join; invalid ones are
-    answered directly.
+    Refused are, in this order: a missing or empty key part, a turn that is
+    not a finite number, and a side other than 'w' or 'b'.
     """
     gid, turn, side = F.col("game_id"), F.col("turn"), F.col("side_to_move")
     turn_text = F.regexp_replace(turn, r"^[\s\u00A0\uFEFF]+|[\s\u00A0\uFEFF]+\z", "")
@@ -155,7 +152,24 @@ def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame
         | turn_num.isNull() | F.isnan(turn_num) | (F.abs(turn_num) == float("inf"))
         | ~side.isin("w", "b")
     )
-    staged = requests.withColumns({"_bad": F.coalesce(bad, F.lit(True)), "_turn": turn_num})
+    return requests.withColumns({"_bad": F.coalesce(bad, F.lit(True)), "_turn": turn_num})
+
+
+def _move_key(game: Column, turn: Column, side: Column) -> Column:
+    """One text for a key; null turns (beyond the stored range) match nothing."""
+    return F.when(turn.isNotNull(), F.to_json(F.struct(game.alias("g"), turn.alias("t"), side.alias("s"))))
+
+
+def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Answer lookups with the service's statuses.
+
+    400 for a request that ``checked_requests`` refuses; 404 for a
+    non-integer turn or no stored row; else 200 with label and probabilities.
+    Only valid requests are shuffled into the join; invalid ones are
+    answered directly.
+    """
+    side = F.col("side_to_move")
+    staged = checked_requests(requests)
     invalid = staged.filter("_bad").select(
         "request_id", F.lit(400).alias("status"), F.lit(None).cast("string").alias("predicted_label"),
         *[F.lit(None).cast("double").alias(c) for c in PROB_COLUMNS],
@@ -189,6 +203,31 @@ def lookup_predictions(requests: DataFrame, predictions: DataFrame) -> DataFrame
     return invalid.unionByName(found).unionByName(non_integer)
 
 
+def replay_lookups(requests: DataFrame, lines: DataFrame, features: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each lookup found at the moment it was asked.
+
+    ``features`` are the live moves that can be scored, ``updates`` every write
+    of a prediction. A key is written when the first of its moves is. ``result``
+    is 'invalid', 'unknown_game' (no line of that game), 'no_move', 'never_written',
+    'too_early' (with the seconds missing) or 'answered', the first that holds.
+    """
+    first = updates.groupBy("game_id", "seq").agg(F.min("updated_at").alias("written_at"))
+    written = features.select("game_id", "seq", "turn", "side_to_move").join(first, ["game_id", "seq"], "left").groupBy(
+        _move_key(F.col("game_id"), F.col("turn"), F.col("side_to_move")).alias("_key")).agg(F.min("written_at").alias("written_at"))
+    side = F.when(F.col("side_to_move") == "w", "white").otherwise("black")
+    turn = F.when(F.col("_turn") == F.floor("_turn"), F.col("_turn").try_cast("int"))
+    asked = checked_requests(requests).select("request_id", "requested_at", "game_id", "_bad", F.when(
+        ~F.col("_bad"), _move_key(F.col("game_id"), turn, side)).alias("_key"))
+    games = lines.select("game_id").distinct().withColumn("_known", F.lit(True))
+    found = lookup_join(lookup_join(asked, games, "game_id"), written.withColumn("_moves", F.lit(True)), "_key")
+    late = F.col("written_at") > F.col("requested_at")
+    result = (F.when(F.col("_bad"), "invalid").when(F.col("_known").isNull(), "unknown_game").when(F.col("_moves").isNull(), "no_move")
+              .when(F.col("written_at").isNull(), "never_written").when(late, "too_early").otherwise("answered"))
+    wait = (F.unix_micros("written_at") - F.unix_micros("requested_at")) / F.lit(1e6)
+    return found.withColumn("result", result).select(
+        "request_id", "result", "written_at", F.when(F.col("result") == "too_early", wait).alias("wait_seconds"))
+
+
 def resolve_predictions(states: DataFrame, predictions: DataFrame, evals: DataFrame) -> DataFrame:
     """Per live move state: the stored model prediction (normalised) if any,
     else the heuristic estimate, else none; names the source used.

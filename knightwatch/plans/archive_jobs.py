@@ -15,7 +15,7 @@ from knightwatch.io import read_table
 from knightwatch.operators import evals as E
 from knightwatch.operators import features as FT
 from knightwatch.operators import plies as P
-from knightwatch.operators import selection, splits
+from knightwatch.operators import duplicates, positions, selection, splits
 from knightwatch.plans import stages
 from knightwatch.plans.stages import RUN_DATE
 from knightwatch.sources import archives as A
@@ -130,6 +130,23 @@ def positions_to_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.positions_to_evaluate(stages.plies(spark, data_dir), evals)
 
 
+def eval_fill_requests(spark: SparkSession, data_dir: str, per_run: int = 100) -> DataFrame:
+    """The positions still to evaluate, in order and in batches of ``per_run``."""
+    evals, _ = stages.engine_evals(spark, data_dir)
+    return E.evaluation_requests(stages.plies(spark, data_dir), evals, per_run)
+
+
+def position_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return positions.position_outcomes(stages.plies(spark, data_dir))
+
+
+def duplicate_games(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Games archived more than once, with the training split of each copy (null: not used for training)."""
+    split = stratified_game_split(spark, data_dir, run_date).select("game_id", "split")  # at most the quota's games
+    return duplicates.duplicate_games(stages.games(spark, data_dir)).join(F.broadcast(split), "game_id", "left").select(
+        "record_id", "first_record_id", "copies", "split")
+
+
 def eval_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.filled_plies(spark, data_dir).select("record_id", "ply", "eval_cp", "mate_in", "filled")
 
@@ -149,9 +166,7 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modeling_rows(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
-    kept = stages.quota(spark, data_dir, run_date).select("record_id")
-    feats = FT.training_features(stages.filled_plies(spark, data_dir).join(kept, "record_id"))
-    return FT.modeling_rows(feats).select(*FT.MODEL_COLUMNS)
+    return FT.modeling_rows(FT.training_features(stages.run_plies(spark, data_dir, run_date))).select(*FT.MODEL_COLUMNS)
 
 
 def label_dictionary(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:

@@ -15,9 +15,10 @@ from knightwatch.functions import display
 from knightwatch.io import output_dir, read_table
 from knightwatch.operators import live as L
 from knightwatch.operators import model as M
-from knightwatch.operators import serving
+from knightwatch.operators import monitoring, serving
 from knightwatch.operators.joins import lookup_join
 from knightwatch.plans import stages
+from knightwatch.plans.archive_jobs import modeling_rows
 from knightwatch.plans.model_jobs import training_run
 from knightwatch.sources import live as S
 from knightwatch.sources import responses as R
@@ -138,6 +139,23 @@ def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id", "seq", "white_win_prob", "draw_prob", "black_win_prob", "predicted_label", "is_fallback")
 
 
+def live_move_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live game, how long its moves waited for their first prediction."""
+    return monitoring.move_latency(read_table(spark, data_dir, "live_lines").select("game_id"), moves(spark, data_dir),
+                                   read_table(spark, data_dir, "prediction_updates"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of live moves beside those that the model was trained on."""
+    return monitoring.feature_drift(modeling_rows(spark, data_dir), live_features(spark, data_dir))
+
+
+def lookup_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each prediction lookup found when it was asked, and why it found nothing."""
+    return serving.replay_lookups(read_table(spark, data_dir, "prediction_requests"), read_table(spark, data_dir, "live_lines"),
+                                  live_features(spark, data_dir), read_table(spark, data_dir, "prediction_updates"))
+
+
 def live_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = events(spark, data_dir)
     return L.live_rejects(ev, moves(spark, data_dir), _features(spark, data_dir)[1])

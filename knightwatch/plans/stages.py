@@ -22,6 +22,8 @@ from knightwatch.sources import archives as A
 from knightwatch.sources import responses as R
 
 RUN_DATE = "2026-12-21"
+GAMES_PER_TASK = 50
+PLY_GAME_COLUMNS = ["record_id", "archive_month", "archive_file", "record_seq", "game_id", "label", "white_elo", "black_elo"]
 _MEMO: dict = {}
 
 
@@ -83,10 +85,7 @@ def quota(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataF
 def plies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replayed plies of every game (positions and annotations), by month."""
     def build():
-        g = games(spark, data_dir)
-        keep = ["record_id", "archive_month", "archive_file", "record_seq", "game_id", "label",
-                "white_elo", "black_elo"]
-        return positions.position_table(g, keep)
+        return positions.position_table(games(spark, data_dir), PLY_GAME_COLUMNS)
     return materialize(spark, "plies", (data_dir,), build, partition_by="archive_month")
 
 
@@ -107,13 +106,28 @@ def filled_plies(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(spark, "filled_plies", (data_dir,), build, partition_by="archive_month")
 
 
+def run_plies(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """The filled plies of a run's quota games, with their file rank.
+
+    Only these games are read and replayed, so a run costs the same however
+    large the archive is. The quota bounds them, and so the broadcast.
+    """
+    def replayed():
+        kept = quota(spark, data_dir, run_date).select("record_id", "archive_month", "file_rank")
+        chosen = games(spark, data_dir).join(F.broadcast(kept), ["record_id", "archive_month"])
+        return positions.position_table(
+            chosen.repartition(1 + kept.count() // GAMES_PER_TASK, "record_id"), [*PLY_GAME_COLUMNS, "file_rank"])
+
+    def filled():
+        plies = materialize(spark, "run_plies", (data_dir, run_date), replayed, partition_by="archive_month")
+        return E.fill_missing_evals(plies, engine_evals(spark, data_dir)[0])
+    return materialize(spark, "filled_run_plies", (data_dir, run_date), filled, partition_by="archive_month")
+
+
 def training_set(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE, seed: int = 42) -> DataFrame:
     """Modelling rows of the quota games with their game-level split."""
     def build():
-        kept = quota(spark, data_dir, run_date).select("record_id", "file_rank")
-        rows = FT.modeling_rows(
-            FT.training_features(filled_plies(spark, data_dir).join(kept, "record_id"))
-        )
+        rows = FT.modeling_rows(FT.training_features(run_plies(spark, data_dir, run_date)))
         assignment = splits.stratified_game_split(rows, seed=seed)
         return splits.apply_split(rows, assignment).select(
             *FT.MODEL_COLUMNS, "split", "record_id", "file_rank", "record_seq"
