@@ -28,6 +28,7 @@ from pyspark.sql.window import Window
 
 from knightwatch import FEATURES, LABELS
 from knightwatch.io import path_exists
+from knightwatch.operators.joins import lookup_join
 
 PROB_COLUMNS = ["white_win_prob", "draw_prob", "black_win_prob"]
 ROWS_PER_TASK = 20_000
@@ -151,6 +152,25 @@ def score(model: OutcomeModel, df: DataFrame) -> DataFrame:
     )
 
 
+def score_distinct(model: OutcomeModel, df: DataFrame) -> DataFrame:
+    """Score every row with all features by scoring each combination of values once.
+
+    Adds ``scored``, the probabilities and the most likely label; rows that lack
+    a feature have ``scored`` false and nulls. Combinations that very many
+    rows share are joined back by broadcast. ``df`` is read more than once, so
+    pass a materialised table.
+    """
+    whole = F.lit(True)
+    for c in FEATURES:
+        whole = whole & F.col(c).isNotNull()
+    key = F.concat_ws("|", *[F.col(c).cast("string") for c in FEATURES]).alias("_features")
+    complete = df.filter(whole).select("*", key)
+    known = score(model, complete.select("_features", *FEATURES).dropDuplicates(["_features"])).select(
+        "_features", F.lit(True).alias("scored"), *PROB_COLUMNS, "predicted_label").checkpoint()
+    return lookup_join(complete, known, "_features", "inner").drop("_features").unionByName(
+        df.filter(~whole).withColumn("scored", F.lit(False)), allowMissingColumns=True)
+
+
 def score_with_fallback(model: OutcomeModel | None, df: DataFrame) -> DataFrame:
     """Score rows; rows with a null feature, or all rows when no model
     loaded, get the fixed fallback probabilities and ``is_fallback``."""
@@ -189,7 +209,7 @@ def split_counts(model_dir: str, spark: SparkSession) -> DataFrame:
 
 def save_bundle(model: OutcomeModel, path: str, metadata: dict) -> None:
     """Write the class models and a one-row JSON metadata table."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()  # also in threads that have no active session
     for k, m in enumerate(model.models):
         m.write().save(f"{path}/class_{k}")
     meta = dict(metadata)

@@ -76,21 +76,22 @@ def _commit(spark: SparkSession, path: str, kind: str, batch_id: int, attempt: s
     )
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame | None:
     """The current prediction table: the latest snapshot plus the committed
-    batches after it, resolved per key."""
-    done = committed_attempts(spark, path)
+    batches after it, resolved per key. With ``upto``, the table as it stood
+    after that batch."""
+    done = {b: a for b, a in committed_attempts(spark, path).items() if upto is None or b <= upto}
     if not done:
         return None
     snaps = {b: a for b, a in _markers(spark, path, "_snapshots").items() if b in done}
-    upto = max(snaps) if snaps else -1
-    later = [a for b, a in done.items() if b > upto]
+    start = max(snaps) if snaps else -1
+    later = [a for b, a in done.items() if b > start]
     parts = []
     if later:
         # partition filter: only committed attempts of batches after the snapshot are read
         parts.append(spark.read.parquet(f"{path}/data").filter(F.col("attempt").isin(later)).drop("attempt"))
-    if upto >= 0:
-        parts.append(spark.read.parquet(f"{path}/snapshots/upto={upto}.{snaps[upto]}"))
+    if start >= 0:
+        parts.append(spark.read.parquet(f"{path}/snapshots/upto={start}.{snaps[start]}"))
     logged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return resolve(logged)
 

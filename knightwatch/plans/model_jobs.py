@@ -11,14 +11,18 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knightwatch import FEATURES
 from knightwatch.io import checkpoint_root, input_version, output_dir, path_exists
+from knightwatch.operators import diagnostics as D
+from knightwatch.operators import features as FT
 from knightwatch.operators import metrics as MT
 from knightwatch.operators import model as M
-from knightwatch.operators import selection
+from knightwatch.operators import monitoring, selection, splits
 from knightwatch.plans import stages
 from knightwatch.plans.stages import RUN_DATE
 
@@ -138,6 +142,7 @@ def report_tables(run: TrainingRun) -> dict[str, DataFrame]:
         "feature_importance": M.split_counts(run.bundle_path, run.spark),
         "test_class_counts": counts,
         "validation_curve": run.curve,
+        "split_sizes": splits.dataset_sizes(run.rows),
     }
 
 
@@ -220,6 +225,36 @@ def latest_publication(spark: SparkSession, root: str) -> dict | None:
     return {kind: f"{root}/{kind}/latest/pub={row['pub']}" for kind in ("model", "report")}
 
 
+HISTORY_SCHEMA = ("run_date string, " + ", ".join(f"{m} double" for m in METRIC_NAMES)
+                  + ", test_games bigint, test_plies bigint, is_latest boolean")
+
+
+def published_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every published run date with its test metrics and test split sizes, and which run was published last.
+
+    A date published again counts with its newest publication; attempts that
+    were refused don't count. The metrics come from the published reports, so
+    any application that is given ``root`` sees the same history.
+    """
+    if not path_exists(spark, f"{root}/runs"):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    newest = F.max(F.struct("published_at", "pub")).alias("newest")
+    dates = spark.read.parquet(f"{root}/runs").filter("published").groupBy(
+        F.col("run_date").cast("string").alias("run_date")).agg(newest).select("run_date", "newest.*").collect()  # one row a month
+    last = max((r["published_at"] for r in dates), default=None)
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    for r in dates:
+        report = f"{root}/report/run_date={r['run_date']}/pub={r['pub']}"
+        sizes = spark.read.parquet(f"{report}/split_sizes").select(
+            "split", F.explode(F.create_map(F.lit("test_games"), "games", F.lit("test_plies"), "rows")).alias("metric", "value"))
+        values = spark.read.parquet(f"{report}/metrics").select("split", "metric", "value").unionByName(sizes).filter("split = 'test'")
+        history = history.unionByName(values.agg(*[
+            F.max(F.when(F.col("metric") == name, F.col("value"))).cast("bigint" if name.startswith("test_") else "double").alias(name)
+            for name in [*METRIC_NAMES, "test_games", "test_plies"]
+        ]).select(F.lit(r["run_date"]).alias("run_date"), "*", F.lit(r["published_at"] == last).alias("is_latest")))
+    return history
+
+
 def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
     """Copy a folder to a new place with the Hadoop file system (any cluster
     store); refuses to write over an existing folder."""
@@ -258,6 +293,56 @@ def monthly_retrain(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE
     return metric_table(run.metrics)
 
 
+def report_history(spark: SparkSession, data_dir: str,
+                   run_dates: tuple[str, ...] = ("2026-10-21", "2026-12-21", "2026-11-21"),
+                   publish_root: str | None = None) -> DataFrame:
+    """Run and publish the monthly job for each date in turn; return the history of published runs.
+
+    Without ``publish_root`` the history starts empty. The models are trained
+    side by side, as each uses little of a cluster.
+    """
+    root = publish_root or f"{output_dir(spark, 'report_history', data_dir, run_dates)}/{uuid.uuid4().hex}"
+    stages.games(spark, data_dir), stages.engine_evals(spark, data_dir)  # shared by all runs
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        list(pool.map(lambda date: training_run(spark, data_dir, date), run_dates))
+    for date in run_dates:
+        monthly_retrain(spark, data_dir, date, root)
+    return published_reports(spark, root)
+
+
+def published_model(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> M.OutcomeModel:
+    """The model that the monthly job published for a date, which runs first if it has not in this session."""
+    def publish():
+        root = publication_root(spark, data_dir)
+        monthly_retrain(spark, data_dir, run_date, root)
+        pub = _current_runs(spark, root).filter(F.col("run_date") == run_date).first()["pub"]
+        return f"{root}/model/run_date={run_date}/pub={pub}"
+    return M.load_bundle(spark, stages.memo(spark, "published_model", (data_dir, run_date, input_version(spark, data_dir)), publish))
+
+
+def _scored_archive(spark: SparkSession, data_dir: str, run_date: str) -> DataFrame:
+    def build():
+        plies = FT.training_features(stages.filled_plies(spark, data_dir)).select("record_id", "archive_month", *FEATURES)
+        return M.score_distinct(published_model(spark, data_dir, run_date), plies)
+    return stages.materialize(spark, "scored_archive", (data_dir, run_date), build, partition_by="archive_month")
+
+
+def archive_scoring(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Every archived ply with its probabilities from the published model, read back from the table written by month."""
+    return _scored_archive(spark, data_dir, run_date).select("record_id", "ply", "scored", *M.PROB_COLUMNS, "predicted_label")
+
+
+def archive_scoring_audit(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """Scored plies of the whole archive, the range of their probability sums and the mean probabilities."""
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in M.PROB_COLUMNS), F.lit(0.0))
+    return D.probability_audit(_scored_archive(spark, data_dir, run_date).withColumn("prob_sum", total))
+
+
+def model_calibration(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+    """How often each outcome happened among the test plies, by the probability that the model gave it."""
+    return monitoring.calibration(training_run(spark, data_dir, run_date).heldout.filter("split = 'test'"))
+
+
 def report_publish(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Build and publish the report; returns the metric table of the report."""
     monthly_retrain(spark, data_dir, run_date)

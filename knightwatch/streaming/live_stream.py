@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knightwatch.io import path_exists
 from knightwatch.operators import live as L
 from knightwatch.operators import model as M
 from knightwatch.operators import serving
@@ -115,32 +116,69 @@ def run_live_scoring(
     return paths
 
 
-def _committed_side(spark: SparkSession, paths: dict, kind: str, schema: str) -> DataFrame:
-    """Rows of a side table from committed micro-batch attempts only."""
-    attempts = list(serving.committed_attempts(spark, paths["predictions"]).values())
+def _committed_side(spark: SparkSession, paths: dict, kind: str, schema: str, upto: int | None = None) -> DataFrame:
+    """Rows of a side table from committed micro-batch attempts only (up to a micro-batch, if given)."""
+    done = serving.committed_attempts(spark, paths["predictions"])
+    attempts = [attempt for batch, attempt in done.items() if upto is None or batch <= upto]
     return spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(paths[kind]).filter(
         F.col("attempt").isin(attempts))
 
 
-def _latest_summary(spark: SparkSession, paths: dict) -> DataFrame:
+def _latest_summary(spark: SparkSession, paths: dict, upto: int | None = None) -> DataFrame:
     """Each game's newest counts and the micro-batch that wrote them."""
     counts = ["processed_moves", "latest_turn", "lines_seen"]
     rows = _committed_side(spark, paths, "summary",
-                           "game_id string, processed_moves bigint, latest_turn int, lines_seen bigint")
+                           "game_id string, processed_moves bigint, latest_turn int, lines_seen bigint", upto)
     return rows.groupBy("game_id").agg(F.max_by(F.struct(*counts), "batch").alias("_l"), F.max("batch").alias("batch")).select(
         "game_id", *[F.col(f"_l.{c}").alias(c) for c in counts], "batch")
 
 
-def _current(spark: SparkSession, paths: dict, rows: DataFrame, batch_col: str) -> DataFrame:
+def _current(spark: SparkSession, paths: dict, rows: DataFrame, batch_col: str, upto: int | None = None) -> DataFrame:
     """The rows that their game's newest micro-batch wrote."""
-    latest = _latest_summary(spark, paths).select(F.col("game_id").alias("_game"), F.col("batch").alias("_newest"))
+    latest = _latest_summary(spark, paths, upto).select(F.col("game_id").alias("_game"), F.col("batch").alias("_newest"))
     same = F.col("game_id").eqNullSafe(F.col("_game")) & (F.col(batch_col) == F.col("_newest"))
     return rows.join(latest, same, "left_semi")
 
 
-def stored_predictions(spark: SparkSession, paths: dict) -> DataFrame:
-    """The current prediction rows with ``seq`` and their creation and update times."""
-    return _current(spark, paths, serving.read_table(spark, paths["predictions"]), "scored_in").drop("scored_in")
+def stored_predictions(spark: SparkSession, paths: dict, upto: int | None = None) -> DataFrame:
+    """The current prediction rows with ``seq`` and their creation and update times.
+
+    With ``upto``, those that were stored after that micro-batch.
+    """
+    return _current(spark, paths, serving.read_table(spark, paths["predictions"], upto), "scored_in", upto).drop("scored_in")
+
+
+SESSION_SCHEMA = "run int, new_lines bigint, added bigint, removed bigint, stored bigint, last_batch bigint"
+
+
+def live_session(spark: SparkSession, feed_dir: str, cloud_scores: DataFrame, out_dir: str, model_path: str | None = None,
+                 **options) -> DataFrame:
+    """One application's turn at live scoring: resume, score what has arrived, report what changed.
+
+    Everything that a later application needs lies in ``out_dir``. Returns one
+    row per session so far: run, new_lines (lines that no earlier session
+    had), added and removed (prediction keys stored only after, or only
+    before the session), stored (keys after it). A session cut short before its
+    report is covered by the next one's.
+    """
+    paths = run_live_scoring(spark, feed_dir, cloud_scores, out_dir, model_path, **options)
+    log = f"{out_dir}/sessions"
+    past = spark.read.schema(SESSION_SCHEMA).parquet(log).agg(F.max("run").alias("run"), F.max("last_batch").alias("batch")).first(
+        ) if path_exists(spark, log) else None
+    run, before = (past["run"] + 1, past["batch"]) if past else (1, -1)
+    last = max(serving.committed_attempts(spark, paths["predictions"]), default=-1)
+    counts = (0, 0, 0, 0)
+    if last >= 0:
+        lines = spark.read.schema(f"{LINE_SCHEMA}, batch long").parquet(paths["lines"]).groupBy("game_id", "seq").agg(F.min("batch").alias("batch"))
+        keys = stored_predictions(spark, paths, last).select(*serving.KEY, F.lit(True).alias("now"), F.lit(False).alias("then"))
+        if before >= 0:
+            keys = keys.unionByName(stored_predictions(spark, paths, before).select(
+                *serving.KEY, F.lit(False).alias("now"), F.lit(True).alias("then")))
+        keys = keys.groupBy(*serving.KEY).agg(F.max("now").alias("now"), F.max("then").alias("then"))
+        counts = (lines.filter(F.col("batch") > before).count(), *keys.agg(
+            F.count_if(F.expr("now and not then")), F.count_if(F.expr("then and not now")), F.count_if("now")).first())
+    spark.createDataFrame([(run, *counts, last)], SESSION_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    return spark.read.schema(SESSION_SCHEMA).parquet(log).drop("last_batch")
 
 
 def read_predictions(spark: SparkSession, paths: dict) -> DataFrame:
