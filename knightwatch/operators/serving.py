@@ -229,6 +229,14 @@ def replay_lookups(requests: DataFrame, lines: DataFrame, features: DataFrame, u
         "request_id", "result", "written_at", F.when(F.col("result") == "too_early", wait).alias("wait_seconds"))
 
 
+def write_log(predictions: DataFrame, path: str) -> DataFrame:
+    """Write one text line per prediction to the new folder ``path``; returns the lines with their move's game and seq."""
+    line = F.format_string("turn=%d side=%s white=%.6f draw=%.6f black=%.6f", "turn", "side_to_move", *PROB_COLUMNS)
+    lines = predictions.select("game_id", "seq", line.alias("line"))
+    lines.select("line").write.text(path)
+    return lines
+
+
 def resolve_predictions(states: DataFrame, predictions: DataFrame, evals: DataFrame) -> DataFrame:
     """Per live move state: the stored model prediction (normalised) if any,
     else the heuristic estimate, else none; names the source used.

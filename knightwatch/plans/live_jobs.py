@@ -8,6 +8,8 @@ same rows as the stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,15 +244,8 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text line per stored prediction; also written as a text sink."""
-    line = F.format_string(
-        "turn=%d side=%s white=%.6f draw=%.6f black=%.6f",
-        F.col("turn"), F.col("side_to_move"), F.col("white_win_prob"), F.col("draw_prob"), F.col("black_win_prob"),
-    )
-    with_seq = LS.stored_predictions(spark, live_scoring_run(spark, data_dir))
-    out = with_seq.select("game_id", "seq", line.alias("line"))
-    path = output_dir(spark, "prediction_log", data_dir)
-    out.select("line").write.mode("overwrite").text(path)
-    return out
+    stored = LS.stored_predictions(spark, live_scoring_run(spark, data_dir))
+    return serving.write_log(stored, f"{output_dir(spark, 'prediction_log', data_dir)}/{uuid.uuid4().hex}")
 
 
 def prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
