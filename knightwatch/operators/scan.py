@@ -21,30 +21,6 @@ def _runs(df: DataFrame, order: str, run_size: int) -> DataFrame:
     return df.withColumn("_run", F.floor(F.col(order) / run_size).cast("long"))
 
 
-def running_count(
-    df: DataFrame, key: str, order: str, flags: dict[str, str], run_size: int = RUN_SIZE
-) -> DataFrame:
-    """For each ``out: flag`` pair, ``out`` = number of rows with ``flag``
-    true at or before each row of the key."""
-    d = _runs(df, order, run_size)
-    per_run = d.groupBy(key, "_run").agg(
-        *[F.count_if(F.col(flag)).alias(f"_n_{out}") for out, flag in flags.items()]
-    )
-    before = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_run.select(
-        key,
-        "_run",
-        *[F.coalesce(F.sum(f"_n_{out}").over(before), F.lit(0)).alias(f"_off_{out}") for out in flags],
-    )
-    inside = Window.partitionBy(key, "_run").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    for out, flag in flags.items():
-        d = d.withColumn(f"_loc_{out}", F.sum(F.when(F.col(flag), 1).otherwise(0)).over(inside))
-    d = d.join(offsets, [key, "_run"])
-    for out in flags:
-        d = d.withColumn(out, (F.col(f"_off_{out}") + F.col(f"_loc_{out}")).cast("long"))
-    return d.drop("_run", *[f"_off_{o}" for o in flags], *[f"_loc_{o}" for o in flags])
-
-
 def carry_forward(
     df: DataFrame,
     key: str,

@@ -20,6 +20,7 @@ from knightwatch.plans import stages
 from knightwatch.plans.stages import RUN_DATE
 from knightwatch.sources import archives as A
 from knightwatch.sources import responses as R
+from knightwatch.sources.archive_files import read_archive_files
 
 
 def archive_manifest(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -40,7 +41,7 @@ def games_from_archive_files(spark: SparkSession, archive_dir: str, run_date: st
         [(name, rank, m) for rank, (name, m) in enumerate(zip(names, months))],
         "archive_file string, file_rank int, archive_month string",
     )
-    records = A.read_archive_files(spark, archive_dir, names).join(F.broadcast(ranks), "archive_file")
+    records = read_archive_files(spark, archive_dir, names).join(F.broadcast(ranks), "archive_file")
     return A.game_table(A.parse_games(records))
 
 

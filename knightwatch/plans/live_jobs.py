@@ -84,10 +84,6 @@ def live_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir).select(*S.EVENT_COLUMNS)
 
 
-def live_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.bad_lines(events(spark, data_dir))
-
-
 def number_live_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves(spark, data_dir).select(*L.MOVE_COLUMNS)
 

@@ -115,11 +115,6 @@ def parse_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def bad_lines(events: DataFrame) -> DataFrame:
-    """Rejects table of lines that are not JSON objects."""
-    return events.filter(F.col("kind") == "bad").select("game_id", "seq", F.lit("bad_json").alias("reason"))
-
-
 def featured_games(snapshots: DataFrame, channel: str = "classical") -> DataFrame:
     """The game id on a channel in each listing snapshot, with failures.
 

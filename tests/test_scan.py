@@ -17,19 +17,17 @@ def _data(spark):
     return spark.createDataFrame(rows, "k string, seq long, flag boolean, v string")
 
 
-def test_running_count_and_carry_and_previous(spark):
+def test_carried_and_previous_values(spark):
     df = _data(spark)
     w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     plain = df.select(
         "k", "seq",
-        F.sum(F.col("flag").cast("int")).over(w).cast("long").alias("n"),
         F.last("v", ignorenulls=True).over(w).alias("last_v"),
         F.first("v", ignorenulls=True).over(w).alias("first_v"),
         F.lag("v").over(Window.partitionBy("k").orderBy("seq")).alias("prev"),
     )
-    a = scan.running_count(df, "k", "seq", {"n": "flag"}, run_size=5).select("k", "seq", "n")
     b = scan.carry_forward(df.withColumn("first_v", F.col("v")).withColumnRenamed("v", "last_v"),
                            "k", "seq", ["last_v"], ["first_v"], run_size=5).select("k", "seq", "last_v", "first_v")
     c = scan.previous_value(df, "k", "seq", "v", "prev", run_size=5).select("k", "seq", "prev")
-    got = a.join(b, ["k", "seq"]).join(c, ["k", "seq"]).select("k", "seq", "n", "last_v", "first_v", "prev")
+    got = b.join(c, ["k", "seq"]).select("k", "seq", "last_v", "first_v", "prev")
     assert sorted(got.collect()) == sorted(plain.collect())
