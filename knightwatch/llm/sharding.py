@@ -5,6 +5,10 @@ stand together. Splitters for the order come from a sample in which a document
 is as likely as it is large; equal texts stay in one range unless they alone
 outweigh it, and then splitters inside the group divide it. Running sizes in
 each range, and the ranges' totals, give every document its exact place.
+
+Equal texts also share a shard. The few groups that weigh much are dealt out
+first, the largest to the emptiest shard; the rest, in order, fills what room
+the shards have left.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from knightwatch.llm.components import saved
 
 ROWS_PER_RANGE = 200_000
+HEAVY = 100  # a group is heavy from this part of a shard on, so there are at most that many a shard
 
 
 def range_number(key: Column, borders: list[Column]) -> Column:
@@ -39,13 +44,26 @@ def _splitters(keyed: DataFrame, ranges: int, total: int, per_range: int = 32) -
                   | {(h + 1, least) for h in inner if h < (1 << 63) - 1})
 
 
+def _dealt_groups(keyed: DataFrame, shards: int, total: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """The heavy groups of equal texts that fit a shard, each with its shard, and the bytes each shard then holds."""
+    size = F.sum("size").alias("bytes")
+    heavy = (F.col("bytes") * F.lit(HEAVY * shards) > F.lit(total)) & (F.col("bytes") * F.lit(shards) <= F.lit(total))
+    groups = keyed.groupBy("text_hash").agg(size, F.count(F.lit(1)).alias("n")).filter(heavy & (F.col("n") > 1)).collect()
+    held, places = [0] * shards, []
+    for row in sorted(groups, key=lambda r: (-r["bytes"], r["text_hash"])):
+        emptiest = held.index(min(held))
+        held[emptiest] += row["bytes"]
+        places.append((row["text_hash"], emptiest))
+    return places, held
+
+
 def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give every document a shard from 0 to ``shards - 1``, with shards of nearly equal bytes.
 
     A document's size is its text's UTF-8 bytes (null: none) plus 1. Returns
     doc_id, size, text_crc32, shard, slot (place in the shard, without gaps).
-    Equal texts share a shard unless the group is larger than a hundredth of
-    one. Ids must be distinct; other columns of ``docs`` are ignored.
+    Equal texts share a shard unless together they are larger than one. Ids must
+    be distinct; other columns of ``docs`` are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.select(
@@ -58,19 +76,26 @@ def shard(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: s
     part = range_number(F.struct(F.col("text_hash").alias("h"), F.col("doc_id").alias("d")), border)
     keyed = keyed.withColumn("part", part)
 
+    places, held = _dealt_groups(keyed, shards, total)
+    dealt = docs.sparkSession.createDataFrame(places, "text_hash long, dealt int")
+    keyed = keyed.join(F.broadcast(dealt), "text_hash", "left").withColumn("rest", F.when(F.col("dealt").isNull(), F.col("size")).otherwise(0))
+    room = [max(total / shards - bytes_held, 0) for bytes_held in held]
+    ends = [sum(room[: i + 1]) for i in range(shards - 1)]
+
     in_order = Window.partitionBy("part").orderBy("text_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy("part", "text_hash")
-    sizes = keyed.groupBy("part").agg(F.sum("size").alias("bytes"))
+    sizes = keyed.groupBy("part").agg(F.sum("rest").alias("bytes"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("before"))
-    placed = (keyed.withColumn("inside", F.coalesce(F.sum("size").over(in_order), F.lit(0)))
-              .withColumn("group_start", F.min("inside").over(group)).withColumn("group_bytes", F.sum("size").over(group))
+    placed = (keyed.withColumn("inside", F.coalesce(F.sum("rest").over(in_order), F.lit(0)))
+              .withColumn("group_start", F.min("inside").over(group)).withColumn("group_bytes", F.sum("rest").over(group))
               .join(F.broadcast(sizes), "part"))
-    small = F.col("group_bytes") * F.lit(100 * shards) <= F.lit(total)
-    start = F.col("before") + F.when(small, F.col("group_start")).otherwise(F.col("inside"))
+    light = F.col("group_bytes") * F.lit(HEAVY * shards) <= F.lit(total)
+    start = F.col("before") + F.when(light, F.col("group_start")).otherwise(F.col("inside"))
+    stretch = sum(room) / max(total - sum(held), 1)
     placed = saved(placed.select(
         "doc_id", "size", "text_crc32", "text_hash", "part",
-        F.least(F.floor(start * shards / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int").alias("shard")), "shards")
+        F.coalesce("dealt", range_number(start * F.lit(float(stretch)), [F.lit(float(end)) for end in ends])).alias("shard")), "shards")
 
     counts = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -108,6 +108,18 @@ def test_shards_are_even_and_slots_gapless(docs):
     assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_it(spark):
+    """Made-up groups: five of 0.4 shards, one of 1.3 shards, one of two short texts, and texts of their own."""
+    texts = [c * 99 for c in "abcde" for _ in range(40)] + ["f" * 99] * 130 + ["twice", "twice"] + [f"{i:099d}" for i in range(70)]
+    rows = shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert [len(v) for t, v in homes.items() if t[0] != "f"] == [1] * 76 and len(homes["f" * 99]) > 1
+    sizes = [sum(r["size"] for r in rows if r["shard"] == k) for k in range(4)]
+    assert max(sizes) - min(sizes) <= 200, sizes
+
+
 def test_edited_text_and_radius_search(docs):
     got = {r["doc_id"]: r for r in neighbour_fingerprints(docs).collect()}
     assert len(got) == docs.count()
