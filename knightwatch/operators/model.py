@@ -90,6 +90,8 @@ def train_outcome_model(train: DataFrame, val: DataFrame, params: BoostParams |
     ``curve`` has one row per fitted round (round, val_log_loss, is_best).
     Without validation rows ``patience`` rounds are fitted and kept. Margins are
     checkpointed every round, so neither plans nor recovery grow with the rounds.
+    The next round's trees are fitted while a round's loss is being computed;
+    they are dropped if that loss ends the fit.
     """
     p = params or BoostParams()
     spark = train.sparkSession
@@ -115,19 +117,22 @@ def train_outcome_model(train: DataFrame, val: DataFrame, params: BoostParams |
 
     trees: list[list[DecisionTreeRegressionModel]] = []
     losses: list[float] = []
-    best = 0
-    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
-        while len(trees) < p.max_rounds and len(trees) - best < p.patience:
+    best, loss = 0, None
+    with ThreadPoolExecutor(max_workers=len(LABELS) + 1) as pool:
+        while True:
             seed = p.seed + len(trees) * len(LABELS)
-            trees.append(list(pool.map(fit, classes, [seed + k for k in classes])))
-            for k, tree in enumerate(trees[-1]):
+            grown = list(pool.map(fit, classes, [seed + k for k in classes])) if len(trees) < p.max_rounds else None
+            if loss is not None and loss.result()[0] is not None:
+                losses.append(loss.result()[0])
+                best = losses.index(min(losses)) + 1
+            if grown is None or len(trees) - best >= p.patience:
+                break
+            trees.append(grown)
+            for k, tree in enumerate(grown):
                 state = tree.setPredictionCol("more").transform(state).withColumn(
                     names[k], F.col(names[k]) + p.step_size * F.col("more")).drop("more")
-            state = state.checkpoint()
-            loss = state.filter("not fit").agg(F.avg(surprise)).first()[0]
-            if loss is not None:
-                losses.append(loss)
-                best = losses.index(min(losses)) + 1
+            state = state.checkpoint(eager=False)
+            loss = pool.submit(state.filter("not fit").agg(F.avg(surprise)).first)
     best = best or len(trees)
     curve = spark.createDataFrame([(i, x, i == best) for i, x in enumerate(losses, 1)],
                                   "round int, val_log_loss double, is_best boolean")
