@@ -153,13 +153,12 @@ def archive_manifest(
 
 
 def parse_games(records: DataFrame) -> DataFrame:
-    """Archive records -> games with raw tags, cleaned values and movetext.
+    """Archive records -> games with raw tags, cleaned values, movetext and game id."""
+    return with_game_id(parse_records(records))
 
-    Keeps every record, repeated texts included. ``game_id`` is the Site's
-    last path segment only where Site is a URL whose id occurs in exactly one
-    record; every other record gets ``<site_id or nosite>:<file>:<seq>``, so a
-    venue shared by many games never merges them.
-    """
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Archive records -> games without their id. Keeps every record, repeated texts included."""
     entries = pgn.tag_entries(pgn.tag_block(F.col("pgn")))
     parsed = records.select(
         "*",
@@ -182,7 +181,7 @@ def parse_games(records: DataFrame) -> DataFrame:
         pgn.tag(t, "Variant").alias("variant"),
         pgn.tag(t, "FEN").alias("fen_tag"),
     )
-    cleaned = parsed.withColumns(
+    return parsed.withColumns(
         {
             "archive_month": pgn.archive_month(F.col("archive_file")),
             "white_elo": pgn.digits_int(F.col("white_elo_tag")),
@@ -193,11 +192,14 @@ def parse_games(records: DataFrame) -> DataFrame:
             "site_id": pgn.site_id(F.col("site")),
         }
     )
-    return with_game_id(cleaned)
 
 
 def with_game_id(games: DataFrame) -> DataFrame:
-    """Add ``game_id`` (see ``parse_games``).
+    """Add ``game_id``: the Site's last path segment, or a name made from the record.
+
+    The segment counts only where Site is a URL whose id occurs in exactly one
+    record; every other record gets ``<site_id or nosite>:<file>:<seq>``, so a
+    venue shared by many games never merges them.
 
     A site id is unique if one record of all has it, whether its site is a URL
     or not; only URL sites can then use it. Non-URL rows get a join key that is
