@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from knightwatch import FEATURES, LABELS
+from knightwatch.functions import display
 from knightwatch.operators.model import PROB_COLUMNS
 from knightwatch.operators.ordering import number_rows
 
@@ -75,3 +77,31 @@ def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     grid = scored.sparkSession.createDataFrame([(label, b) for label in LABELS for b in range(bins)], "outcome string, bin int")
     return F.broadcast(grid).join(found, ["outcome", "bin"], "left").select(
         "outcome", "bin", F.coalesce("plies", F.lit(0)).cast("long").alias("plies"), "mean_probability", "actual_share")
+
+
+def compare_predictors(plies: DataFrame, predictors: dict[str, list[Column]], by: str) -> DataFrame:
+    """Log loss and accuracy of several predictors over the same plies, per value of ``by``.
+
+    A predictor is its three probabilities in label order. The log loss is the
+    mean of -ln(max(p, 1e-15)) of the true label; ties for the most likely label
+    go to the earlier one. Rows with a label of their own are counted as ``plies``.
+    """
+    truth = F.array_position(F.array(*map(F.lit, LABELS)), F.col("label")).cast("int")
+    staged = plies.select(by, truth.alias("truth"), *[F.array(*[p.cast("double") for p in probs]).alias(name) for name, probs in predictors.items()])
+    losses = [F.avg(-F.log(F.greatest(F.element_at(name, F.col("truth")), F.lit(1e-15)))).alias(f"{name}_log_loss") for name in predictors]
+    hits = [F.avg((F.array_position(F.col(name), F.array_max(name)) == F.col("truth")).cast("double")).alias(f"{name}_accuracy")
+            for name in predictors]
+    return staged.groupBy(by).agg(F.count(F.lit(1)).alias("plies"), *losses, *hits)
+
+
+def with_game_heuristic(plies: DataFrame) -> DataFrame:
+    """Add the model-free probabilities (white, draw, black) of each ply of whole games.
+
+    A side's clock is that of its latest ply so far that shows one.
+    """
+    so_far = Window.partitionBy("record_id").orderBy("ply").rowsBetween(Window.unboundedPreceding, 0)
+    clocks = {c: F.last(F.when(F.col("side_to_move") == side, F.col("clock_seconds")), ignorenulls=True).over(so_far)
+              for c, side in (("_wc", "white"), ("_bc", "black"))}
+    staged = plies.withColumns({**clocks, "_mate": F.lit(None).cast("int")})
+    raw = display.with_heuristic(staged, "_wc", "_bc", "white_elo", "black_elo", "eval_cp", "_mate", ("_w", "_d", "_b"))
+    return display.with_normalized(raw, ["_w", "_d", "_b"], ["white", "draw", "black"]).drop("_wc", "_bc", "_mate", "_w", "_d", "_b")

@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from knightwatch.operators.monitoring import calibration, feature_drift, move_latency
+from knightwatch.operators.monitoring import calibration, compare_predictors, feature_drift, move_latency, with_game_heuristic
 from knightwatch.operators.ordering import number_rows
 from knightwatch.operators.serving import replay_lookups
 
@@ -93,3 +93,22 @@ def test_lookups_as_they_were_asked(spark):
     assert got[0] == ("answered", after(10), None) and got[1] == ("too_early", after(10), 0.5)
     assert [got[i][0] for i in range(2, 11)] == [
         "never_written", "no_move", "unknown_game", "invalid", "no_move", "invalid", "invalid", "no_move", "no_move"]
+
+
+def test_predictors_are_compared_on_the_same_plies(spark):
+    rows = spark.createDataFrame([("test", "draw", 0.2, 0.5, 0.3), ("test", "white_win", 0.4, 0.2, 0.4), ("validation", "black_win", 1.0, 0.0, 0.0)],
+                                 "split string, label string, w double, d double, b double")
+    got = {r.split: r for r in compare_predictors(rows, {"own": [F.col(c) for c in "wdb"], "flat": [F.lit(1 / 3)] * 3}, "split").collect()}
+    test = got["test"]
+    assert (test.plies, test.own_accuracy, test.flat_accuracy) == (2, 1.0, 0.5)  # ties go to white_win
+    assert math.isclose(test.own_log_loss, -(math.log(0.5) + math.log(0.4)) / 2) and math.isclose(test.flat_log_loss, math.log(3))
+    assert math.isclose(got["validation"].own_log_loss, -math.log(1e-15)) and got["validation"].own_accuracy == 0.0
+
+
+def test_heuristic_uses_the_latest_clock_of_each_side(spark):
+    rows = [(1, 1, "white", 100.0), (1, 2, "black", 100.0), (1, 3, "white", None), (1, 4, "black", 0.0)]
+    plies = spark.createDataFrame([(*r, 2000, 2000, None) for r in rows], "record_id long, ply int, side_to_move string, clock_seconds double, "
+                                  "white_elo int, black_elo int, eval_cp int")
+    got = {r.ply: (r.white, r.draw, r.black) for r in with_game_heuristic(plies).collect()}
+    assert got[1] == got[4] == (None, None, None)  # Black has shown no clock, or has none left
+    assert [round(x, 9) for x in got[2]] == [0.15, 0.7, 0.15] and got[3] == got[2]
