@@ -12,7 +12,6 @@ what they learn of their siblings is handed back down to the leaves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
