@@ -1,19 +1,19 @@
 """Similarity join of documents by the Jaccard index of their word shingles.
 
-1. A document can only link if at least the threshold's share of its shingles
-   occurs in another document. One shuffle of 32-bit shingle keys finds the
-   documents that pass; this drops most of a corpus without losing a link.
-2. The rest is joined by prefix: with shingles in one global order, two sets
-   that link share one of the first ``n - ceil(t * n) + 1`` shingles of each.
-   Every key has a pivot, its most typical document; documents are compared
-   with the pivots of their first keys, which joins families of near copies at
-   once. The candidates of one pivot are stored in a prefix tree of ordered
-   shingles that is walked once: sets with a common beginning share its
-   overlap, and a subtree whose remaining length cannot reach the required
-   overlap is cut.
-3. Documents that share a prefix key also share its pivot. So all remaining
-   pairs lie within the groups of one pivot; where such a group holds more than
-   one family, its overlaps are counted in square blocks of bounded size.
+1. Shingles are counted over all documents. Each block of documents sends every
+   shingle once, however many of its documents hold it, so a passage found
+   everywhere costs one entry a block. What comes back are the shingles that
+   also occur elsewhere; a document links with nothing unless at least the
+   threshold's share of its shingles does.
+2. Shingles have one global order, rarest first. Two sets that link share one of
+   the first ``n - ceil(t * n) + 1`` shingles of each; those found nowhere else
+   come first and can be left out.
+3. Sets are stored in prefix trees of ordered shingles. One walk compares a tree
+   with many documents: sets with a common beginning share its overlaps, and a
+   subtree whose remaining length cannot reach the required overlap is cut.
+   A first walk compares documents with the pivots of a few of their shingles,
+   which joins families of near copies at once. A second walk compares all that
+   share a shingle of step 2, but for pairs within a group's largest family.
 
 Equal sets are one class throughout, so copies never meet each other.
 """
@@ -33,13 +33,34 @@ from knightwatch.llm.text import blocks, shingle_sets
 
 KEYS_PER_BUCKET = 1_500_000
 GRAMS_PER_GROUP = 1_000_000
-GRAMS_PER_BLOCK = 3_000_000
-FILTER_BITS = 1 << 26
-TILE_ROWS, TILE_COLUMNS = 256, 4096
+GRAMS_PER_CELL = 3_000_000
+KEY_BITS = 48
+FIRST_KEYS = 4
+
+_KEY_TYPE = ("bucket long, block long, doc_id array<long>, n array<long>, total array<long>, odd array<long>, "
+             "class array<int>, keys binary, times binary, owner binary")
+_KEY_ARROW = pa.schema([("bucket", pa.int64()), ("block", pa.int64()),
+                        *((c, pa.list_(pa.int64())) for c in ("doc_id", "n", "total", "odd")),
+                        ("class", pa.list_(pa.int32())), *((c, pa.binary()) for c in ("keys", "times", "owner"))])
+_PROFILE_TYPE = "doc_id long, n long, total long, odd long, grams array<long>, first_keys array<long>"
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Non-negative integers as compressed bytes, all lowest bytes first."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that ``packed`` was given."""
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
 def _key_rows(width: int, buckets: int):
-    """Per block of documents: its sizes and signatures, and its shingle keys by bucket."""
+    """Per block of documents: its sizes, signatures and who holds which key; and its distinct keys by bucket."""
+    edges = np.array([(b << KEY_BITS) // buckets for b in range(1, buckets)], dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
@@ -51,143 +72,144 @@ def _key_rows(width: int, buckets: int):
                 total = np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)
                 odd = np.array([np.bitwise_xor.reduce(s) if len(s) else 0 for s in sets], dtype=np.uint64).view(np.int64)
                 _, one, where = np.unique(np.stack([n, total, odd]), axis=1, return_index=True, return_inverse=True)
-                keys = np.concatenate([sets[i] for i in one])
-                owner = np.repeat(np.arange(len(one)), n[one]).astype(np.int32)
-                bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
-                order = np.argsort(bucket.astype(np.uint32), kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                keys = np.concatenate([sets[i] for i in one]) >> np.uint64(64 - KEY_BITS)
+                order = np.argsort(keys, kind="stable")
+                owner = np.repeat(np.arange(len(one)), n[one])[order]
+                keys, times = np.unique(keys[order], return_counts=True)
                 rows = [{"bucket": block % buckets, "block": block, "doc_id": ids.slice(first, last - first).to_pylist(),
-                         "n": n, "total": total, "odd": odd, "keys": None, "owner": where.ravel().astype(np.int32)}]
+                         "n": n, "total": total, "odd": odd, "class": where.ravel().astype(np.int32),
+                         "times": packed(times), "owner": packed(owner)}]
+                ends = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
                 for b in np.flatnonzero(np.diff(ends)).tolist():
-                    part = order[ends[b] : ends[b + 1]]
-                    rows.append({"bucket": b, "block": block, "doc_id": None, "n": None, "total": None, "odd": None,
-                                 "keys": keys[part].astype(np.uint32).view(np.int32), "owner": owner[part]})
+                    part = slice(ends[b], ends[b + 1])
+                    rows.append({"bucket": b, "block": block, "keys": packed(np.diff(keys[part], prepend=np.uint64(0))),
+                                 "times": packed(times[part])})
                 yield pa.RecordBatch.from_pylist(rows, schema=_KEY_ARROW)
                 block += 1
 
     return run
 
 
-_KEY_TYPE = ("bucket long, block long, doc_id array<long>, n array<long>, total array<long>, odd array<long>, "
-             "keys array<int>, owner array<int>")
-_KEY_ARROW = pa.schema([("bucket", pa.int64()), ("block", pa.int64()),
-                        *((c, pa.list_(pa.int64())) for c in ("doc_id", "n", "total", "odd")),
-                        ("keys", pa.list_(pa.int32())), ("owner", pa.list_(pa.int32()))])
-
-
-def _shared_keys(table: pa.Table) -> pa.Table:
-    """For one bucket: per block, how many keys of each document occur in another one."""
+def _ranked_keys(table: pa.Table) -> pa.Table:
+    """For one bucket: per block, how common each of its keys is (0: held once), and the keys held more than once."""
     table = table.combine_chunks()
-    with_keys = table.filter(table["keys"].is_valid())
+    rows = table.filter(table["keys"].is_valid())
     rest = table.filter(table["keys"].is_null())
-    if not with_keys.num_rows:
+    if not rows.num_rows:
         return rest
-    column = with_keys["keys"].combine_chunks()
-    lengths = np.asarray(column.value_lengths()).astype(np.int64)
-    keys = np.asarray(column.flatten())
-    ordered = np.sort(keys)
-    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    at = np.minimum(np.searchsorted(repeated, keys), max(len(repeated) - 1, 0))
-    shared = repeated[at] == keys if len(repeated) else np.zeros(len(keys), dtype=bool)
-    owner = np.asarray(with_keys["owner"].combine_chunks().flatten())
-    ends = np.cumsum(lengths)
-    counts = [np.bincount(owner[e - k : e][shared[e - k : e]]).astype(np.int32)
-              for e, k in zip(ends.tolist(), lengths.tolist(), strict=True)]
-    done = pa.Table.from_pylist(
-        [{"bucket": 0, "block": b, "owner": c} for b, c in zip(with_keys["block"].to_pylist(), counts, strict=True)],
-        schema=_KEY_ARROW)
-    return pa.concat_tables([rest, done])
-
-
-def _profiles(table: pa.Table) -> pa.Table:
-    """Put a block's documents and its counts from all buckets together."""
-    table = table.combine_chunks()
-    docs = table.filter(table["doc_id"].is_valid()).to_pylist()[0]
-    counts = np.zeros(max(docs["owner"]) + 1, dtype=np.int64)
-    for found in table.filter(table["doc_id"].is_null())["owner"]:
-        part = np.asarray(found.values)
-        counts[: len(part)] += part
-    return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), "n": docs["n"], "total": docs["total"],
-                     "odd": docs["odd"], "shared": counts[docs["owner"]]})
-
-
-def _ordered_sets(width: int, wanted: np.ndarray):
-    """The sets of all documents whose bit is set in ``wanted``."""
+    keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in rows["keys"].to_pylist()]
+    times = np.concatenate([unpacked(t) for t in rows["times"].to_pylist()])
+    _, where = np.unique(np.concatenate(keys), return_inverse=True)
+    held = np.bincount(where, weights=times)
+    level = np.where(held > 1, np.minimum(2 * np.log2(held), 127), 0).astype(np.uint64)[where]
+    done, at = [], 0
+    for bucket, block, own in zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), keys, strict=True):
+        ranks = level[at : at + len(own)]
+        at += len(own)
+        done.append({"bucket": bucket, "block": block, "times": packed(ranks),
+                     "keys": packed(np.diff(own[ranks > 0], prepend=np.uint64(0)))})
+    return pa.concat_tables([rest, pa.Table.from_pylist(done, schema=_KEY_ARROW)])
+
+
+def _profiles(share: int):
+    """Put a block's documents and its ranked keys together.
+
+    The first document of each class that could link carries the class's
+    shared shingles, rarest first, and those with the smallest hashes.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = np.asarray(batch.column(2))
-            batch = batch.filter(pa.array((wanted[bit >> 6] >> (bit & 63)) & 1 == 1))
-            for first, last in blocks(batch.column(1)):
-                sets = shingle_sets(batch.column(1).slice(first, last - first), width)
-                lengths = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
-                grams = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), np.concatenate(sets).view(np.int64))
-                yield pa.record_batch([batch.column(0).slice(first, last - first), grams], ["doc_id", "grams"])
+    def run(table: pa.Table) -> pa.Table:
+        docs = table.filter(table["doc_id"].is_valid()).to_pylist()[0]
+        parts = table.filter(table["doc_id"].is_null()).select(["bucket", "keys", "times"]).sort_by("bucket").to_pylist()
+        n, of = np.array(docs["n"]), np.array(docs["class"])
+        grams, heads = [None] * len(n), [None] * len(n)
+        if parts:
+            level = np.concatenate([unpacked(p["times"]) for p in parts])
+            keys = np.concatenate([np.cumsum(unpacked(p["keys"]), dtype=np.uint64) for p in parts])
+            times = unpacked(docs["times"]).astype(np.int64)
+            owner = unpacked(docs["owner"])[np.repeat(level > 0, times)].astype(np.int64)
+            ranked = np.repeat((level[level > 0] << np.uint64(KEY_BITS)) | keys, times[level > 0]).view(np.int64)
+            order = np.argsort(owner, kind="stable")
+            ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=of.max() + 1))))
+            ranked = ranked[order]
+            classes, firsts = np.unique(of, return_index=True)
+            for c, i in zip(classes.tolist(), firsts.tolist(), strict=True):
+                held = ranked[ends[c] : ends[c + 1]]
+                if len(held) and 100 * len(held) >= share * n[i]:
+                    grams[i], heads[i] = np.sort(held), held[:FIRST_KEYS]
+        return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), "n": n, "total": docs["total"], "odd": docs["odd"],
+                         "grams": pa.array(grams, pa.list_(pa.int64())), "first_keys": pa.array(heads, pa.list_(pa.int64()))})
 
     return run
 
 
-def _bitmap(bits: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with all values of column ``bit`` set."""
-    words = bits.groupBy(F.expr("bit div 64").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("mask")).toArrow()
-    out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    out[np.asarray(words["word"])] = np.asarray(words["mask"])
-    return out
-
+def tree_links(probes: list[np.ndarray], probe_sizes: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray,
+               share: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs (i, j) where ``probes[i]`` and ``sets[j]`` have a Jaccard index of at least ``share`` percent.
 
-def tree_links(probe: np.ndarray, sets: list[np.ndarray], share: int) -> list[int]:
-    """Which of ``sets`` have a Jaccard index with ``probe`` of at least ``share`` percent.
-
-    All sets are ascending arrays of distinct values. The tree's nodes are
-    runs of sets with a common beginning; each stores only its own segment.
+    Arrays are ascending and distinct. They may leave out values that no other
+    set holds; the sizes count those too. ``sets`` form the tree: a node is a
+    run of sorted sets with a common beginning, and it is entered with the
+    probes that can still link there and their overlaps so far.
     """
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
     sets = [sets[i] for i in order]
-    need = [-(-share * (len(probe) + len(s)) // (100 + share)) for s in sets]
-    found: list[int] = []
-    stack = [(0, len(sets), 0, 0)]
+    length = np.array([len(s) for s in sets])
+    common = np.zeros(len(sets), dtype=np.int64)
+    for i in range(1, len(sets)):
+        short = min(length[i - 1], length[i])
+        differ = sets[i - 1][:short] != sets[i][:short]
+        common[i] = differ.argmax() if differ.any() else short
+    lacking = share * sizes[order] - (100 + share) * length
+    values = np.concatenate(probes)
+    by_value = np.argsort(values, kind="stable")
+    values, holder = values[by_value], np.repeat(np.arange(len(probes)), [len(p) for p in probes])[by_value]
+    found_i, found_j = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    stack = [(0, len(sets), 0, np.arange(len(probes)), np.zeros(len(probes), dtype=np.int64))]
     while stack:
-        first, last, depth, overlap = stack.pop()
-        low, high = sets[first], sets[last - 1]
-        common = min(len(low), len(high))
-        differ = np.flatnonzero(low[depth:common] != high[depth:common]) if last - first > 1 else ()
-        end = depth + int(differ[0]) if len(differ) else common
-        if end > depth:
-            at = np.searchsorted(probe, low[depth:end])
-            overlap += int((probe[np.minimum(at, len(probe) - 1)] == low[depth:end]).sum())
-        passed = int(np.searchsorted(probe, low[end - 1], side="right")) if end else 0
-        room = len(probe) - passed
-        live = [i for i in range(first, last) if overlap + min(room, len(sets[i]) - end) >= need[i]]
-        if not live:
+        first, last, depth, live, overlap = stack.pop()
+        end = int(common[first + 1 : last].min()) if last - first > 1 else int(length[first])
+        segment = sets[first][depth:end]
+        low, high = np.searchsorted(values, segment, "left"), np.searchsorted(values, segment, "right")
+        count = high - low
+        if count.any():
+            at = np.repeat(high - np.cumsum(count), count) + np.arange(count.sum())
+            overlap = overlap + np.bincount(holder[at], minlength=len(probes))[live]
+        reach = (100 + share) * (overlap - end) - share * probe_sizes[live]
+        may = reach >= lacking[first:last].min()
+        if not may.any():
             continue
-        begin = first
-        for i in range(first, last):
-            if len(sets[i]) == end:
-                if overlap >= need[i]:
-                    found.append(order[i])
-                begin = i + 1
-            elif i + 1 == last or sets[i + 1][end] != sets[i][end]:
-                stack.append((begin, i + 1, end, overlap))
-                begin = i + 1
-    return found
+        live, overlap, reach = live[may], overlap[may], reach[may]
+        cuts = [first, *(first + 1 + np.flatnonzero(common[first + 1 : last] == end)).tolist(), last]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if length[a] == end:
+                hits = live[reach >= lacking[a]]
+                found_i.append(hits)
+                found_j.append(np.full(len(hits), order[a]))
+            else:
+                stack.append((a, b, end, live, overlap))
+    return np.concatenate(found_i), np.concatenate(found_j)
+
+
+def _arrays(table: pa.Table) -> list[np.ndarray]:
+    return [np.asarray(g.values) for g in table["grams"].combine_chunks()]
 
 
 def _check_pairs(share: int):
     """Links among the candidate pairs of one group of sets."""
 
     def run(table: pa.Table) -> pa.Table:
-        sets = {d: np.asarray(g.values).view(np.uint64)
-                for d, g in zip(table["doc_id"].to_pylist(), table["grams"].combine_chunks(), strict=True)}
+        ids, n, sets = table["doc_id"].to_pylist(), np.asarray(table["n"]), _arrays(table)
+        row = {d: i for i, d in enumerate(ids)}
         partners: dict[int, list[int]] = {}
-        for doc, others in zip(table["doc_id"].to_pylist(), table["pivots"].to_pylist(), strict=True):
+        for i, others in enumerate(table["pivots"].to_pylist()):
             for other in others or ():
-                partners.setdefault(other, []).append(doc)
+                partners.setdefault(row[other], []).append(i)
         a, b = [], []
-        for pivot, docs in partners.items():
-            hits = tree_links(sets[pivot], [sets[d] for d in docs], share)
-            a += [pivot] * len(hits)
-            b += [docs[i] for i in hits]
+        for pivot, rows in partners.items():
+            _, hits = tree_links([sets[pivot]], n[[pivot]], [sets[i] for i in rows], n[rows], share)
+            a += [ids[pivot]] * len(hits)
+            b += [ids[rows[i]] for i in hits.tolist()]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
@@ -195,14 +217,13 @@ def _check_pairs(share: int):
 
 def _links(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     """The pairs (a, b) whose sets link, each compared in the group of its document b."""
-    size = sets.select(F.col("doc_id").alias("b"), F.size("grams").alias("n"))
-    total = pairs.join(size, "b").agg(F.sum("n")).first()[0] or 0
+    total = pairs.join(sets.select(F.col("doc_id").alias("b"), "shared"), "b").agg(F.sum("shared")).first()[0] or 0
     group = F.pmod(F.xxhash64("b"), F.lit(1 + total // GRAMS_PER_GROUP)).alias("part")
     placed = pairs.select("a", "b", group)
     wanted = (placed.select("part", F.col("b").alias("doc_id"), F.col("a").alias("pivot"))
               .unionByName(placed.select("part", F.col("a").alias("doc_id"), F.lit(None).cast("long").alias("pivot")))
               .groupBy("part", "doc_id").agg(F.collect_set("pivot").alias("pivots")))
-    return (wanted.join(sets, "doc_id").select("part", "doc_id", "pivots", "grams")
+    return (wanted.join(sets, "doc_id").select("part", "doc_id", "pivots", "n", "grams")
             .groupBy("part").applyInArrow(_check_pairs(share), "a long, b long"))
 
 
@@ -212,100 +233,58 @@ def _pivots(keys: DataFrame) -> DataFrame:
     The pivot is the document with the largest share of shingles found
     elsewhere: an original rather than one of its edited copies.
     """
-    rank = F.struct(-F.col("common"), F.xxhash64("doc_id"), "doc_id")
+    rank = F.struct(-F.col("shared") / F.col("n"), F.xxhash64("doc_id"), "doc_id")
     return (keys.groupBy("gram").agg(F.min_by("doc_id", rank).alias("pivot"), F.min("family").alias("low"),
                                      F.max("family").alias("high")).filter("low < high").select("gram", "pivot"))
 
 
-def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many values each set on the left has in common with each one on the right."""
-    sides = [np.concatenate(side) for side in (left, right)]
-    both = np.intersect1d(np.unique(sides[0]), np.unique(sides[1]), assume_unique=True)
-    common = np.zeros((len(left), len(right)), dtype=np.float32)
-    owners = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (left, right)]
-    if not len(both):
-        return common
-    places = []
-    for values, owner in zip(sides, owners, strict=True):
-        at = np.minimum(np.searchsorted(both, values), len(both) - 1)
-        held = both[at] == values
-        places.append((owner[held], at[held]))
-    for first in range(0, len(both), TILE_COLUMNS):
-        held = []
-        for side, (owner, at) in zip((left, right), places, strict=True):
-            grid = np.zeros((len(side), TILE_COLUMNS), dtype=np.float32)
-            inside = (at >= first) & (at < first + TILE_COLUMNS)
-            grid[owner[inside], at[inside] - first] = 1
-            held.append(grid)
-        common += held[0] @ held[1].T
-    return common
-
-
-def overlap_links(sets: list[np.ndarray], bound: np.ndarray, family: np.ndarray, left: np.ndarray, right: np.ndarray,
-                  share: int) -> tuple[np.ndarray, np.ndarray]:
-    """All linked pairs of different families between the sets numbered ``left`` and ``right``.
-
-    ``bound`` is the most values a set can have in common with any other. Sets
-    are taken in order of size and compared tile by tile; tiles and sets
-    without a pair that could link are passed over.
-    """
-    n = np.array([len(s) for s in sets])
-    left, right = (side[np.lexsort((bound[side], n[side]))] for side in (left, right))
-    found_i, found_j = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for a in range(0, len(left), TILE_ROWS):
-        i = left[a : a + TILE_ROWS]
-        for b in range(0, len(right), TILE_ROWS):
-            j = right[b : b + TILE_ROWS]
-            total = share * (n[i][:, None] + n[j])
-            may = ((100 + share) * np.minimum(bound[i][:, None], bound[j]) >= total) & (family[i][:, None] != family[j])
-            rows, columns = np.flatnonzero(may.any(axis=1)), np.flatnonzero(may.any(axis=0))
-            if not len(rows):
-                continue
-            common = common_counts([sets[k] for k in i[rows]], [sets[k] for k in j[columns]])
-            x, y = np.nonzero(((100 + share) * common >= total[np.ix_(rows, columns)]) & may[np.ix_(rows, columns)])
-            found_i.append(i[rows[x]])
-            found_j.append(j[columns[y]])
-    return np.concatenate(found_i), np.concatenate(found_j)
-
-
-def _check_blocks(share: int):
-    """Links within square blocks of pivot groups, thinned to as many as connect the same documents."""
+def _check_cells(share: int):
+    """Links within cells of pivot groups, thinned to as many as connect the same documents."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        pivot, low, high, chunk, ids, bound, family = (
-            np.asarray(table[c]) for c in ("pivot", "low", "high", "chunk", "doc_id", "shared", "family"))
-        grams = table["grams"].combine_chunks()
-        order = np.lexsort((high, low, pivot))
-        cut = np.flatnonzero((np.diff(pivot[order]) != 0) | (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)) + 1
-        a, b = [], []
+        pivot, i, j, probe, target, ids, n = (
+            np.asarray(table[c]) for c in ("pivot", "i", "j", "probe", "target", "doc_id", "n"))
+        sets = _arrays(table)
+        order = np.lexsort((j, i, pivot))
+        cut = np.flatnonzero((np.diff(pivot[order]) != 0) | (np.diff(i[order]) != 0) | (np.diff(j[order]) != 0)) + 1
+        a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for rows in np.split(order, cut):
-            sets = [np.asarray(grams[i].values) for i in rows.tolist()]
-            left, right = (np.flatnonzero(chunk[rows] == side[rows[0]]) for side in (low, high))
-            if len(rows) < 2 or not len(left) or not len(right):
+            left, right = np.flatnonzero(probe[rows] == i[rows]), np.flatnonzero(target[rows] == j[rows])
+            if not len(left) or not len(right):
                 continue
-            i, j = overlap_links(sets, bound[rows], family[rows], left, right, share)
-            label = spread_labels(len(rows), i, j)
+            x, y = tree_links([sets[k] for k in rows[left]], n[rows[left]], [sets[k] for k in rows[right]], n[rows[right]], share)
+            label = spread_labels(len(rows), left[x], right[y])
             moved = np.flatnonzero(label != np.arange(len(rows)))
             a.append(ids[rows[label[moved]]])
             b.append(ids[rows[moved]])
-        none = [np.zeros(0, dtype=np.int64)]
-        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
 
 
 def _links_within_groups(members: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """Links among all documents of each pivot's group (pivot, doc_id, n, shared, family)."""
-    sizes = members.groupBy("pivot").agg(F.sum("n").alias("grams"))
-    total = members.agg(F.sum("n")).first()[0] or 0
-    chunks = (1 + F.expr(f"grams div {GRAMS_PER_BLOCK}")).cast("int")
-    placed = (members.join(sizes.select("pivot", chunks.alias("chunks")), "pivot")
-              .withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .select("pivot", "doc_id", "shared", "family", "chunk", F.least("chunk", "with").alias("low"), F.greatest("chunk", "with").alias("high")))
-    part = F.pmod(F.xxhash64("pivot", "low", "high"), F.lit(1 + total // GRAMS_PER_GROUP)).alias("part")
-    return placed.join(sets, "doc_id").select("*", part).groupBy("part").applyInArrow(_check_blocks(share), "a long, b long")
+    """Links in each pivot's group (pivot, doc_id, shared, family) between all its documents and those outside its largest family.
+
+    A large group is dealt into cells of bounded size: the documents outside
+    the largest family by rows, all documents by columns.
+    """
+    families = members.groupBy("pivot", "family").agg(F.sum("shared").alias("grams"))
+    groups = families.groupBy("pivot").agg(
+        F.max_by("family", F.struct("grams", "family")).alias("main"),
+        F.expr(f"1 + (sum(grams) - max(grams)) div {GRAMS_PER_CELL}").alias("rows"),
+        F.expr(f"1 + sum(grams) div {GRAMS_PER_CELL}").alias("columns"))
+    total = members.agg(F.sum("shared")).first()[0] or 0
+    place = F.xxhash64("doc_id")
+    row = F.when(F.col("family") != F.col("main"), F.pmod(place, F.col("rows"))).otherwise(-1)
+    cells = F.expr("""array_union(transform(sequence(0, rows - 1), r -> struct(r as i, target as j)),
+        if(probe < 0, array(), transform(sequence(0, columns - 1), c -> struct(probe as i, c as j))))""")
+    placed = (members.join(groups, "pivot").withColumn("probe", row)
+              .withColumn("target", F.pmod(place, F.col("columns")))
+              .select("pivot", "doc_id", "probe", "target", F.inline(cells)))
+    part = F.pmod(F.xxhash64("pivot", "i", "j"), F.lit(1 + total // GRAMS_PER_GROUP)).alias("part")
+    return (placed.join(sets.select("doc_id", "n", "grams"), "doc_id").select("*", part)
+            .groupBy("part").applyInArrow(_check_cells(share), "a long, b long"))
 
 
 def _merged(family: DataFrame, links: DataFrame) -> DataFrame:
@@ -322,15 +301,13 @@ def _merged(family: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                      share: int = 75, first_keys: int = 4) -> DataFrame:
+                      share: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard index of at least ``share`` percent.
 
     Returns one row per document: doc_id, n_shingles, component_id (the
     smallest id reachable by links, itself included). Null, empty and blank
     texts have no shingles and link with nothing. Rows with a null id are left
     out; ids must be distinct. Other columns of ``docs`` are ignored.
-    ``first_keys`` only sets how families of near copies are joined early; it
-    does not change the result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter(
         "doc_id is not null")
@@ -338,30 +315,24 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     buckets = 1 + volume // (6 * KEYS_PER_BUCKET)
     profile = saved(
         docs.mapInArrow(_key_rows(width, buckets), _KEY_TYPE)
-        .groupBy("bucket").applyInArrow(_shared_keys, _KEY_TYPE)
-        .groupBy("block").applyInArrow(_profiles, "doc_id long, n long, total long, odd long, shared long"),
-        "shingles")
+        .groupBy("bucket").applyInArrow(_ranked_keys, _KEY_TYPE)
+        .groupBy("block").applyInArrow(_profiles(share), _PROFILE_TYPE), "shingles")
     classes = saved(profile.groupBy("n", "total", "odd").agg(
-        F.min("doc_id").alias("first_id"), F.max("shared").alias("shared")), "shingles")
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
-    alive = classes.filter(f"n > 0 and 100 * shared >= {share} * n").select(
-        F.col("first_id").alias("doc_id"), "n", F.least("shared", "n").alias("shared"), (F.col("shared") / F.col("n")).alias("common"))
-    # The filter is of fixed size, so it may let more documents through; those have no links.
-    sets = saved(docs.select("doc_id", "text", bit).mapInArrow(
-        _ordered_sets(width, _bitmap(alive.select(bit))), "doc_id long, grams array<long>"), "shingles")
-
-    early = sets.select("doc_id", F.explode(F.slice("grams", 1, first_keys)).alias("gram")).join(alive, "doc_id")
-    early = early.withColumn("family", F.col("doc_id"))
+        F.min("doc_id").alias("first_id"), F.min(F.when(F.col("grams").isNotNull(), F.col("doc_id"))).alias("holder")), "shingles")
+    holders = classes.filter("holder is not null").select(F.col("holder").alias("doc_id"), "first_id")
+    sets = saved(profile.filter("grams is not null").join(holders, "doc_id").select(
+        F.col("first_id").alias("doc_id"), "n", F.size("grams").alias("shared"), "grams", "first_keys"), "shingles")
+
+    early = sets.select("doc_id", "n", "shared", F.col("doc_id").alias("family"), F.explode("first_keys").alias("gram"))
     pairs = (early.join(_pivots(early), "gram").filter("doc_id <> pivot")
              .groupBy(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("hits"))
              .groupBy("b").agg(F.max_by("a", F.struct("hits", "a")).alias("a")))
     links = saved(_links(saved(pairs, "shingles"), sets, share), "shingles")
-    family = saved(_merged(alive.select("doc_id", F.col("doc_id").alias("family")), links), "shingles")
+    family = saved(_merged(sets.select("doc_id", F.col("doc_id").alias("family")), links), "shingles")
 
-    n = F.size("grams")
-    prefix = F.slice("grams", 1, n - F.ceil(n * share / 100).cast("int") + 1)
-    keys = saved(sets.select("doc_id", F.explode(prefix).alias("gram")).join(alive.join(family, "doc_id"), "doc_id"), "shingles")
-    members = saved(keys.join(_pivots(keys), "gram").select("pivot", "doc_id", "n", "shared", "family").distinct(), "shingles")
+    prefix = F.expr(f"slice(grams, 1, cast(shared - ({share} * n + 99) div 100 + 1 as int))")
+    keys = saved(sets.select("doc_id", "n", "shared", F.explode(prefix).alias("gram")).join(family, "doc_id"), "shingles")
+    members = saved(keys.join(_pivots(keys), "gram").select("pivot", "doc_id", "shared", "family").distinct(), "shingles")
     links = links.unionByName(_links_within_groups(members, sets, share))
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     member = classes.join(groups, "first_id", "left").select(

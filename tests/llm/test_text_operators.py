@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from knightwatch.llm import language_model
+from knightwatch.llm import language_model, ngram_join
 from knightwatch.llm.bpe import PATTERN, read_ranks, tokenize
 from knightwatch.llm.embeddings import near_vectors
 from knightwatch.llm.fingerprints import NEAR_COPY_BITS, neighbour_fingerprints, within_radius
@@ -69,9 +69,30 @@ def test_similarity_groups_equal_brute_force(docs):
 
 def test_tree_finds_what_set_operations_find():
     draw = np.random.default_rng(5)
-    sets = [np.unique(draw.integers(0, 40, draw.integers(5, 40))).astype(np.uint64) for _ in range(200)]
-    want = [i for i, s in enumerate(sets) if 100 * len(np.intersect1d(s, sets[0])) >= 75 * len(np.union1d(s, sets[0]))]
-    assert sorted(tree_links(sets[0], sets, 75)) == want
+    sets = [np.unique(draw.integers(0, 40, draw.integers(5, 40))) for _ in range(200)]
+    size = np.array([len(s) for s in sets])
+    want = {(i, j) for i in range(50) for j, s in enumerate(sets)
+            if 100 * len(np.intersect1d(s, sets[i])) >= 75 * len(np.union1d(s, sets[i]))}
+    i, j = tree_links(sets[:50], size[:50], sets, size, 75)
+    assert len(i) == len(want) and set(zip(i.tolist(), j.tolist(), strict=True)) == want
+
+
+def test_passage_found_in_all_documents_links_only_near_copies(spark, monkeypatch):
+    """Made-up texts that share one passage, some with an edited copy; small cells, so that groups are divided."""
+    monkeypatch.setattr(ngram_join, "GRAMS_PER_CELL", 500)
+    monkeypatch.setattr(ngram_join, "GRAMS_PER_GROUP", 2000)
+    passage, rows = prose(7, 90), []
+    for k in range(60):
+        words = passage + prose(1000 + k, 8 + k)
+        rows += [(3 * k, " ".join(words)), (3 * k + 1, " ".join(words[:-3])), (3 * k + 2, " ".join(passage[k:] + words[-8:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {d: shingles(t) for d, t in rows}
+    group = {d: d for d in sets}
+    linked = [(a, b) for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in linked):
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    assert {r["doc_id"]: r["component_id"] for r in similarity_groups(docs).collect()} == group
 
 
 def test_tokens_equal_the_library_and_decode_to_the_text(docs):
