@@ -2,10 +2,11 @@
 
 Both models are bigram models over one vocabulary of hashed words, with the
 uniform distribution mixed in. The background is all documents, the target the
-documents that meet a given condition. Tokens are shuffled once, by their context word,
-to where the counts are; what returns is two sums per document. Context words
-frequent enough to weigh down one bucket are counted beforehand, and their
-tokens are spread by the whole bigram.
+documents that meet a given condition. What is shuffled are counts: each block
+of documents sends every distinct word pair once, to where its first word is
+counted, and gets back how often both occur. First words frequent enough to
+weigh down one bucket are counted beforehand, and their pairs are spread by the
+whole pair.
 """
 
 from __future__ import annotations
@@ -19,18 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knightwatch.llm.components import saved
-from knightwatch.llm.text import blocks, mix, words
+from knightwatch.llm.text import blocks, mix, packed, unpacked, words
 
 VOCABULARY_BITS = 24
 TOKENS_PER_BUCKET = 1_500_000
 FREQUENT_SHARE = 1 / 2048
 BITMAP_WORDS = 1 << 19
-_TYPE = ("bucket long, block long, doc_id array<long>, n array<long>, low array<int>, high array<short>, "
-         "doc array<int>, run array<int>, target array<boolean>, near array<double>, far array<double>")
+_TYPE = ("bucket long, block long, doc_id array<long>, n array<long>, target array<boolean>, owner binary, "
+         "times binary, keys binary, near binary, far_context binary, near_context binary")
 _ARROW = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())),
-                    ("n", pa.list_(pa.int64())), ("low", pa.list_(pa.int32())), ("high", pa.list_(pa.int16())),
-                    ("doc", pa.list_(pa.int32())), ("run", pa.list_(pa.int32())), ("target", pa.list_(pa.bool_())),
-                    ("near", pa.list_(pa.float64())), ("far", pa.list_(pa.float64()))])
+                    ("n", pa.list_(pa.int64())), ("target", pa.list_(pa.bool_())),
+                    *((c, pa.binary()) for c in ("owner", "times", "keys", "near", "far_context", "near_context"))])
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,8 +62,8 @@ def _frequent(known: np.ndarray | None):
     return run
 
 
-def _spread(buckets: int, frequent: np.ndarray):
-    """A block's tokens by bucket."""
+def _pair_rows(buckets: int, frequent: np.ndarray):
+    """Per block: its documents and who holds which word pair; and each distinct pair once, with its counts, by bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
@@ -71,41 +71,46 @@ def _spread(buckets: int, frequent: np.ndarray):
             for first, last in blocks(batch.column(1)):
                 part = batch.slice(first, last - first)
                 token, context, at = _tokens(part.column(1))
-                key = context << VOCABULARY_BITS | token
-                bucket = mix(np.where(np.isin(context, frequent), key, context).astype(np.uint64)) % np.uint64(buckets)
-                order = np.argsort(bucket.astype(np.uint32), kind="stable")
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                doc = np.repeat(np.arange(last - first, dtype=np.int32), np.diff(at))
                 target = np.asarray(part.column(2).to_numpy(zero_copy_only=False), dtype=bool)
-                rows = [{"bucket": block % buckets, "block": block, "doc_id": part.column(0).to_pylist(), "n": np.diff(at)}]
+                pairs = context << VOCABULARY_BITS | token
+                order = np.argsort(pairs, kind="stable")
+                doc = np.repeat(np.arange(last - first), np.diff(at))[order]
+                keys, start, times = np.unique(pairs[order], return_index=True, return_counts=True)
+                near = np.diff(np.concatenate(([0], np.cumsum(target[doc])))[np.append(start, len(doc))])
+                context = keys >> VOCABULARY_BITS
+                bucket = mix(np.where(np.isin(context, frequent), keys, context).astype(np.uint64)) % np.uint64(buckets)
+                dealt = np.argsort(bucket, kind="stable")
+                keys, start, times, near = keys[dealt], start[dealt], times[dealt], near[dealt]
+                owner = doc[np.repeat(start - np.cumsum(times) + times, times) + np.arange(len(doc))]
+                rows = [{"bucket": block % buckets, "block": block, "doc_id": part.column(0).to_pylist(), "n": np.diff(at),
+                         "target": target, "owner": packed(owner), "times": packed(times)}]
+                ends = np.searchsorted(bucket[dealt], np.arange(buckets + 1, dtype=np.uint64))
                 for b in np.flatnonzero(np.diff(ends)).tolist():
-                    at_b = order[ends[b] : ends[b + 1]]
-                    owner, start = np.unique(doc[at_b], return_index=True)
-                    rows.append({"bucket": b, "block": block, "low": key[at_b].astype(np.uint32).view(np.int32),
-                                 "high": (key[at_b] >> 32).astype(np.uint16).view(np.int16), "doc": owner,
-                                 "run": np.diff(start, append=len(at_b)).astype(np.int32), "target": target[owner]})
+                    own = slice(ends[b], ends[b + 1])
+                    rows.append({"bucket": b, "block": block, "keys": packed(np.diff(keys[own], prepend=0)),
+                                 "times": packed(times[own]), "near": packed(near[own])})
                 yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
                 block += 1
 
     return run
 
 
-def _losses(frequent: np.ndarray, far_of: np.ndarray, near_of: np.ndarray, mass: float):
-    """Losses of one bucket's tokens, summed by document. A token does not count as evidence for itself."""
+def _pair_counts(frequent: np.ndarray, far_of: np.ndarray, near_of: np.ndarray):
+    """For one bucket: how often each block's pairs and their first words occur in all documents and in the target."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        docs, rest = table.filter(table["low"].is_null()), table.filter(table["low"].is_valid())
+        docs, rest = table.filter(table["keys"].is_null()), table.filter(table["keys"].is_valid())
         if not rest.num_rows:
             return docs
-        flat = {c: np.asarray(rest[c].combine_chunks().flatten().to_numpy(zero_copy_only=False))
-                for c in ("low", "high", "doc", "run", "target")}
-        key = flat["high"].view(np.uint16).astype(np.int64) << 32 | flat["low"].view(np.uint32)
-        own = np.repeat(flat["target"], flat["run"]).astype(np.int64)
+        keys = [np.cumsum(unpacked(k), dtype=np.uint64).view(np.int64) for k in rest["keys"].to_pylist()]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        key = np.concatenate(keys)
+        times, own = (np.concatenate([unpacked(v) for v in rest[c].to_pylist()]) for c in ("times", "near"))
 
-        def counted(value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            _, where, every = np.unique(value, return_inverse=True, return_counts=True)
-            return every[where], np.bincount(where, own)[where]
+        def counted(value: np.ndarray) -> list[np.ndarray]:
+            _, where = np.unique(value, return_inverse=True)
+            return [np.bincount(where, weight)[where].astype(np.int64) for weight in (times, own)]
 
         far_pair, near_pair = counted(key)
         context = key >> VOCABULARY_BITS
@@ -114,33 +119,39 @@ def _losses(frequent: np.ndarray, far_of: np.ndarray, near_of: np.ndarray, mass:
             at = np.minimum(np.searchsorted(frequent, context), len(frequent) - 1)
             known = frequent[at] == context
             far, near = np.where(known, far_of[at], far), np.where(known, near_of[at], near)
-        uniform = mass / (1 << VOCABULARY_BITS)
-        far_loss = np.log(far - 1 + mass) - np.log(far_pair - 1 + uniform)
-        near_loss = np.log(near - own + mass) - np.log(near_pair - own + uniform)
-        start = np.concatenate(([0], np.cumsum(flat["run"])[:-1]))
-        far_sum, near_sum = np.add.reduceat(far_loss, start), np.add.reduceat(near_loss, start)
-        size = np.asarray(rest["doc"].combine_chunks().value_lengths())
-        cuts = np.cumsum(size)[:-1]
-        rows = [{"bucket": 0, "block": b, "doc": d, "near": x, "far": y} for b, d, x, y in zip(
-            rest["block"].to_pylist(), *(np.split(v, cuts) for v in (flat["doc"], near_sum, far_sum)), strict=True)]
+        rows = [{"bucket": bucket, "block": block, "times": packed(a), "near": packed(b), "far_context": packed(c), "near_context": packed(d)}
+                for bucket, block, a, b, c, d in zip(rest["bucket"].to_pylist(), rest["block"].to_pylist(), *(
+                    np.split(v, cuts) for v in (far_pair, near_pair, far, near)), strict=True)]
         return pa.concat_tables([docs, pa.Table.from_pylist(rows, schema=_ARROW)])
 
     return run
 
 
-def _scores(table: pa.Table) -> pa.Table:
-    """Put a block's documents and the sums from all buckets together."""
-    table = table.combine_chunks()
-    docs = table.filter(table["doc_id"].is_valid()).to_pylist()[0]
-    n = np.array(docs["n"], dtype=np.int64)
-    near, far = np.zeros(len(n)), np.zeros(len(n))
-    rest = table.filter(table["doc_id"].is_null())
-    if rest.num_rows:
-        doc, x, y = (np.asarray(rest[c].combine_chunks().flatten()) for c in ("doc", "near", "far"))
-        near, far = np.bincount(doc, x, len(n)), np.bincount(doc, y, len(n))
-    some = np.maximum(n, 1)
-    return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), "n_tokens": n, "target_loss": near / some,
-                     "background_loss": far / some})
+def _scores(mass: float):
+    """Mean losses of a block's documents from the counts of all buckets. A token does not count as evidence for itself."""
+    uniform = mass / (1 << VOCABULARY_BITS)
+
+    def run(table: pa.Table) -> pa.Table:
+        docs = table.filter(table["doc_id"].is_valid()).to_pylist()[0]
+        rest = table.filter(table["doc_id"].is_null()).sort_by("bucket")
+        n = np.array(docs["n"], dtype=np.int64)
+        near_sum, far_sum = np.zeros(len(n)), np.zeros(len(n))
+        if rest.num_rows:
+            far_pair, near_pair, far, near = (
+                np.concatenate([unpacked(v) for v in rest[c].to_pylist()]).astype(np.int64)
+                for c in ("times", "near", "far_context", "near_context"))
+            times, owner = unpacked(docs["times"]).astype(np.int64), unpacked(docs["owner"]).astype(np.int64)
+            far_loss = np.log(far - 1 + mass) - np.log(far_pair - 1 + uniform)
+            outside, inside = (np.log(np.maximum(near - own, 0) + mass) - np.log(np.maximum(near_pair - own, 0) + uniform)
+                               for own in (0, 1))
+            far_sum = np.bincount(owner, np.repeat(far_loss, times), len(n))
+            target = np.array(docs["target"], dtype=bool)
+            near_sum = np.where(target, *(np.bincount(owner, np.repeat(v, times), len(n)) for v in (inside, outside)))
+        some = np.maximum(n, 1)
+        return pa.table({"doc_id": pa.array(docs["doc_id"], pa.int64()), "n_tokens": n, "target_loss": near_sum / some,
+                         "background_loss": far_sum / some})
+
+    return run
 
 
 def mark_documents(docs: DataFrame, ids: DataFrame, name: str = "target") -> DataFrame:
@@ -186,10 +197,10 @@ def cross_entropy_difference(docs: DataFrame, target: Column, mass: float = 50.0
     often = np.array([r["word"] for r in counts(None).filter(F.col("far") >= total).select("word").collect()], dtype=np.int64)
     rows = sorted(tuple(r) for r in counts(often).collect()) if len(often) else []
     frequent, far_of, near_of = (np.array([r[i] for r in rows], dtype=np.int64) for i in range(3))
-    scored = (docs.mapInArrow(_spread(1 + volume // (6 * TOKENS_PER_BUCKET), frequent), _TYPE)
-              .groupBy("bucket").applyInArrow(_losses(frequent, far_of, near_of, mass), _TYPE)
+    scored = (docs.mapInArrow(_pair_rows(1 + volume // (6 * TOKENS_PER_BUCKET), frequent), _TYPE)
+              .groupBy("bucket").applyInArrow(_pair_counts(frequent, far_of, near_of), _TYPE)
               .groupBy("block").applyInArrow(
-                  _scores, "doc_id long, n_tokens long, target_loss double, background_loss double"))
+                  _scores(mass), "doc_id long, n_tokens long, target_loss double, background_loss double"))
     near, far = (F.when(F.col("n_tokens") > 0, F.col(c)) for c in ("target_loss", "background_loss"))
     return scored.select("doc_id", "n_tokens", near.alias("target_loss"), far.alias("background_loss"),
                          (near - far).alias("score"))

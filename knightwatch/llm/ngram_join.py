@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knightwatch.llm.components import connected_components, saved, spread_labels
-from knightwatch.llm.text import blocks, shingle_sets
+from knightwatch.llm.text import blocks, packed, shingle_sets, unpacked
 
 KEYS_PER_BUCKET = 1_500_000
 GRAMS_PER_GROUP = 1_000_000
@@ -45,19 +45,6 @@ _KEY_ARROW = pa.schema([("bucket", pa.int64()), ("block", pa.int64()),
 _PROFILE_TYPE = "doc_id long, n long, total long, odd long, grams array<long>, first_keys array<long>"
 
 
-def packed(values: np.ndarray) -> bytes:
-    """Non-negative integers as compressed bytes, all lowest bytes first."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    """The integers that ``packed`` was given."""
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
-
-
 def _key_rows(width: int, buckets: int):
     """Per block of documents: its sizes, signatures and who holds which key; and its distinct keys by bucket."""
     edges = np.array([(b << KEY_BITS) // buckets for b in range(1, buckets)], dtype=np.uint64)
@@ -328,7 +315,7 @@ def similarity_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .groupBy(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("hits"))
              .groupBy("b").agg(F.max_by("a", F.struct("hits", "a")).alias("a")))
     links = saved(_links(saved(pairs, "shingles"), sets, share), "shingles")
-    family = saved(_merged(sets.select("doc_id", F.col("doc_id").alias("family")), links), "shingles")
+    family = saved(_merged(sets.select("doc_id", F.col("doc_id").alias("family")).distinct(), links), "shingles")
 
     prefix = F.expr(f"slice(grams, 1, cast(shared - ({share} * n + 99) div 100 + 1 as int))")
     keys = saved(sets.select("doc_id", "n", "shared", F.explode(prefix).alias("gram")).join(family, "doc_id"), "shingles")
