@@ -105,6 +105,24 @@ def test_stream_equals_batch(spark, tmp_path):
                   for r in LS.read_predictions(spark, again).collect()) == streamed
 
 
+def test_stream_reads_a_table_of_one_file_or_of_parts(spark, tmp_path):
+    import shutil
+
+    from knightwatch.plans import live_jobs
+
+    answers = spark.createDataFrame([(1, "f1 b KQkq - 0 1", "{}")], "response_id long, fen string, payload string")
+    answers = answers.withColumn("fetched_at", F.lit("2026-11-01").cast("timestamp"))
+    feed(spark).repartition(3).write.parquet(f"{tmp_path}/parts/live_lines.parquet")
+    feed(spark).coalesce(1).write.parquet(f"{tmp_path}/lines")
+    (tmp_path / "single").mkdir()
+    shutil.copy(next((tmp_path / "lines").glob("part-*")), tmp_path / "single" / "live_lines.parquet")
+    for kind in ("parts", "single"):
+        answers.write.parquet(f"{tmp_path}/{kind}/cloud_responses.parquet")
+        paths = live_jobs.live_scoring_run(spark, f"{tmp_path}/{kind}", None, f"{tmp_path}/out_{kind}")
+        found = sorted((r.game_id, r.turn, r.side_to_move, r.ply) for r in LS.read_predictions(spark, paths).collect())
+        assert found == [("g1", 1, "black", 1), ("g1", 1, "white", 2)]
+
+
 def test_stream_keeps_everything_after_pauses_gaps_late_lines_and_restarts(spark, tmp_path):
     """Made-up lines of one game, delivered in four runs that each resume from the stored state."""
     header = json.dumps({"id": "p", "players": {"white": {"rating": 2500}, "black": {"rating": 2400}}})
