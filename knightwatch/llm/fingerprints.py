@@ -2,10 +2,8 @@
 
 A document's terms are its pairs of neighbouring words; each votes on all 128
 bits with the signs of its hash and a weight that grows with the logarithm of
-its count. For the search, the 128 bits are dealt several times over into six
-sets. Each set makes a table keyed by its bits, in which queries look up their
-own key and those that differ in one bit. Up to 11 differing bits, this finds
-every pair; above, nearly all, as each table is another chance.
+its count. The search counts the differing bits of every query with every
+different fingerprint, in blocks, so it misses no pair within the radius.
 """
 
 from __future__ import annotations
@@ -25,7 +23,8 @@ RANGE_BYTES = 16_000_000
 BITS = 128
 #: Texts that share three quarters of their five-word shingles differ in up to 24 bits, unrelated ones in 33 or more.
 NEAR_COPY_BITS = 24
-DEALS = 3
+#: Fingerprints and queries that one task compares at a time.
+BLOCK, QUERY_BLOCK = 50_000, 500_000
 
 
 def fingerprints(texts: list[str]) -> np.ndarray:
@@ -107,16 +106,19 @@ def neighbour_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: st
                                        "edited_fingerprint string, near_edited double, near_next double")
 
 
-def _key_bits() -> list[list[int]]:
-    """The bits that key each table: every deal cuts a random order of all bits into six sets."""
-    draw = np.random.default_rng(0)
-    return [part.tolist() for _ in range(DEALS) for part in np.array_split(draw.permutation(BITS), 6)]
-
-
-def _halves(bits: list[int]) -> tuple[int, int]:
-    """Two signed 64-bit numbers with the given bits set."""
-    value = sum(1 << b for b in bits)
-    return tuple(int(np.uint64(x).astype(np.int64)) for x in (value >> 64, value & (1 << 64) - 1))
+def _near_pairs(radius: int):
+    """Compares all queries (a, b) of a group with all its fingerprints (other_a, other_b)."""
+    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        a, b, other_a, other_b = (t.column(c).to_numpy().view(np.uint64) for t, c in (
+            (asked, "a"), (asked, "b"), (held, "other_a"), (held, "other_b")))
+        query, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(len(a)):
+            near = np.flatnonzero(np.bitwise_count(other_a ^ a[i]) + np.bitwise_count(other_b ^ b[i]) <= radius)
+            query.append(np.full(len(near), i))
+            other.append(near)
+        asked, held = asked.take(np.concatenate(query)), held.take(np.concatenate(other))
+        return pa.table({"a": asked["a"], "b": asked["b"], "other_a": held["other_a"], "other_b": held["other_b"]})
+    return run
 
 
 def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> DataFrame:
@@ -127,26 +129,19 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
     (their ids, ascending). Equal fingerprints are compared once; null ones are
     left out.
     """
-    spark = prints.sparkSession
     half = lambda i: F.conv(F.substring("fingerprint", i, 16), 16, -10).cast("long")
-    masks = [_halves(bits) for bits in _key_bits()]
-    tables = spark.createDataFrame([(t, *mask) for t, mask in enumerate(masks)], "table int, mask_a long, mask_b long")
-    flips = spark.createDataFrame([(t, *masks[t], *_halves(flip)) for t, bits in enumerate(_key_bits())
-                                   for flip in ([], *([b] for b in bits))],
-                                  "table int, mask_a long, mask_b long, flip_a long, flip_b long")
     ids = (prints.filter("fingerprint is not null").groupBy("fingerprint").agg(F.collect_list("doc_id").alias("ids"))
            .select(half(1).alias("other_a"), half(17).alias("other_b"), "ids"))
-    held = ids.select("other_a", "other_b").crossJoin(F.broadcast(tables)).selectExpr(
-        "xxhash64(table, other_a & mask_a, other_b & mask_b) as key", "other_a", "other_b")
-    asked = (queries.filter("fingerprint is not null").select("fingerprint").distinct()
-             .select(half(1).alias("a"), half(17).alias("b")).crossJoin(F.broadcast(flips)).selectExpr(
-                 "xxhash64(table, (a ^ flip_a) & mask_a, (b ^ flip_b) & mask_b) as key", "table", "a", "b"))
-    differ = lambda a, b: F.bit_count(F.col("a").bitwiseXOR(F.col("other_a")).bitwiseAND(F.lit(a))) + F.bit_count(
-        F.col("b").bitwiseXOR(F.col("other_b")).bitwiseAND(F.lit(b)))
-    # Several tables may find a pair; it counts in the first of them.
-    first = F.least(*(F.when(differ(*mask) <= 1, t) for t, mask in enumerate(masks)))
-    found = asked.join(held, "key").filter((differ(-1, -1) <= radius) & (first == F.col("table")))
-    near = (found.select("a", "b", "other_a", "other_b").join(ids, ["other_a", "other_b"])
+    asked = queries.filter("fingerprint is not null").select("fingerprint").distinct().select(half(1).alias("a"), half(17).alias("b"))
+    blocks, query_blocks = 1 + prints.count() // BLOCK, 1 + queries.count() // QUERY_BLOCK
+    # Every block of queries meets every block of fingerprints in one group.
+    asked = asked.select("a", "b", F.pmod(F.hash("a", "b"), F.lit(query_blocks)).alias("query_block"),
+                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    held = ids.select("other_a", "other_b", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
+                      F.pmod(F.hash("other_a", "other_b"), F.lit(blocks)).alias("block"))
+    found = asked.groupBy("block", "query_block").cogroup(held.groupBy("block", "query_block")).applyInArrow(
+        _near_pairs(radius), "a long, b long, other_a long, other_b long")
+    near = (found.join(ids, ["other_a", "other_b"])
             .groupBy("a", "b").agg(F.array_sort(F.flatten(F.collect_list("ids"))).alias("near_ids")))
     digits = F.lower(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in ("a", "b"))))
     return near.select(digits.alias("fingerprint"), F.size("near_ids").cast("long").alias("n_near"), "near_ids")

@@ -141,6 +141,19 @@ def test_equal_texts_share_a_shard_unless_they_outweigh_it(spark):
     assert max(sizes) - min(sizes) <= 200, sizes
 
 
+def test_radius_search_misses_no_pair(spark):
+    import random
+
+    draw = random.Random(1)
+    rows = []  # made-up fingerprints, each with a copy that differs in exactly 24 bits
+    for i in range(200):
+        code = draw.getrandbits(128)
+        rows += [(2 * i, code), (2 * i + 1, code ^ sum(1 << bit for bit in draw.sample(range(128), 24)))]
+    prints = spark.createDataFrame([(i, f"{code:032x}") for i, code in rows], "doc_id long, fingerprint string")
+    found = {r["fingerprint"]: r["near_ids"] for r in within_radius(prints.filter("doc_id % 2 = 0"), prints, 24).collect()}
+    assert found == {f"{code:032x}": [i, i + 1] for i, code in rows if i % 2 == 0}
+
+
 def test_edited_text_and_radius_search(docs):
     got = {r["doc_id"]: r for r in neighbour_fingerprints(docs).collect()}
     assert len(got) == docs.count()
@@ -167,7 +180,7 @@ def test_edited_copies_are_found_by_their_ids(spark):
     near = {r["fingerprint"]: set(r["near_ids"]) for r in within_radius(prints, prints, NEAR_COPY_BITS).collect()}
     code = {d: int(r["fingerprint"], 16) for d, r in got.items()}
     pairs = [(i, j) for i in code for j in code if i != j and (code[i] ^ code[j]).bit_count() <= NEAR_COPY_BITS]
-    assert sum(j in near[got[i]["fingerprint"]] for i, j in pairs) >= 0.9 * len(pairs) > 600
+    assert sum(j in near[got[i]["fingerprint"]] for i, j in pairs) == len(pairs) > 600
 
 
 def test_vectors_link_as_by_brute_force(spark):
