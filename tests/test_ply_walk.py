@@ -141,3 +141,16 @@ def test_sample_summaries_equal_walk_over_the_quota(spark, data_root, folder):
     assert [g[:5] for g in got_preview] == [w[:5] for w in want_preview]
     assert all((g[5] is None) == (w[5] is None) and (g[5] is None or abs(g[5] - w[5]) < 1e-6)
                for g, w in zip(got_preview, want_preview))
+
+def test_replay_hands_on_few_games_at_a_time():
+    """A worker's memory depends on the games it replays at once, not on those in its partition."""
+    import pyarrow as pa
+
+    from knightwatch.operators.positions import _replay_batches
+
+    moves = [{"san": san, "cmt": None} for san in ("e4", "e5", "Nf3", "Nc6")]  # made-up games
+    games = pa.RecordBatch.from_pylist(
+        [{"record_id": i, "fen_tag": None, "variant": None, "moves": moves} for i in range(1050)])
+    done = list(_replay_batches(["record_id"])([games]))
+    assert max(b.num_rows for b in done) <= 400
+    assert [i for b in done for i in b["record_id"].to_pylist()] == [i for i in range(1050) for _ in moves]
