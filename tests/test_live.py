@@ -122,6 +122,7 @@ def test_stream_reads_a_table_of_one_file_or_of_parts(spark, tmp_path):
         found = sorted((r.game_id, r.turn, r.side_to_move, r.ply) for r in LS.read_predictions(spark, paths).collect())
         assert found == [("g1", 1, "black", 1), ("g1", 1, "white", 2)]
         assert {(r.game_id, r.seq) for r in LS.read_rejects(spark, paths).collect()} == {("g1", 5), ("g1", 8), ("g2", 3)}
+        assert {tuple(r) for r in LS.read_summary(spark, paths).collect()} == {("g1", 3, 2, 8), ("g2", 1, 1, 3)}
 
 
 def test_stream_keeps_everything_after_pauses_gaps_late_lines_and_restarts(spark, tmp_path):
