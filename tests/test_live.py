@@ -108,6 +108,7 @@ def test_stream_equals_batch(spark, tmp_path):
 def test_stream_reads_a_table_of_one_file_or_of_parts(spark, tmp_path):
     import shutil
 
+    from knightwatch.operators import serving
     from knightwatch.plans import live_jobs
 
     answers = spark.createDataFrame([(1, "f1 b KQkq - 0 1", "{}")], "response_id long, fen string, payload string")
@@ -123,6 +124,9 @@ def test_stream_reads_a_table_of_one_file_or_of_parts(spark, tmp_path):
         assert found == [("g1", 1, "black", 1), ("g1", 1, "white", 2)]
         assert {(r.game_id, r.seq) for r in LS.read_rejects(spark, paths).collect()} == {("g1", 5), ("g1", 8), ("g2", 3)}
         assert {tuple(r) for r in LS.read_summary(spark, paths).collect()} == {("g1", 3, 2, 8), ("g2", 1, 1, 3)}
+        stored = LS.stored_predictions(spark, paths)
+        log = serving.write_log(stored, f"{tmp_path}/log_{kind}")
+        assert {(r.game_id, r.seq) for r in log.collect()} == {("g1", 3), ("g1", 7)}
 
 
 def test_stream_keeps_everything_after_pauses_gaps_late_lines_and_restarts(spark, tmp_path):
