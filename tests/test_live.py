@@ -127,6 +127,8 @@ def test_stream_reads_a_table_of_one_file_or_of_parts(spark, tmp_path):
         stored = LS.stored_predictions(spark, paths)
         log = serving.write_log(stored, f"{tmp_path}/log_{kind}")
         assert {(r.game_id, r.seq) for r in log.collect()} == {("g1", 3), ("g1", 7)}
+        asked = spark.createDataFrame([(1, "g1", "1", "b")], "request_id long, game_id string, turn string, side_to_move string")
+        assert [r.status for r in serving.lookup_predictions(asked, LS.read_predictions(spark, paths)).collect()] == [200]
 
 
 def test_stream_keeps_everything_after_pauses_gaps_late_lines_and_restarts(spark, tmp_path):
