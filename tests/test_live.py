@@ -129,6 +129,10 @@ def test_stream_reads_a_table_of_one_file_or_of_parts(spark, tmp_path):
         assert {(r.game_id, r.seq) for r in log.collect()} == {("g1", 3), ("g1", 7)}
         asked = spark.createDataFrame([(1, "g1", "1", "b")], "request_id long, game_id string, turn string, side_to_move string")
         assert [r.status for r in serving.lookup_predictions(asked, LS.read_predictions(spark, paths)).collect()] == [200]
+        states = spark.createDataFrame([("g1", 3, 1, "f1", 890.0, 900.0, 2500, 2400)], "game_id string, seq long, ply int, fen string, "
+                                       "wc double, bc double, white_rating int, black_rating int")
+        evals = spark.createDataFrame([], "fen string, eval_cp double, mate_in int")
+        assert [r.source for r in serving.resolve_predictions(states, LS.read_predictions(spark, paths), evals).collect()] == ["model"]
 
 
 def test_stream_keeps_everything_after_pauses_gaps_late_lines_and_restarts(spark, tmp_path):
