@@ -71,7 +71,7 @@ def ply_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per main-line move of every game, read back from the ply table that it writes by month."""
     def build():
         keep = ["record_id", "archive_month", "game_id", "label", "white_elo", "black_elo"]
-        games = stages.games(spark, data_dir).select(*keep, "movetext")
+        games = stages.dealt_games(spark, data_dir).select(*keep, "movetext")
         return P.explode_plies(games, keep).select(*P.PLY_COLUMNS, "archive_month")
     return stages.materialize(
         spark, "extracted_plies", (data_dir,), build, partition_by="archive_month").select(*P.PLY_COLUMNS)

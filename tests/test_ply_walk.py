@@ -154,3 +154,14 @@ def test_replay_hands_on_few_games_at_a_time():
     done = list(_replay_batches(["record_id"])([games]))
     assert max(b.num_rows for b in done) <= 400
     assert [i for b in done for i in b["record_id"].to_pylist()] == [i for i in range(1050) for _ in moves]
+
+
+def test_archives_are_dealt_to_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    from knightwatch.plans import stages
+
+    # made-up games of two months
+    spark.range(400).selectExpr("id as record_id", "concat('broadcast_2026-0', 1 + id % 2, '.pgn.zst') as archive_file",
+                                "id as record_seq", "'[Event \"made up\"]\n\n1. e4 e5 1-0' as pgn").write.parquet(f"{tmp_path}/pgn_archive.parquet")
+    monkeypatch.setattr(stages, "ARCHIVE_GAMES_PER_TASK", 10)
+    sizes = stages.dealt_games(spark, str(tmp_path)).selectExpr("spark_partition_id() as task").groupBy("task").count().collect()
+    assert sum(r["count"] for r in sizes) == 400 and max(r["count"] for r in sizes) <= 20
