@@ -118,6 +118,14 @@ def test_main_line_matches_brute_force(spark):
         assert sorted(got.get(i + 1, [])) == expected
 
 
+def test_comments_stay_with_their_move(spark):
+    """A made-up game with brackets and braces in its comments."""
+    text = "{lead} 1. e4 {a (b) {c} (1. d4 {in} (1. c4) d5) {d} {} 1... e5!? ; rest (of) {line}\n 2. Nf3 ) {[%clk 0:01]} *"
+    moves, tokens = P.main_line(F.col("movetext"))
+    found = spark.createDataFrame([(text,)], "movetext string").select(tokens).select(moves).first()["moves"]
+    assert [tuple(m) for m in found] == [("e4", "a (b) {c d "), ("e5", None), ("Nf3", "[%clk 0:01]")]
+
+
 def test_annotation_edge_cases(spark):
     comments = ["[%eval 0.3,20]", "[%eval #x]", "[%eval inf]", "[%eval -0.005] [%eval 5]", "[%clk 1:xx]",
                 "[%clk 1:2:3:4]", "[%clk 0:00:07.5]", "[%eval #-3]", "[%eval 1.005]"]
