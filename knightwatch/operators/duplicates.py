@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knightwatch.io import scratch_dir
 from knightwatch.operators.joins import lookup_join
 from knightwatch.operators.plies import main_line
 
@@ -14,16 +15,17 @@ def duplicate_games(games: DataFrame) -> DataFrame:
 
     Comments, marks and other tags don't matter; games without moves are left
     out. Returns record_id, game_id, first_record_id (the smallest of the
-    copies) and copies. A short hash picks the few records worth comparing;
-    those are grouped by the whole game. A game copied very often is counted
-    per partition first and joined back by broadcast.
+    copies) and copies. Every game is read once and stored as the SHA-256 of
+    its players, date and moves, by which the copies are found. A game copied
+    very often is counted per partition first and joined back by broadcast.
     """
     moves, tokens = main_line(F.col("movetext"))
     named = games.select("record_id", "game_id", "white", "black", "game_date", tokens).select(
-        "record_id", "game_id", "white", "black", "game_date", moves).filter(F.size("moves") > 0)
+        "record_id", "game_id", "white", "black", "game_date", moves)
     game = F.to_json(F.struct("white", "black", "game_date", F.col("moves.san").alias("moves")))
-    keyed = named.select("record_id", "game_id", game.alias("game")).withColumn("_hash", F.xxhash64("game"))
-    repeated = keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
-    candidates = keyed.join(repeated, "_hash", "left_semi").drop("_hash").checkpoint()
-    copies = candidates.groupBy("game").agg(F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).alias("copies"))
-    return lookup_join(candidates, copies.filter("copies > 1"), "game", "inner").drop("game")
+    path = scratch_dir(games.sparkSession, "duplicates")
+    # Spark would parse the moves once more for a filter ahead of the write.
+    named.select("record_id", "game_id", F.when(F.size("moves") > 0, F.sha2(game, 256)).alias("game")).write.parquet(path)
+    keyed = games.sparkSession.read.parquet(path).filter("game is not null")
+    copies = keyed.groupBy("game").agg(F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).alias("copies"))
+    return lookup_join(keyed, copies.filter("copies > 1"), "game", "inner").drop("game")

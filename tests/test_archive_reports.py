@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from knightwatch import FEATURES, LABELS
 from knightwatch.operators import model as M
@@ -24,6 +25,21 @@ def test_repeated_games_ignore_comments_and_tags(spark):
     assert got == [(1, "g1", 1, 2), (2, "g2", 1, 2), (5, "g5", 5, 2), (6, "g6", 5, 2)] + [(i, f"g{i}", 100, 300) for i in range(100, 400)]
 
 
+def test_repeated_games_read_each_game_once(spark):
+    """Made-up games, some of them copies."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    games = spark.range(40).selectExpr("id as record_id", "string(id) as game_id", "'A' as white", "'B' as black", "date'2026-01-01' as game_date",
+                                       "concat('1. e4 e5 2. Nf', id % 30) as text").withColumn("movetext", counted("text"))
+    assert len(duplicate_games(games).collect()) == 20
+    assert reads.value == 40
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_repeated_games_of_whole_tables(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
