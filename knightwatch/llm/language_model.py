@@ -26,6 +26,7 @@ VOCABULARY_BITS = 24
 TOKENS_PER_BUCKET = 1_500_000
 FREQUENT_SHARE = 1 / 2048
 BITMAP_WORDS = 1 << 19
+EXACT_WORDS = 1 << 22  # of 64 ids each, broadcast to all tasks
 _TYPE = ("bucket long, block long, doc_id array<long>, n array<long>, target array<boolean>, owner binary, "
          "times binary, keys binary, near binary, far_context binary, near_context binary")
 _ARROW = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("doc_id", pa.list_(pa.int64())),
@@ -157,10 +158,19 @@ def _scores(mass: float):
 def mark_documents(docs: DataFrame, ids: DataFrame, name: str = "target") -> DataFrame:
     """``docs`` with a column ``name``: whether the document's id is in ``ids``. Both tables have doc_id.
 
-    Only texts whose id may be listed are shuffled. A bitmap of hashed ids, of
+    Texts stay where they are: every task gets the listed ids, one bit each. If
+    they are so many and so far apart that this takes more than ``EXACT_WORDS``
+    words, texts whose id may be listed are shuffled. A bitmap of hashed ids, of
     the same size for any number of them, passes over the rest; an exact join
     then decides. Repeated and null ids in ``ids`` change nothing.
     """
+    own = F.col("doc_id").cast("long")
+    word, bit = F.shiftright(own, 6), own.bitwiseAND(F.lit(63)).cast("int")
+    listed = (ids.filter(own.isNotNull()).select(word.alias("word"), bit.alias("bit"))
+              .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
+    if listed.count() <= EXACT_WORDS:
+        return docs.withColumn("word", word).join(F.broadcast(listed), "word", "left").select(
+            *docs.columns, F.coalesce(F.getbit("bits", bit) == 1, F.lit(False)).alias(name))
     code = F.xxhash64(F.col("doc_id").cast("long"))
     word, bit = F.pmod(code, F.lit(BITMAP_WORDS)), F.pmod(F.shiftrightunsigned(code, 32), F.lit(64)).cast("int")
     ids = ids.select(F.col("doc_id").cast("long").alias("listed")).filter("listed is not null").distinct()

@@ -233,6 +233,7 @@ def test_target_is_what_the_labels_call_good_and_not_toxic(spark):
 
 
 def test_marked_documents_are_exactly_the_listed_ones(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "EXACT_WORDS", 0)
     monkeypatch.setattr(language_model, "BITMAP_WORDS", 2)  # most ids share a bit with a listed one
     docs = spark.range(-500, 500).selectExpr("nullif(id, 7) as doc_id", "'x' as text")
     got = language_model.mark_documents(docs, docs.filter("doc_id % 9 = 0")).collect()
@@ -240,6 +241,16 @@ def test_marked_documents_are_exactly_the_listed_ones(spark, monkeypatch):
     assert all(r["target"] == (r["doc_id"] is not None and r["doc_id"] % 9 == 0) for r in got)
 
 
+def test_marking_documents_leaves_their_texts_in_place(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "saved", None)  # so writing any text fails
+    docs = spark.range(-500, 500).selectExpr("nullif(id, 7) * 1000003 as doc_id", "'x' as text")
+    marked = language_model.mark_documents(docs, docs.filter("doc_id % 9 = 0").unionByName(docs.filter("doc_id % 90 = 0")))
+    assert "SortMergeJoin" not in marked._jdf.queryExecution().toString()
+    got = marked.collect()
+    assert len(got) == 1000
+    assert all(r["target"] == (r["doc_id"] is not None and r["doc_id"] % 9 == 0) for r in got)
+
+
 def test_files_inherit_the_nearest_licence(spark):
     # Made-up source tree.
     files = [("LICENSE", "Released under the MIT License."), ("a/x.c", "int x;"), ("b/COPYING", "Licensed under CC BY-NC 4.0."),
