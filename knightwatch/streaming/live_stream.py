@@ -87,7 +87,7 @@ def run_live_scoring(
             return  # a replayed micro-batch that already committed
         attempt = uuid.uuid4().hex
         store_lines(batch, batch_id, paths["lines"])
-        events = parse_events(touched_lines(spark, paths["lines"], batch_id))
+        events = parse_events(touched_lines(spark, paths["lines"], batch_id)).cache()  # read by each table below
         moves = L.number_moves(events).cache()
         features, feature_rejects = L.live_features(L.enrich_evals(moves, scores))
         for name, rows in (("rejects", L.live_rejects(events, moves, feature_rejects)),
@@ -102,6 +102,7 @@ def run_live_scoring(
             spark.sql("select cast(current_timestamp() as string) t").first()["t"], attempt,
         )
         moves.unpersist()
+        events.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:
             serving.compact(spark, paths["predictions"])
 
