@@ -103,3 +103,17 @@ def test_losses_are_below_the_class_shares(spark, data_root):
     train, test = (run.rows.filter(F.col("split") == part) for part in ("train", "test"))
     for rows in (train, test):
         assert log_loss(M.score(run.model, rows)) < class_share_loss(train, rows)
+
+
+def test_trees_over_a_usual_training_set_are_fitted_in_single_tasks(spark):
+    sides = F.when(F.col("id") % 2 == 0, "white").otherwise("black")
+    rows = spark.range(50_000).select(
+        sides.alias("side_to_move"), (F.col("id") % 801 - 400).cast("double").alias("eval_cp_clipped"), F.lit(0.0).alias("elo_diff"),
+        (F.col("id") % 97).cast("double").alias("time_left_seconds"), (F.col("id") % 60).cast("int").alias("ply"),
+        (F.col("id") % 801 / 267).cast("int").alias("target"))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    M.train_outcome_model(rows, rows.limit(100), M.BoostParams(max_rounds=1))
+    jobs = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup(None)) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert {s.numTasks for s in stages if s and "RandomForest" in s.name} == {1}
